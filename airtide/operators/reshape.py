@@ -1,4 +1,4 @@
-"""Stacking tables, and subtotals."""
+"""Stacking tables, subtotals, and columns that are computed only once."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,6 +12,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
+def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like ``withColumn``, for an expression that later filters and columns use several times.
+
+    The optimizer copies a projected expression into each of its uses. As the output of a one-row
+    generator it stays in one place, which keeps both the plan and the work per row small.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def per_station_and_overall(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate in one pass for ``scope`` 'station' and for 'overall', whose station is null."""
     by_station = [*keys, "station_id"]

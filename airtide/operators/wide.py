@@ -8,40 +8,61 @@ from pyspark.sql import functions as F
 from airtide.functions import clock
 from airtide.functions.text import is_marker, to_number, to_whole_number, trimmed
 from airtide.operators.dedup import keep_last
-from airtide.schemas import FLAG_FIELDS, STATION_HOUR, VALUE_FIELDS, WIDE_FIELDS, require_columns
+from airtide.operators.reshape import with_evaluated
+from airtide.schemas import (
+    BASE_FIELDS,
+    FLAG_FIELDS,
+    SLOT_FIELDS,
+    STATION_HOUR,
+    VALUE_FIELDS,
+    WIDE_FIELDS,
+    require_columns,
+)
 
 NO2_CODE = 8
 VALID_FLAG, INVALID_FLAG = "V", "N"
 LINE_KEY = ["source_file", "line_no"]
+SLOT_ARRAYS = {"values": VALUE_FIELDS, "flags": FLAG_FIELDS}
 
 # Dates outside these years are typing errors; today's summer time rule began in 1996.
 FIRST_YEAR, LAST_YEAR = 1996, 2100
 
 
-def parse_lines(wide: DataFrame) -> DataFrame:
-    """Replace the 56 text fields by what they mean, keeping any other columns.
+def has_pollutant(code: int = NO2_CODE) -> Column:
+    """Whether a raw line is of one pollutant, however its code is written."""
+    return to_whole_number(F.col("magnitud")).eqNullSafe(code)
+
+
+def interpret_fields(lines: DataFrame) -> DataFrame:
+    """Replace the identifying text fields by what they mean, keeping any other columns.
 
     ``pollutant_code``, ``station_id`` and ``local_date`` are null where the line is unusable.
-    ``values`` and ``flags`` hold the raw text of the slots.
     """
-    require_columns(wide, WIDE_FIELDS, "wide records")
     year, month, day = (to_whole_number(F.col(name)) for name in ("ano", "mes", "dia"))
     zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return wide.select(
-        *(name for name in wide.columns if name not in WIDE_FIELDS),
+    date = F.try_make_timestamp_ntz(F.col("_year"), month, day, zero, zero, zero).cast("date")
+    real_date = F.when(F.col("_year").between(FIRST_YEAR, LAST_YEAR), date)
+    dated = with_evaluated(lines.withColumn("_year", year), "local_date", real_date)
+    return dated.select(
+        *(name for name in lines.columns if name not in BASE_FIELDS),
         to_whole_number(F.col("magnitud")).alias("pollutant_code"),
         F.col("punto_muestreo").alias("sampling_point"),
         F.substring_index("punto_muestreo", "_", 1).alias("station_id"),
-        F.when(year.between(FIRST_YEAR, LAST_YEAR), midnight.cast("date")).alias("local_date"),
-        F.array(*VALUE_FIELDS).alias("values"),
-        F.array(*FLAG_FIELDS).alias("flags"),
+        "local_date",
     )
 
 
+def parse_lines(wide: DataFrame) -> DataFrame:
+    """Interpret wide records, and gather their slots' raw text in ``values`` and ``flags``."""
+    require_columns(wide, WIDE_FIELDS, "wide records")
+    slots = {name: F.array(*fields) for name, fields in SLOT_ARRAYS.items()}
+    return interpret_fields(wide.withColumns(slots).drop(*SLOT_FIELDS))
+
+
 def pollutant_lines(wide: DataFrame, code: int = NO2_CODE) -> DataFrame:
     """The parsed lines of one pollutant."""
-    return parse_lines(wide).where(F.col("pollutant_code") == code).drop("pollutant_code")
+    require_columns(wide, WIDE_FIELDS, "wide records")
+    return parse_lines(wide.where(has_pollutant(code))).drop("pollutant_code")
 
 
 def is_placed() -> Column:
@@ -56,9 +77,9 @@ def explode_slots(lines: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """
     kept = [name for name in lines.columns if name not in ("values", "flags")]
     date, hour = F.col("local_date"), F.col("local_hour")
-    slots = lines.withColumn("_day_start", clock.steady_day_start(date, zone)).select(
-        *kept, "_day_start", "flags", F.posexplode("values").alias("local_hour", "raw_value")
-    )
+    # Every line has 24 slots. The outer form spares the test for empty arrays that Spark would add.
+    values = F.posexplode_outer("values").alias("local_hour", "raw_value")
+    slots = lines.withColumn("_day_start", clock.steady_day_start(date, zone)).select("*", values)
     observed_at = F.coalesce(
         clock.plus_hours("_day_start", hour), clock.local_hour_start(date, hour, zone)
     )

@@ -55,7 +55,7 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     missing = decoded.select(F.explode(missing_names(fields))).distinct().collect()
     if missing:
         raise SchemaError(f"missing columns in {path}: {', '.join(sorted(n for (n,) in missing))}")
-    lines = bind_lines(decoded, fields, keep=[]).where("is_data")
+    lines = bind_lines(decoded, fields).where("is_data")
     return lines.select(F.col("line_no").alias("line_id"), *fields)
 
 

@@ -19,6 +19,8 @@ from airtide.schemas import conform
 from airtide.sources.filesystem import Folder, Journal
 from airtide.sources.scratch import cached
 
+PERIODS = ("day", "week", "month", "quarter", "year")
+
 _ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Options under which each format reads back exactly what was written.
@@ -52,7 +54,7 @@ class Partitioning:
     @classmethod
     def by_period(cls, instant: str, period: str) -> "Partitioning":
         """One folder per UTC ``day``, ``week``, ``month``, ``quarter`` or ``year``."""
-        if period not in ("day", "week", "month", "quarter", "year"):
+        if period not in PERIODS:
             raise ValueError(f"cannot partition by {period!r}")
         day = utc_date(instant)
         return cls(f"utc_{period}", day if period == "day" else F.trunc(day, period))
