@@ -136,6 +136,8 @@ def successive_batches(loads: DataFrame, batch_count: int) -> list[DataFrame]:
     """Cut a log into about equally large batches of ascending load time; no load is split."""
     if batch_count < 1:
         raise ValueError("batch_count must be positive")
+    if batch_count == 1:
+        return [loads]
     times = loads.select(F.unix_seconds("ingested_at").alias("second"))
     shares = [number / batch_count for number in range(1, batch_count)]
     seconds = sorted(set(times.approxQuantile("second", shares, relativeError=0.01)))

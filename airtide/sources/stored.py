@@ -21,14 +21,14 @@ from airtide.sources.scratch import cached
 
 PERIODS = ("day", "week", "month", "quarter", "year")
 
-_ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_ISO_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Options under which each format reads back exactly what was written.
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timestampFormat": _ISO_INSTANT, "ignoreNullFields": False},
+    "json": {**_ISO_INSTANTS, "ignoreNullFields": False},
     "csv": {
-        "timestampFormat": _ISO_INSTANT,
+        **_ISO_INSTANTS,
         "header": True,
         "escape": '"',
         "multiLine": True,

@@ -117,11 +117,12 @@ def test_coverage_estimates_are_close_and_unmoved_by_copies(spark, medium_tables
         """,
     )
     estimates = quality.approx_station_coverage(spark, medium_tables)
-    found = {row["source_year"]: row for row in records(estimates)}
+    found = {row.pop("source_year"): row for row in records(estimates)}
     assert len(found) == exact.num_rows
     for row in exact.to_pylist():
-        assert found[row["source_year"]] == pytest.approx(row, rel=0.03)
-        assert found[row["source_year"]]["row_count"] == row["row_count"]
+        estimate = found[row.pop("source_year")]
+        assert estimate == pytest.approx(row, rel=0.03)
+        assert estimate["row_count"] == row["row_count"]
 
     log = spark.read.parquet(f"{medium_tables}/no2_readings.parquet")
     doubled = profiling.estimate_coverage(log.union(log).repartition(5))
