@@ -30,7 +30,7 @@ class Ingested:
 
 def set_aside(store: Store, name: str, judged: DataFrame) -> int:
     """Quarantine the rows whose ``verdict`` is not 'accepted', log why, and count them."""
-    rejected = store.quarantine(name, judged.where(F.col("verdict") != deliveries.ACCEPTED))
+    rejected = store.quarantine(name, judged.where(F.col("verdict") != schemas.ACCEPTED))
     reasons = dict(rejected.groupBy("verdict").count().collect())
     if reasons:
         LOG.warning("quarantined from %s: %s", name, reasons)
@@ -66,7 +66,8 @@ def ingest_readings(
         files = files.where(F.col("resource_year").isin(*years))
     lines = materialize(deliveries.delivery_lines(member_blocks(files)))
     rejected = set_aside(store, "landed_files", deliveries.judge_files(lines))
-    readings = deliveries.accepted_readings(lines).withColumn("ingested_at", F.lit(run_time))
+    readings = deliveries.accepted_readings(lines, store.quarantined("landed_files"))
+    readings = readings.withColumn("ingested_at", F.lit(run_time))
     stored = store.readings_by_year.replace_partitions(readings, required=years)
     if upsert:
         store.readings.upsert(stored)

@@ -114,11 +114,12 @@ def _sites(stations: DataFrame) -> DataFrame:
 def _with_sites(blocks: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add station attributes, which are null or 'unknown' for unlisted stations.
 
-    The join is on the blocks' own key. Where the stations are too many to broadcast, the hourly
-    rows therefore stay where the windows left them, and no station's rows gather in one task.
+    The stations are matched to the list of blocks, and that list to the rows on the blocks' own
+    key. So the hourly rows stay where the windows left them, and nothing is broadcast. Without the
+    hint Spark might broadcast those rows, whose number it underestimates after the gap filling.
     """
     sites = series.station_blocks(readings).select(*series.BLOCK_KEY)
-    sites = sites.join(_sites(stations), "station_id")
+    sites = sites.join(_sites(stations), "station_id").hint("shuffle_hash")
     return blocks.join(sites, series.BLOCK_KEY, "left").fillna({"station_type": UNKNOWN_TYPE})
 
 
@@ -342,24 +343,33 @@ def audit_leakage(
     shift = F.when(F.col("observed_at") >= F.lit(cutoff), disturbance).otherwise(0.0)
     disturbed = readings.withColumn("no2_ug_m3", F.col("no2_ug_m3") + shift)
 
-    def build(source: DataFrame, alias: str) -> DataFrame:
-        rows = by_horizon(sited_origins(source, stations, spec), spec)
-        needed = _all_known([*SITE_INPUTS, TARGET, *spec.baselines])
-        return rows.where(F.col("has_history") & needed).alias(alias)
-
-    def differs(name: str) -> Column:
-        one, other = F.col(f"plain.{name}"), F.col(f"disturbed.{name}")
-        return one != other if name in CATEGORY_INPUTS else F.abs(one - other) > tolerance
+    def differs(names: Sequence[str]) -> Column:
+        pairs = [(F.col(f"plain.{name}"), F.col(f"disturbed.{name}"), name) for name in names]
+        return reduce(
+            or_, (a != b if n in CATEGORY_INPUTS else F.abs(a - b) > tolerance for a, b, n in pairs)
+        )
 
-    def changed(names: Sequence[str]) -> Column:
-        return F.count_if(reduce(or_, (differs(name) for name in names if name not in ROW_KEY)))
+    def outlook(horizon: int) -> Column:
+        target, *baselines = (_at_horizon(name, horizon) for name in (TARGET, *spec.baselines))
+        return F.struct(
+            F.lit(horizon).alias("horizon_hours"),
+            _all_known([f"plain.{name}" for name in (target, *baselines)]).alias("is_feature_row"),
+            differs(baselines).alias("baselines"),
+            differs([target]).alias("targets"),
+        )
 
     origin = F.col(ORIGIN)
     side = F.when(origin < F.lit(cutoff), "before").when(origin > F.lit(cutoff), "after")
-    pairs = build(readings, "plain").join(build(disturbed, "disturbed"), ROW_KEY)
-    return pairs.groupBy("horizon_hours", side.otherwise("at").alias("origin_side")).agg(
+    # Inputs are the same for all horizons, so the builds are compared before they fan out.
+    builds = complete_origins(readings, stations, spec).alias("plain").hint("merge").join(
+        complete_origins(disturbed, stations, spec).alias("disturbed"), ["station_id", ORIGIN]
+    )
+    changes = builds.select(
+        side.otherwise("at").alias("origin_side"),
+        differs([name for name in spec.inputs if name not in ROW_KEY]).alias("inputs"),
+        F.inline(F.array(*map(outlook, spec.horizons))),
+    )
+    return changes.where("is_feature_row").groupBy("horizon_hours", "origin_side").agg(
         F.count("*").alias("row_count"),
-        changed(spec.inputs).alias("inputs_changed"),
-        changed(spec.baselines).alias("baselines_changed"),
-        changed([TARGET]).alias("targets_changed"),
+        *(F.count_if(part).alias(f"{part}_changed") for part in ("inputs", "baselines", "targets")),
     )

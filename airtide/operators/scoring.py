@@ -10,6 +10,7 @@ from airtide.operators.features import ORIGIN, TARGET, FeatureSpec
 from airtide.operators.ranking import with_rank
 from airtide.operators.reshape import per_station_and_overall
 from airtide.schemas import BACKTEST_METRICS
+from airtide.sources.scratch import materialize
 
 PREDICTION = "predicted_no2_ug_m3"
 FOLD_KEY = ["horizon_hours", "fold"]
@@ -22,11 +23,15 @@ def naive_models(spec: FeatureSpec = FeatureSpec()) -> dict[str, str]:
 
 
 def station_scales(training: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """Per fold and station, the training error of the baseline with the longest period."""
+    """Per fold and station, the training error of the baseline with the longest period.
+
+    The scales are computed right away, because they are needed both singly and averaged.
+    """
     baseline = F.col(spec.baseline_columns[max(spec.periods)])
-    return training.groupBy(*FOLD_KEY, "station_id").agg(
+    scales = training.groupBy(*FOLD_KEY, "station_id").agg(
         F.count("*").alias("train_rows"), F.avg(F.abs(F.col(TARGET) - baseline)).alias("mase_scale")
     )
+    return materialize(scales)
 
 
 def with_overall_scale(rows: DataFrame, scales: DataFrame) -> DataFrame:

@@ -18,37 +18,34 @@ def relate(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]
     and no correlation if either is. Constancy is decided on the values, because the variance of a
     constant need not come out as exactly 0.
     """
-    moments = [_moments(x_name, y_name) for x_name, y_name in pairs]
-    groups = rows.groupBy(*by).agg(F.array(*moments).alias("moments"))
-    x_varies, y_varies, xy = F.col("x_varies"), F.col("y_varies"), F.col("xy")
-    slope = F.when(x_varies, F.when(y_varies, F.try_divide(xy, "xx")).otherwise(0.0))
-    correlation = F.when(x_varies & y_varies, F.try_divide(xy, F.sqrt(F.col("xx") * F.col("yy"))))
-    return groups.select(*by, F.inline("moments")).select(
+    # One narrow aggregate over stacked pairs is compiled as a whole; one wide aggregate is too
+    # large for that and several times slower. Either way, only the partial sums are shuffled.
+    values = F.array(*(F.struct(F.lit(n), _beside(x, y), _beside(y, x)) for n, (x, y) in enumerate(pairs)))
+    stacked = rows.select(*by, F.inline(values).alias("pair", "x", "y"))
+    moments = stacked.groupBy(*by, "pair").agg(
+        F.count("x").alias("pair_count"),
+        F.covar_pop("x", "y").alias("xy"),
+        *((F.min(side) < F.max(side)).alias(f"{side}_varies") for side in "xy"),
+        *(F.avg(side).alias(f"{side}_mean") for side in "xy"),
+        *(F.var_pop(side).alias(f"{side}_variance") for side in "xy"),
+    )
+    x_varies, y_varies = F.col("x_varies"), F.col("y_varies")
+    slope = F.when(x_varies, F.when(y_varies, F.try_divide("xy", "x_variance")).otherwise(0.0))
+    spread = F.sqrt(F.col("x_variance") * F.col("y_variance"))
+    x_names, y_names = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
+    return moments.select(
         *by,
-        "x_name",
-        "y_name",
+        x_names.alias("x_name"),
+        y_names.alias("y_name"),
         "pair_count",
         slope.alias("slope"),
         (F.col("y_mean") - slope * F.col("x_mean")).alias("intercept"),
-        correlation.alias("correlation"),
+        F.when(x_varies & y_varies, F.try_divide("xy", spread)).alias("correlation"),
     )
 
 
-def _moments(x_name: str, y_name: str) -> Column:
-    x = F.when(F.col(y_name).isNotNull(), F.col(x_name))
-    y = F.when(F.col(x_name).isNotNull(), F.col(y_name))
-    return F.struct(
-        F.lit(x_name).alias("x_name"),
-        F.lit(y_name).alias("y_name"),
-        F.count(x).alias("pair_count"),
-        (F.min(x) < F.max(x)).alias("x_varies"),
-        (F.min(y) < F.max(y)).alias("y_varies"),
-        F.avg(x).alias("x_mean"),
-        F.avg(y).alias("y_mean"),
-        F.var_pop(x).alias("xx"),
-        F.var_pop(y).alias("yy"),
-        (F.var_pop(x) if x_name == y_name else F.covar_pop(x_name, y_name)).alias("xy"),
-    )
+def _beside(name: str, other: str) -> Column:
+    return F.when(F.col(other).isNotNull(), F.col(name).cast("double"))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -32,7 +32,7 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_reading_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List current readings that are flagged valid although they are null or negative."""
-    return checks.faulty_readings(staged_readings(spark, data_dir))
+    return checks.faulty_readings(read_table(spark, data_dir, "no2_readings"))
 
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ BOOLEAN, DATE, INSTANT, BYTES = T.BooleanType(), T.DateType(), T.TimestampType()
 
 STATION_HOUR = ["station_id", "observed_at"]
 
+# The verdict on a landed input that may change the store; any other verdict names a defect.
+ACCEPTED = "accepted"
+
 # Field names of the networks' wide text format: eight identifying fields, then a value and a
 # flag for each of the day's 24 slots.
 BASE_FIELDS = [

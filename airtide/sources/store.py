@@ -53,9 +53,12 @@ class Store:
 
     def quarantine(self, name: str, rejected: DataFrame) -> DataFrame:
         """Set rejected rows aside, in the place of the last run's, and return them as stored."""
-        table = self.table(f"quarantine/{name}")
-        table.replace(rejected)
-        return table.read()
+        self.table(f"quarantine/{name}").replace(rejected)
+        return self.quarantined(name)
+
+    def quarantined(self, name: str) -> DataFrame:
+        """The rows that the last run set aside."""
+        return self.table(f"quarantine/{name}").read()
 
     @property
     def readings_by_year(self) -> StoredTable:

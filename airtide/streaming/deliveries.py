@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtide.operators import deliveries
 from airtide.operators.dedup import keep_last
-from airtide.schemas import STATION_HOUR
+from airtide.schemas import ACCEPTED, STATION_HOUR
 from airtide.sources.archives import member_blocks
 from airtide.sources.scratch import cached
 from airtide.sources.store import Store
@@ -33,10 +33,11 @@ def follow_deliveries(store: Store, files: DataFrame, every: str | None = None)
         return keep_last(readings, STATION_HOUR, deliveries.FILE_ORDER)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        with cached(deliveries.delivery_lines(member_blocks(batch))) as lines:
-            verdicts = deliveries.judge_files(lines)
-            rejected_files(store).upsert(verdicts.where(F.col("verdict") != deliveries.ACCEPTED))
-            readings = deliveries.accepted_readings(lines).select(_COLUMNS)
+        lines = deliveries.delivery_lines(member_blocks(batch))
+        rejected = deliveries.judge_files(lines).where(F.col("verdict") != ACCEPTED)
+        with cached(lines), cached(rejected):
+            rejected_files(store).upsert(rejected)
+            readings = deliveries.accepted_readings(lines, rejected).select(_COLUMNS)
             delivered_readings(store).upsert(readings, combine=last_landed)
 
     return runner.start(files, apply_batch, store, "deliveries", every)

@@ -21,7 +21,8 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests are many tiny jobs, on which the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
         ),
     }
     session = build_session("local[*]", settings)

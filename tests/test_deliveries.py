@@ -99,7 +99,7 @@ def test_files_get_their_verdict_and_rejected_ones_are_quarantined(spark, folder
         for one in expected
     )
     rejected = [row for row in verdicts if row[2] != "accepted"]
-    assert tuples(store.table("quarantine/landed_files").read()) == rejected
+    assert tuples(store.quarantined("landed_files")) == rejected
     assert {name: verdict for file_id, name, verdict, _ in rejected if file_id < 0} == {
         "notes.txt": "bad_suffix",
         "empty.csv": "unreadable",
@@ -126,7 +126,9 @@ def test_large_members_are_cut_into_blocks_without_changing_the_result(spark):
     assert len(pieces) > 3
     assert b"".join(content for _, content in pieces) == odd_deliveries()[6]["payload"]
 
-    readings = deliveries.accepted_readings(deliveries.delivery_lines(blocks))
+    lines = deliveries.delivery_lines(blocks)
+    rejected = deliveries.judge_files(lines).where("verdict <> 'accepted'")
+    readings = deliveries.accepted_readings(lines, rejected)
     winners = brute_force.winning_readings(map(brute_force.Delivery, odd_deliveries()))
     assert tuples(readings, *READING, "file_id", "landed_at") == winners
 

@@ -151,5 +151,5 @@ def test_database_loads_quarantine_bad_rows_and_overwrite_known_keys(spark, stor
             database.upsert("air_quality", schemas.READINGS, schemas.STATION_HOUR, refused)
         assert tuples(database.read("air_quality")) == tuples(loads(spark, good[0], *revised))
 
-    quarantined = store.table("quarantine/database_air_quality").read()
+    quarantined = store.quarantined("database_air_quality")
     assert tuples(quarantined, "broken_rule") == [("no2_ug_m3 is null",), ("source_file is too long",)]
