@@ -45,8 +45,8 @@ def seed_store(
 ) -> None:
     """Give those raw tables that do not exist yet their starting rows."""
     readings = layers.current_readings(loads) if loads is not None else None
-    starts = [(store.readings, readings), (store.stations, stations), (store.weather, weather_hours)]
-    for table, rows in starts:
+    tables = (store.readings, store.stations, store.weather)
+    for table, rows in zip(tables, (readings, stations, weather_hours)):
         if rows is not None and not table.exists():
             table.replace(rows)
 

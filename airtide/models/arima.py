@@ -66,7 +66,8 @@ class Arima:
         def run(steps: list[tuple[float | None, float | None]], start: float) -> np.ndarray:
             levels, shocks = [start] * len(on_levels), [0.0] * len(on_shocks)
             for known, shock in steps:
-                expected = on_levels @ levels[: len(on_levels)] + on_shocks @ shocks[: len(on_shocks)]
+                expected = on_levels @ levels[: len(on_levels)]
+                expected += on_shocks @ shocks[: len(on_shocks)]
                 levels.insert(0, expected + (shock or 0.0) if known is None else known)
                 shocks.insert(0, shock or 0.0)
             return np.array(levels[:hours][::-1])
@@ -136,7 +137,8 @@ def forecast_series(training: DataFrame, hours: int, spec: ArimaSpec = ArimaSpec
     steps = fit_arima(training, spec).forecast(hours)
     last_time = training.dropna(subset=["no2_level"]).agg(F.max("measured_at")).scalar()
     level, margin = F.col("level"), _NORMAL_95 * F.col("error")
-    return literal_table(training.sparkSession, steps, "step int, level double, error double").select(
+    forecast = literal_table(training.sparkSession, steps, "step int, level double, error double")
+    return forecast.select(
         (last_time + F.make_dt_interval(hours="step")).alias("measured_at"),
         F.col("step").alias("hours_ahead"),
         level.alias("predicted_no2"),

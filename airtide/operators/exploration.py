@@ -49,7 +49,8 @@ def temporal_profiles(levels: DataFrame) -> DataFrame:
     """Mean NO2 by hour of day, by date, by weekday and by month."""
     labels = _period_labels()
     periods = _totals(levels, "measured_at").withColumns(labels)
-    stacked = periods.unpivot(["row_count", "sum_no2", "max_no2"], [*labels], "profile", "period_label")
+    totals = ["row_count", "sum_no2", "max_no2"]
+    stacked = periods.unpivot(totals, list(labels), "profile", "period_label")
     return _regrouped(stacked, "profile", "period_label").drop("max_no2")
 
 

@@ -29,7 +29,9 @@ def _with_readings(
     # Forecasts cover far less time than the readings; their range lets the scan skip the rest.
     wanted = F.array(*times.values())
     span = forecasts.agg(
-        F.struct(F.min(F.array_min(wanted)).alias("first"), F.max(F.array_max(wanted)).alias("last"))
+        F.struct(
+            F.min(F.array_min(wanted)).alias("first"), F.max(F.array_max(wanted)).alias("last")
+        )
     ).scalar()
     in_span = readings.where(F.col("observed_at").between(span["first"], span["last"]))
     means = series.hourly_means(in_span)

@@ -1,18 +1,20 @@
 """Ranks over a whole table, without the single task of an unpartitioned window."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtide.operators.reshape import union_all
 from airtide.sources.scratch import materialize
+from airtide.sources.tables import literal_table
 
 
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], weight: Column, running: str, total: str
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to each row in a total ``order``, and its sum over all rows.
+    """Add the sum of a whole-number ``weight`` up to each row in a total ``order``, and overall.
 
     Ranges of the order are summed in parallel. Only their subtotals, one row per shuffle
     partition, are brought together to find each range's offset.
@@ -20,16 +22,14 @@ def with_running_total(
     ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so both uses below must see the same evaluation.
     ranges = materialize(ranges)
-    in_order = Window.orderBy("_range")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = ranges.groupBy("_range").agg(F.sum(weight).alias("subtotal")).select(
-        "_range",
-        (F.sum("subtotal").over(in_order) - F.col("subtotal")).alias("_offset"),
-        F.sum("subtotal").over(whole).alias(total),
-    )
+    subtotals = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
+    *starts, whole = accumulate(subtotals.values(), initial=0)
+    offsets = literal_table(rows.sparkSession, zip(subtotals, starts), "_range int, _offset long")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranges.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, (F.col("_offset") + F.sum(weight).over(so_far)).alias(running), total
+        *rows.columns,
+        (F.col("_offset") + F.sum(weight).over(so_far)).alias(running),
+        F.lit(whole).cast("long").alias(total),
     )
 
 

@@ -83,7 +83,8 @@ def hour_grid(readings: DataFrame) -> DataFrame:
     # Each block is about to grow into thousands of rows, which adaptive execution cannot foresee.
     partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = station_blocks(readings).repartition(partitions, *BLOCK_KEY)
-    return blocks.select("station_id", F.explode(F.sequence("first_hour", "last_hour")).alias("hour"))
+    hours = F.sequence("first_hour", "last_hour")
+    return blocks.select("station_id", F.explode(hours).alias("hour"))
 
 
 def into_blocks(hours: DataFrame, before: int, after: int) -> DataFrame:

@@ -18,10 +18,13 @@ def relate(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]
     and no correlation if either is. Constancy is decided on the values, because the variance of a
     constant need not come out as exactly 0.
     """
+    if not by:
+        # A row of nulls keeps every pair in the result, also for an empty table.
+        rows = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
     # One narrow aggregate over stacked pairs is compiled as a whole; one wide aggregate is too
     # large for that and several times slower. Either way, only the partial sums are shuffled.
-    values = F.array(*(F.struct(F.lit(n), _beside(x, y), _beside(y, x)) for n, (x, y) in enumerate(pairs)))
-    stacked = rows.select(*by, F.inline(values).alias("pair", "x", "y"))
+    values = [F.struct(F.lit(n), _beside(x, y), _beside(y, x)) for n, (x, y) in enumerate(pairs)]
+    stacked = rows.select(*by, F.inline(F.array(*values)).alias("pair", "x", "y"))
     moments = stacked.groupBy(*by, "pair").agg(
         F.count("x").alias("pair_count"),
         F.covar_pop("x", "y").alias("xy"),
@@ -90,4 +93,5 @@ def box_plots(readings: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         F.max(value).alias("max_no2"),
     )
     quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return groups.select(*groups.columns[: len(by)], "value_count", "min_no2", *quartiles, "max_no2")
+    keys = groups.columns[: len(by)]
+    return groups.select(*keys, "value_count", "min_no2", *quartiles, "max_no2")

@@ -1,6 +1,7 @@
 """The analysts' clean hourly table, and what it says about times and places."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def analysis_table(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return table.read()
 
 
+def missing_levels(
+    spark: SparkSession, data_dir: str, station_id: str | None = None, day: date | None = None
+) -> DataFrame:
+    """List the hours that the clean table has to fill, for all or for one station or day."""
+    levels = analysis.hourly_levels(read_table(spark, data_dir, "wide_records"))
+    if station_id is not None:
+        levels = levels.where(F.col("station_id") == station_id)
+    if day is not None:
+        levels = levels.where(F.col("local_date") == day)
+    return levels.where(F.col("no2_level").isNull()).select("station_id", "measured_at").distinct()
+
+
 def temporal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile mean NO2 by hour of day, date, weekday and month."""
     return exploration.temporal_profiles(_levels(spark, data_dir))

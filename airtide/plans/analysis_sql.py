@@ -15,11 +15,16 @@ FROM (SELECT left(punto_muestreo, -4) AS station_id, nullif(reading, 0) AS level
              local_date::VARCHAR AS local_date, slot - 1 AS local_hour
       FROM ({WIDE_SLOTS})
       WHERE pollutant_code = 8 AND punto_muestreo IS NOT NULL AND observed_at IS NOT NULL)
-LEFT JOIN (SELECT local_date, local_hour, avg(temp_c) AS temp_c FROM hourly_temperatures GROUP BY ALL)
+LEFT JOIN (SELECT local_date, local_hour, avg(temp_c) AS temp_c
+           FROM hourly_temperatures GROUP BY ALL)
     USING (local_date, local_hour)
 LEFT JOIN stations USING (station_id)
 """
 
+MISSING_LEVELS = f"""
+SELECT DISTINCT station_id, measured_at FROM ({ANALYSIS_TABLE}) WHERE was_missing
+"""
+
 _LEVELS = f"SELECT * FROM ({ANALYSIS_TABLE}) WHERE no2_level IS NOT NULL"
 
 TEMPORAL_PROFILES = f"""
@@ -38,7 +43,8 @@ QUALIFY top_rank <= CASE profile WHEN 'hour' THEN 4 WHEN 'date' THEN 2 END
 """
 
 PERIOD_CONTRAST = f"""
-SELECT station_type, CASE WHEN isodow(measured_at) > 5 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+SELECT station_type,
+       CASE WHEN isodow(measured_at) > 5 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
        CASE WHEN hour(measured_at) IN (7, 8, 9, 17, 18, 19) THEN 'Peak' ELSE 'Non-Peak' END
            AS traffic_time,
        count(*) AS row_count, avg(no2_level) AS mean_no2, max(no2_level) AS max_no2

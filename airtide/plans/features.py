@@ -46,7 +46,9 @@ def targets_and_baselines(
     return features.by_horizon(origins, spec).select(*ROW_KEY, "target_at", TARGET, *spec.baselines)
 
 
-def feature_frame(spark: SparkSession, data_dir: str, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def feature_frame(
+    spark: SparkSession, data_dir: str, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
     """Build the complete training rows of all horizons."""
     complete = features.complete_origins(*forecasting_inputs(spark, data_dir), spec)
     return features.feature_rows(complete, spec)
@@ -64,7 +66,8 @@ def latest_fresh_features(
     spark: SparkSession, data_dir: str, max_staleness_hours: int = features.MAX_STALENESS_HOURS
 ) -> DataFrame:
     """Select the rows to forecast from: the latest complete one of each fresh station."""
-    return features.latest_fresh(*forecasting_inputs(spark, data_dir), FeatureSpec(), max_staleness_hours)
+    readings, stations = forecasting_inputs(spark, data_dir)
+    return features.latest_fresh(readings, stations, max_staleness_hours=max_staleness_hours)
 
 
 def median_impute(

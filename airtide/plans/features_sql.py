@@ -21,7 +21,7 @@ _CALENDAR = {
 } | {"is_weekend": f"(isodow({_LOCAL}) > 5)::INT"}
 
 _HISTORY = {f"no2_lag_{hours}h": f"lag(y, {hours}) OVER station" for hours in _LAGS} | {
-    f"no2_roll_{name}_{hours}h": f"CASE WHEN count(y) {frame} = {hours} THEN {function}(y) {frame} END"
+    f"no2_roll_{name}_{hours}h": f"if(count(y) {frame} = {hours}, {function}(y) {frame}, NULL)"
     for name, function in (("mean", "avg"), ("std", "stddev_samp"))
     for hours in _WINDOWS
     for frame in [f"OVER (station ROWS BETWEEN {hours} PRECEDING AND 1 PRECEDING)"]
@@ -127,7 +127,7 @@ MEDIAN_IMPUTED_INPUTS = f"""
 WITH origins AS MATERIALIZED (
     FROM ({HOURLY_PANEL}) JOIN ({HISTORY_FEATURES}) USING (station_id, prediction_created_at))
 SELECT station_id, prediction_created_at, {_named(_FILLED)},
-       {" + ".join(f"(r.{name} IS NULL AND {sql} IS NOT NULL)::INT" for name, sql in _FILLED.items())}
+       {" + ".join(f"(r.{name} ISNULL AND {sql} NOTNULL)::INT" for name, sql in _FILLED.items())}
            AS filled_count
 FROM origins r
 """

@@ -34,7 +34,7 @@ def wall_clock(text: str) -> str:
 def smape(actual: str, predicted: str) -> str:
     """The symmetric mean absolute percentage error."""
     size = f"(abs({actual}) + abs({predicted}))"
-    return f"100 * avg(CASE WHEN {size} = 0 THEN 0 ELSE 2 * abs({actual} - {predicted}) / {size} END)"
+    return f"100 * avg(if({size} = 0, 0, 2 * abs({actual} - {predicted}) / {size}))"
 
 
 def pair_statistics(table: str, pairs: list[tuple[str, str]], by: str = "") -> str:

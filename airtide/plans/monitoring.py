@@ -19,7 +19,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _ranked_stations(forecasts: DataFrame, readings: DataFrame, horizon: int) -> DataFrame:
-    return rank_stations(monitoring.station_errors(monitoring.matured(forecasts, readings, horizon)))
+    matured = monitoring.matured(forecasts, readings, horizon)
+    return rank_stations(monitoring.station_errors(matured))
 
 
 def matured_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from airtide.sources.tables import read_table
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.network_series(analysis.filled_levels(read_table(spark, data_dir, "wide_records")))
+    records = read_table(spark, data_dir, "wide_records")
+    return network.network_series(analysis.filled_levels(records))
 
 
 def network_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ SELECT measured_at,
             ELSE round(cents) END / 100 AS no2_level,
        temp_c, hour(measured_at)::INT AS hour_of_day, dayname(measured_at) AS day_name,
        monthname(measured_at) AS month_name
-FROM (SELECT measured_at, temp_c, 100 * avg(no2_level) AS cents FROM ({ANALYSIS_TABLE}) GROUP BY ALL)
+FROM (SELECT measured_at, temp_c, 100 * avg(no2_level) AS cents
+      FROM ({ANALYSIS_TABLE}) GROUP BY ALL)
 """
 
 _SPLIT_SERIES = f"""

@@ -87,6 +87,11 @@ def column_profile(spark: SparkSession, data_dir: str, table: str = "wide_record
     return profiling.profile_columns(scan_table(spark, data_dir, table))
 
 
+def column_values(spark: SparkSession, data_dir: str, table: str = "wide_records") -> DataFrame:
+    """List every distinct value of every column with its frequency, to spot odd codes and flags."""
+    return profiling.value_counts(scan_table(spark, data_dir, table))
+
+
 def pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pollutants of the monthly files with their share of the lines."""
     return profiling.pollutant_shares(read_table(spark, data_dir, "wide_records"))

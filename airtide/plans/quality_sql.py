@@ -118,6 +118,14 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for name in schemas.WIDE_RECORDS.names
 )
 
+COLUMN_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, {name}::VARCHAR AS raw_value, count(*) AS row_count
+    FROM wide_records GROUP BY {name}
+    """
+    for name in schemas.WIDE_RECORDS.names
+)
+
 POLLUTANT_SHARES = f"""
 SELECT pollutant_code, count(*) AS line_count, count(DISTINCT station_id) AS station_count,
        100 * count(*) / sum(count(*)) OVER () AS share_pct

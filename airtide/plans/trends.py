@@ -33,5 +33,8 @@ def adjusted_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate NO2 quartiles by station type and local hour, the data behind box plots."""
-    facts = layers.observation_facts(staged_readings(spark, data_dir), staged_stations(spark, data_dir))
-    return statistics.box_plots(facts, ["station_type", local_hour("observed_at").alias("local_hour")])
+    facts = layers.observation_facts(
+        staged_readings(spark, data_dir), staged_stations(spark, data_dir)
+    )
+    hour = local_hour("observed_at").alias("local_hour")
+    return statistics.box_plots(facts, ["station_type", hour])

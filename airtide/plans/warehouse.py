@@ -24,18 +24,24 @@ def staged_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.stage_stations(read_table(spark, data_dir, "stations"))
 
 
+def staged_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the weather series with exactly its declared columns."""
+    return layers.stage_weather(read_table(spark, data_dir, "weather_hours"))
+
+
 def station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each valid reading with its station's attributes and the same hour's weather."""
     return layers.enrich_hours(
         staged_readings(spark, data_dir),
         staged_stations(spark, data_dir),
-        layers.stage_weather(read_table(spark, data_dir, "weather_hours")),
+        staged_weather(spark, data_dir),
     )
 
 
 def station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the daily statistics per station directly, without building the warehouse."""
-    return layers.daily_statistics(staged_readings(spark, data_dir), staged_stations(spark, data_dir))
+    readings, stations = staged_readings(spark, data_dir), staged_stations(spark, data_dir)
+    return layers.daily_statistics(readings, stations)
 
 
 def fct_observations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -80,7 +86,8 @@ def refresh_station_daily(
     is_new, daily = F.col("ingested_at") >= F.lit(cutoff), store.station_daily
     seed_store(store, loads=loads.where(~is_new))
     if not daily.exists():
-        daily.replace(layers.daily_statistics(layers.stage_readings(store.readings.read()), stations))
+        known = layers.stage_readings(store.readings.read())
+        daily.replace(layers.daily_statistics(known, stations))
     before, new_loads = daily.read(), loads.where(is_new)
     warehouse.refresh_days(store.readings, daily, new_loads, stations)
     return layers.daily_changes(layers.touched_days(new_loads, stations), before, daily.read())

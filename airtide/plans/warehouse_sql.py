@@ -27,6 +27,8 @@ STAGED_READINGS = f"SELECT * EXCLUDE (validity) FROM ({CURRENT_READINGS}) WHERE
 
 STAGED_STATIONS = "SELECT * FROM stations WHERE measures_no2"
 
+STAGED_WEATHER = "SELECT * FROM weather_hours"
+
 STATION_HOURLY = f"""
 SELECT station_id, observed_at, no2_ug_m3, station_name, station_type, altitude_m,
        s.longitude AS station_longitude, s.latitude AS station_latitude,
@@ -44,7 +46,8 @@ STATION_DAILY = _daily("no2_readings")
 
 REFRESHED_STATION_DAYS = f"""
 SELECT station_id, observed_date,
-       coalesce(earlier.observed_hours, 0) AS old_hours, coalesce(later.observed_hours, 0) AS new_hours,
+       coalesce(earlier.observed_hours, 0) AS old_hours,
+       coalesce(later.observed_hours, 0) AS new_hours,
        earlier.avg_no2_ug_m3 AS old_avg_no2_ug_m3, later.avg_no2_ug_m3 AS new_avg_no2_ug_m3
 FROM (SELECT DISTINCT station_id, date_trunc('day', observed_at) AS observed_date
       FROM no2_readings WHERE ingested_at >= {LOAD_CUTOFF})

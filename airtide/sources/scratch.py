@@ -48,6 +48,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame cached for a block of actions. Lost partitions are recomputed."""
+    if frame.is_cached:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

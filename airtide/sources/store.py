@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtide import schemas
+from airtide.sources.filesystem import Journal
 from airtide.sources.scratch import scratch_folder
-from airtide.sources.stored import KeyedTable, Partitioning, StoredTable
+from airtide.sources.stored import PERIODS, KeyedTable, Partitioning, StoredTable
 
 _BY_TIME = ("observed_at", "station_id")
 
@@ -17,13 +18,20 @@ class Store:
     """The tables under one root folder; without a root, under a fresh scratch folder.
 
     ``period`` is the span of time in one partition of the hourly and daily tables, and so the unit
-    that a late load rewrites. A large network wants ``day`` or ``week``.
+    that a late load rewrites. A large network wants ``day`` or ``week`` instead of the default,
+    ``month``. Give it when the store is new; the store remembers it.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, root: str | None = None, period: str | None = None):
+        if period and period not in PERIODS:
+            raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {period!r}")
         self.spark = spark
         self.root = str(root) if root else scratch_folder(spark)
-        self.period = period
+        settings = Journal(spark, f"{self.root}/_settings")
+        number, saved = settings.newest()
+        if period and not saved:
+            settings.append({"period": period}, after=number)
+        self.period = period or saved.get("period", "month")
 
     def table(self, name: str, schema: StructType | None = None, **layout) -> StoredTable:
         """Any table below the root."""

@@ -53,9 +53,7 @@ class Partitioning:
 
     @classmethod
     def by_period(cls, instant: str, period: str) -> "Partitioning":
-        """One folder per UTC ``day``, ``week``, ``month``, ``quarter`` or ``year``."""
-        if period not in PERIODS:
-            raise ValueError(f"cannot partition by {period!r}")
+        """One folder per UTC period, which is one of ``PERIODS``."""
         day = utc_date(instant)
         return cls(f"utc_{period}", day if period == "day" else F.trunc(day, period))
 
@@ -221,8 +219,8 @@ class KeyedTable(StoredTable):
     def _touched(self, scope: DataFrame) -> list[str]:
         if self.partitioning is None:
             return [] if scope.isEmpty() else ["all"]
-        values = scope.select(self.partitioning.value).distinct()
-        return [str(value) for (value,) in values.collect()]
+        values = scope.select(self.partitioning.value.alias("value")).distinct()
+        return [name for (name,) in values.select(F.col("value").cast("string")).collect()]
 
     def _swap(
         self, scope: DataFrame, rows: DataFrame, touched: list[str], number: int, state: dict

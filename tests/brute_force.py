@@ -73,7 +73,8 @@ class Delivery:
         try:
             if suffix == ".zip" or not payload:
                 archive = zipfile.ZipFile(io.BytesIO(payload))
-                contents = {n: archive.read(n) for n in archive.namelist() if n[-4:].lower() == ".csv"}
+                paths = [path for path in archive.namelist() if path[-4:].lower() == ".csv"]
+                contents = {path: archive.read(path) for path in paths}
         except zipfile.BadZipFile:
             return "unreadable"
         self.members = [Member(*item) for item in sorted(contents.items())]

@@ -106,7 +106,7 @@ def loads(spark, *rows):
 
 def hourly(spark, **series):
     """Loads from one ``{hour: value}`` mapping per station."""
-    rows = (load(name, hour, value) for name, hours in series.items() for hour, value in hours.items())
+    rows = (load(name, *reading) for name, hours in series.items() for reading in hours.items())
     return loads(spark, *rows)
 
 

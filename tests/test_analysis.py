@@ -12,7 +12,8 @@ MONDAY = datetime(2024, 2, 5, 0, 30)
 
 def levels(spark, *rows):
     timed = [(name, MONDAY + timedelta(hours=hour), value) for name, hour, value in rows]
-    return literal_table(spark, timed, "station_id string, measured_at timestamp_ntz, no2_level double")
+    columns = "station_id string, measured_at timestamp_ntz, no2_level double"
+    return literal_table(spark, timed, columns)
 
 
 def test_gaps_take_the_mean_of_all_stations_without_the_skipped_hour(spark):
@@ -59,7 +60,9 @@ def test_a_station_may_be_extreme_on_both_sides_and_is_followed_once(spark):
         ("lowest", 2, "b"),
     ]
     followed = exploration.monthly_means(rows, extremes)
-    assert tuples(followed, "station_id", "month_of_year", "row_count") == [(n, 2, 1) for n in "abc"]
+    assert tuples(followed, "station_id", "month_of_year", "row_count") == [
+        (name, 2, 1) for name in "abc"
+    ]
 
 
 def test_peak_hours_apply_at_weekends_and_unlisted_stations_have_no_type(spark):

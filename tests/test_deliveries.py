@@ -27,7 +27,8 @@ def odd_deliveries() -> list[dict]:
     )
     ragged = "\n\n" + csv_text(wide_line(station="r")).lower().replace("ano", " ano\t")
     ragged += "\n0;4;2;8;short_8_5;2024;2;6;5;V;6\n \n" + "0;4;2;8;long_8_5;2024;2;7" + ";9;V" * 30
-    stored = zipped({"a.csv": plain, "b.csv": csv_text(wide_line(station="crc"))}, zipfile.ZIP_STORED)
+    two_members = {"a.csv": plain, "b.csv": csv_text(wide_line(station="crc"))}
+    stored = zipped(two_members, zipfile.ZIP_STORED)
     months = {
         "y/z.csv": csv_text(wide_line(h01="60"), wide_line(h01="61", v02="N")),
         "y/Z.CSV": csv_text(wide_line(h01="62")),
@@ -141,7 +142,7 @@ def test_a_year_is_replaced_whole_but_upserts_never_delete(spark, store: Store):
         return tuples(table.read().select("source_year", "station_id").distinct())
 
     old = delivery(1, "a.csv", csv_text(wide_line("old", "2023-05-05")), year=2023)
-    first, second = (delivery(2, "b.csv", csv_text(wide_line(name))) for name in ("first", "second"))
+    first, second = (delivery(2, "b.csv", csv_text(wide_line(n))) for n in ("first", "second"))
     assert ingest(old, first) == ingestion.Ingested("air_quality", rows=48, rejected=0)
     assert ingest(old, second, years=[2024]).rows == 24
     with pytest.raises(MissingDataError, match="2022"):

@@ -147,7 +147,8 @@ def test_the_audit_passes_and_would_notice_a_leak(spark, monkeypatch):
 
 def test_runs_merge_when_they_touch_or_overlap(spark):
     edge = series.BLOCK_HOURS
-    runs = [(0, 9), (2, 3), (5, 5), (10, 10), (12, edge - 1), (edge, edge + 2), (edge + 1, edge + 1)]
+    runs = [(0, 9), (2, 3), (5, 5), (10, 10)]
+    runs += [(12, edge - 1), (edge, edge + 2), (edge + 1, edge + 1)]
     rows = [("a", *run) for run in runs] + [("b", 11, 11)]
     table = literal_table(spark, rows, "station_id string, first_hour long, last_hour long")
     assert tuples(series.merge_runs(table)) == [("a", 0, 10), ("a", 12, edge + 2), ("b", 11, 11)]

@@ -113,7 +113,8 @@ def test_arima_recovers_a_planted_process_despite_gaps(spark):
 
 def test_seasonal_arima_beats_repeating_the_last_day_on_held_out_hours(spark):
     hours = np.arange(3000 + 72)
-    values = 40 + 15 * np.sin(hours * math.tau / 24) + np.random.default_rng(8).normal(0, 3, len(hours))
+    noise = np.random.default_rng(8).normal(0, 3, len(hours))
+    values = 40 + 15 * np.sin(hours * math.tau / 24) + noise
     forecast = records(arima.forecast_series(as_series(spark, values[:3000].tolist()), 72))
     assert forecast[0]["measured_at"] == datetime(2024, 1, 1, 0, 30) + timedelta(hours=3000)
     actual, predicted = values[3000:], np.array([row["predicted_no2"] for row in forecast])

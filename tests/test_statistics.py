@@ -50,7 +50,8 @@ def test_quantiles_are_exact_whatever_the_sketch(spark, configure, accuracy):
 
 def test_pairs_use_their_own_complete_rows_and_constants_have_no_correlation(spark):
     rows = [(1, 3, 0.1, None), (2, 5, 0.1, None), (4, 9, 0.1, 1), (None, 0, 9.0, None)] * 7
-    table = literal_table(spark, rows, "x double, y double, flat double, rare double").repartition(5)
+    columns = "x double, y double, flat double, rare double"
+    table = literal_table(spark, rows, columns).repartition(5)
     pairs = [("x", "y"), ("x", "flat"), ("flat", "x"), ("rare", "y")]
     assert tuples(statistics.relate(table, pairs)) == [
         ("flat", "x", 21, None, None, None),
@@ -83,7 +84,8 @@ def test_box_plot_quartiles_are_values_of_nearly_the_right_rank(spark, medium_ta
     for box in boxes:
         levels = exact[box["station_type"], box["local_hour"]]
         count = len(levels)
-        assert (box["value_count"], box["min_no2"], box["max_no2"]) == (count, levels[0], levels[-1])
+        assert box["value_count"] == count
+        assert (box["min_no2"], box["max_no2"]) == (levels[0], levels[-1])
         for name, share in statistics.QUARTILES.items():
             ranks = np.flatnonzero(np.array(levels) == box[name]) + 1
             assert np.abs(ranks - share * count).min() <= 0.002 * count + 1
@@ -105,7 +107,10 @@ def alternating_means(days: list[tuple]) -> tuple[dict, int]:
 
 
 def test_adjusted_levels_match_a_plain_loop(spark, small_tables):
-    sql = f"SELECT station_id, observed_date, avg_no2_ug_m3 AS y FROM ({STATION_DAILY}) WHERE y NOTNULL"
+    sql = f"""
+    SELECT station_id, observed_date, avg_no2_ug_m3 FROM ({STATION_DAILY})
+    WHERE avg_no2_ug_m3 IS NOT NULL
+    """
     days = [tuple(row.values()) for row in run_sql(small_tables, sql).to_pylist()]
     levels, sweeps = alternating_means(days)
     found = records(queries.adjusted_daily_trend(spark, small_tables))

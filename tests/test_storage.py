@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,25 @@ def test_a_table_cannot_be_changed_under_another_partitioning(spark, store):
         Store(spark, store.root, period="day").readings.upsert(loads(spark, load("a", 50, 2.0)))
 
 
+def test_a_store_remembers_its_period(spark, tmp_path):
+    Store(spark, tmp_path, period="day").readings.upsert(loads(spark, load("a", 0, 1.0)))
+    reopened = Store(spark, tmp_path).readings
+    reopened.upsert(loads(spark, load("a", 0, 2.0), load("b", 50, 3.0)))
+    assert values(reopened) == [("a", 2), ("b", 3)]
+    assert sorted(reopened.folders()) == ["2024-01-01", "2024-01-03"]
+
+
+def test_year_folders_hold_files_ordered_by_time_and_station(spark, store):
+    rows = [load(name, hour, 1.0, source_year=2024) for name in "ba" for hour in (5, -1, 3)]
+    store.readings_by_year.replace(loads(spark, *rows, load("a", -2, 1.0)))
+    folders = store.readings_by_year.folders()
+    assert sorted(folders) == ["2023", "2024"]
+    (file,) = Path(folders["2024"]).glob("*.parquet")
+    written = pq.ParquetFile(file).read(["observed_at", "station_id"]).to_pylist()
+    expected = [(at(hour), name) for hour in (-1, 3, 5) for name in "ab"]
+    assert [tuple(row.values()) for row in written] == expected
+
+
 @pytest.mark.parametrize("batch_count", [1, 4])
 def test_the_grouping_of_loads_into_batches_does_not_matter(spark, store, batch_count):
     log = [load("a", 0, float(time), loaded=time) for time in (1, 2, 3, 3)]
@@ -96,8 +116,9 @@ def test_the_grouping_of_loads_into_batches_does_not_matter(spark, store, batch_
 
 def test_a_reload_without_rows_keeps_the_old_year(spark, store):
     store.readings_by_year.replace(loads(spark, load("old", 0, 1.0)))
+    next_year = wide_records(spark, wide_line(day="2025-01-01"))
     with pytest.raises(MissingDataError, match="2024"):
-        ingestion.reload_year(store, wide_records(spark, wide_line(day="2025-01-01")), 2024, RUN_TIME)
+        ingestion.reload_year(store, next_year, 2024, RUN_TIME)
     assert values(store.readings_by_year) == [("old", 1)]
 
 
@@ -138,8 +159,13 @@ def test_database_loads_quarantine_bad_rows_and_overwrite_known_keys(spark, stor
     weather = builders.weather_hours(spark, {0: None})
 
     with embedded_database(spark) as database:
-        counts = publishing.load_database(store, database, loads(spark, *good, *bad), listed, weather)
-        assert tuples(counts) == [("air_quality", 4, 2, 2), ("stations", 1, 0, 1), ("weather", 1, 0, 1)]
+        offered = loads(spark, *good, *bad)
+        counts = publishing.load_database(store, database, offered, listed, weather)
+        assert tuples(counts) == [
+            ("air_quality", 4, 2, 2),
+            ("stations", 1, 0, 1),
+            ("weather", 1, 0, 1),
+        ]
         assert tuples(database.read("stations")) == tuples(listed)
         assert tuples(database.read("weather")) == tuples(weather)
 
@@ -152,4 +178,5 @@ def test_database_loads_quarantine_bad_rows_and_overwrite_known_keys(spark, stor
         assert tuples(database.read("air_quality")) == tuples(loads(spark, good[0], *revised))
 
     quarantined = store.quarantined("database_air_quality")
-    assert tuples(quarantined, "broken_rule") == [("no2_ug_m3 is null",), ("source_file is too long",)]
+    reasons = tuples(quarantined, "broken_rule")
+    assert reasons == [("no2_ug_m3 is null",), ("source_file is too long",)]

@@ -66,7 +66,8 @@ def test_an_older_load_neither_revives_nor_overwrites_a_station_hour(spark, stor
 
     inbox.land(load("a", 0, 1.0, 5, "N"), load("a", 1, 2.0, 5), load("a", 2, 3.0, 5))
     follow().awaitTermination()
-    inbox.land(load("a", 0, 9.0, 4), load("a", 1, 9.0, 4), load("a", 2, 3.0, 6, "N"), load("a", 3, None))
+    older = [load("a", 0, 9.0, 4), load("a", 1, 9.0, 4)]
+    inbox.land(*older, load("a", 2, 3.0, 6, "N"), load("a", 3, None))
     crash_then_continue(follow, marts.station_hours(store))
 
     hours = tuples(marts.station_hours(store).read(), "observed_at", "no2_ug_m3", "temperature_2m")
@@ -77,7 +78,8 @@ def test_revised_and_withdrawn_values_leave_the_daily_extremes(spark, store, inb
     def follow():
         return marts.follow_station_days(store, inbox.stream, builders.stations(spark, "a"))
 
-    inbox.land(load("a", 0, 900.0, 5), load("a", 1, 10.0, 5), load("a", 999, 1.0, 5), load("x", 0, 1.0))
+    unlisted = load("x", 0, 1.0)
+    inbox.land(load("a", 0, 900.0, 5), load("a", 1, 10.0, 5), load("a", 999, 1.0, 5), unlisted)
     follow().awaitTermination()
     inbox.land(load("a", 0, 20.0, 6), load("a", 1, -5.0, 4), load("a", 999, 1.0, 6, "N"))
     crash_then_continue(follow, marts.station_days(store))

@@ -60,9 +60,10 @@ def test_a_refresh_replaces_revised_values_and_drops_withdrawn_days(spark, store
     def refresh(*rows):
         batch, listed = loads(spark, *rows), stations(spark, "a")
         warehouse.refresh_days(store.readings, store.station_daily, batch, listed)
-        return tuples(store.station_daily.read(), "observed_date", "observed_hours", "max_no2_ug_m3")
+        days = store.station_daily.read()
+        return tuples(days, "observed_date", "observed_hours", "max_no2_ug_m3")
 
-    first = [load("a", 0, 90.0, loaded=1), load("a", 1, 10.0, loaded=1), load("a", 24, 5.0, loaded=1)]
+    first = [load("a", hour, value, loaded=1) for hour, value in ((0, 90.0), (1, 10.0), (24, 5.0))]
     assert refresh(*first) == [(at(0), 2, 90), (at(24), 1, 5)]
     revisions = [load("a", 0, 20.0, loaded=2), load("a", 24, 5.0, loaded=2, validity="N")]
     assert refresh(*revisions) == [(at(0), 2, 20)]
@@ -92,7 +93,8 @@ def test_freshness_limits_are_exclusive_and_an_empty_table_is_an_error(spark):
 def test_column_checks_report_absent_and_mistyped_columns_instead_of_raising(spark):
     rows = loads(spark, load("é" * 16, 0, None), load("é" * 17, 0, 1.0))
     odd = rows.drop("validity").withColumn("source_year", F.lit("2024"))
-    assert tuples(checks.check_columns(odd, schemas.READINGS).where("NOT passed").drop("passed")) == [
+    findings = checks.check_columns(odd, schemas.READINGS)
+    assert tuples(findings.where("NOT passed").drop("passed")) == [
         ("no2_ug_m3", True, 1, 0),
         ("source_year", False, 0, 0),
         ("station_id", True, 0, 1),
