@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtide.functions.clock import LOCAL_ZONE
 from airtide.functions.text import to_iso_date
 from airtide.operators import wide
+from airtide.operators.joins import lookup
 
 STATION_ATTRIBUTES = ["station_name", "station_type", "altitude_m", "longitude", "latitude"]
 
@@ -54,16 +55,17 @@ def filled_levels(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def with_temperature(rows: DataFrame, temperatures: DataFrame) -> DataFrame:
     """Add the mean temperature listed for the hour of ``measured_at``, or null."""
-    hour = F.col("local_hour")
-    measured_at = _middle_of_hour(to_iso_date(F.col("local_date")), hour)
-    hourly = temperatures.where(hour.between(0, 23)).groupBy(measured_at.alias("measured_at"))
-    joined = rows.join(hourly.agg(F.avg("temp_c").alias("temp_c")), "measured_at", "left")
-    return joined.select(*rows.columns, "temp_c")
+    date, hour = to_iso_date(F.col("local_date")), F.col("local_hour")
+    is_real = F.year(date).between(wide.FIRST_YEAR, wide.LAST_YEAR) & hour.between(0, 23)
+    hourly = temperatures.where(is_real).groupBy(_middle_of_hour(date, hour).alias("measured_at"))
+    # Real dates have fewer than a million hours.
+    means = F.broadcast(hourly.agg(F.avg("temp_c").alias("temp_c")))
+    return rows.join(means, "measured_at", "left").select(*rows.columns, "temp_c")
 
 
 def with_station_attributes(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add name, type, altitude and position, which are null for unlisted stations."""
-    joined = rows.join(stations.select("station_id", *STATION_ATTRIBUTES), "station_id", "left")
+    joined = lookup(rows, stations.select("station_id", *STATION_ATTRIBUTES), "station_id")
     return joined.select(*rows.columns, *STATION_ATTRIBUTES)
 
 

@@ -309,23 +309,37 @@ def latest_fresh(
 ) -> DataFrame:
     """Each station's latest complete feature row per horizon, unless it is stale.
 
-    That row may lie long before the station's last reading, so all history is searched.
     ``hours_behind`` is measured against the newest such origin of any station, not the clock.
+    That origin is nearly always recent, so the last weeks are searched first, and all history
+    only if a fresh row could lie before them.
     """
     if max_staleness_hours < 0:
         raise ValueError("max_staleness_hours must not be negative")
+    (last_hour,) = series.reported_values(readings).agg(F.max("hour")).first()
+    since = (last_hour or 0) - 2 * max_staleness_hours - spec.lookback
+    recent = readings.where(F.col("observed_at") >= clock.hour_start(F.lit(since - spec.lookback)))
+    latest, newest = _latest_rows(recent, stations, spec)
+    if len(newest) < len(spec.horizons) or min(newest.values()) - max_staleness_hours < since:
+        latest, newest = _latest_rows(readings, stations, spec)
+
+    newest_hours = (F.when(F.col("horizon_hours") == h, newest.get(h)) for h in spec.horizons)
+    behind = F.coalesce(*newest_hours) - clock.hour_number(ORIGIN)
+    return latest.where(behind <= max_staleness_hours).select(
+        *ROW_KEY, behind.alias("hours_behind"), *latest.columns[len(ROW_KEY) :]
+    )
+
+
+def _latest_rows(
+    readings: DataFrame, stations: DataFrame, spec: FeatureSpec
+) -> tuple[DataFrame, dict[int, int]]:
+    """The latest feature row per station and horizon, and each horizon's newest hour among them."""
     rows = feature_rows(complete_origins(readings, stations, spec), spec, with_target=False)
     newest_first = Window.partitionBy("station_id", "horizon_hours").orderBy(F.desc(ORIGIN))
     # Spark applies this limit in every task, before the shuffle.
-    latest = rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
-    latest = materialize(latest)
-    newest = latest.groupBy("horizon_hours").agg(F.max(ORIGIN).alias("_newest"))
-    behind = clock.hours_between(ORIGIN, "_newest").cast("long")
-    return (
-        latest.join(F.broadcast(newest), "horizon_hours")
-        .where(behind <= max_staleness_hours)
-        .select(*ROW_KEY, behind.alias("hours_behind"), *rows.columns[len(ROW_KEY) :])
-    )
+    ranked = rows.withColumn("_place", F.row_number().over(newest_first))
+    latest = materialize(ranked.where(F.col("_place") == 1).drop("_place"))
+    newest = latest.groupBy("horizon_hours").agg(F.max(clock.hour_number(ORIGIN)))
+    return latest, dict(newest.collect())
 
 
 def audit_leakage(

@@ -19,6 +19,8 @@ BLOCK_HOURS = 160 * 24
 
 BLOCK_KEY = ["station_id", "block"]
 
+_MASK_HOURS = 64
+
 
 def block_of(hour: Column) -> Column:
     """The block that a numbered hour belongs to."""
@@ -117,25 +119,44 @@ def dense_blocks(readings: DataFrame, before: int = 0, after: int = 0) -> DataFr
     return hours.select(*BLOCK_KEY, hour, F.when(hour == F.col("_from"), value).alias("no2_ug_m3"))
 
 
-def outages(readings: DataFrame) -> DataFrame:
-    """Every maximal run of unreported hours between a station's first and last reported hour.
+def hour_masks(hours: DataFrame) -> DataFrame:
+    """Which hours each station has, as one ``mask`` of bits per 64 hours from ``first_hour``.
 
-    Gaps inside a block are found there. Gaps between blocks need only each block's two ends.
+    Every task folds its own rows into masks, so 64 times fewer rows are shuffled than by
+    ``distinct``. ``row_count`` counts the rows behind a mask.
     """
-    hour = F.col("hour")
-    hours = reported_values(readings).select("station_id", hour, block_of(hour).alias("block"))
-    inside = hours.distinct().select(
-        "station_id", F.lag(hour).over(in_block()).alias("stopped"), hour.alias("resumed")
+    first_hour = (F.col("hour") - F.pmod("hour", F.lit(_MASK_HOURS))).alias("first_hour")
+    bit = F.expr(f"shiftleft(1L, int(pmod(hour, {_MASK_HOURS})))")
+    return hours.groupBy("station_id", first_hour).agg(
+        F.bit_or(bit).alias("mask"), F.count("*").alias("row_count")
     )
-    ends = hours.groupBy(*BLOCK_KEY).agg(F.min(hour).alias("resumed"), F.max(hour).alias("last"))
-    block_order = Window.partitionBy("station_id").orderBy("block")
-    between = ends.select("station_id", F.lag("last").over(block_order).alias("stopped"), "resumed")
-    missing = F.col("resumed") - F.col("stopped") - 1
-    return inside.unionByName(between).where(missing > 0).select(
+
+
+def reported_runs(readings: DataFrame) -> DataFrame:
+    """Each station's runs of consecutive reported hours, still cut wherever a mask ends."""
+    mask = F.col("mask")
+
+    def hours_in(bits: str) -> Column:
+        places = F.filter(F.lit(list(range(_MASK_HOURS))), lambda place: F.getbit(bits, place) == 1)
+        return F.transform(places, lambda place: F.col("first_hour") + place)
+
+    edges = {
+        "starts": mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1))),
+        "ends": mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1))),
+    }
+    runs = F.inline(F.arrays_zip(*map(hours_in, edges))).alias("first_hour", "last_hour")
+    return hour_masks(reported_values(readings)).withColumns(edges).select("station_id", runs)
+
+
+def outages(readings: DataFrame) -> DataFrame:
+    """Every maximal run of unreported hours between a station's first and last reported hour."""
+    resumed = F.lead("first_hour").over(Window.partitionBy("station_id").orderBy("first_hour"))
+    runs = merge_runs(reported_runs(readings)).withColumn("resumed", resumed)
+    return runs.where(F.col("resumed").isNotNull()).select(
         "station_id",
-        hour_start(F.col("stopped") + 1).alias("first_missing_at"),
+        hour_start(F.col("last_hour") + 1).alias("first_missing_at"),
         hour_start(F.col("resumed") - 1).alias("last_missing_at"),
-        missing.alias("missing_hours"),
+        (F.col("resumed") - F.col("last_hour") - 1).alias("missing_hours"),
     )
 
 

@@ -78,11 +78,8 @@ def follow_uptime(store: Store, loads: DataFrame, every: str | None = None) -> S
     first, last = F.col("first_hour"), F.col("last_hour")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        hours = series.reported_values(batch).select("station_id", "hour")
-        stations = hours.select("station_id").distinct()
-        runs = hours.distinct().select(
-            "station_id", F.col("hour").alias("first_hour"), F.col("hour").alias("last_hour")
-        )
+        stations = series.reported_values(batch).select("station_id").distinct()
+        runs = series.reported_runs(batch)
         if sessions.exists():
             known = sessions.matching(stations).select(
                 "station_id",

@@ -134,6 +134,14 @@ def test_the_latest_complete_row_is_kept_up_to_the_staleness_limit(spark):
     assert TARGET not in fresh.columns
 
 
+@pytest.mark.parametrize("last_reading", [485, 9000])
+def test_fresh_rows_are_found_however_long_ago_the_last_complete_week_was(spark, last_reading):
+    readings = hourly(spark, newest=ramp(301) | {last_reading: 1.0}, limit=ramp(291))
+    listed = stations(spark, "newest", "limit")
+    fresh = features.latest_fresh(readings, listed, DAY_AHEAD, max_staleness_hours=10)
+    assert tuples(fresh, "station_id", "hours_behind") == [("limit", 10), ("newest", 0)]
+
+
 def test_the_audit_passes_and_would_notice_a_leak(spark, monkeypatch):
     def audit():
         readings, listed = hourly(spark, a=ramp(260)), stations(spark, "a")

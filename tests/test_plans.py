@@ -5,10 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from airtide.operators import series
-from airtide.operators.analysis import with_station_attributes
+from airtide.operators import joins, series
 from airtide.plans import analysis, features, ingestion, monitoring, quality, trends, warehouse
-from tests.builders import hourly, stations
+from tests.builders import hourly, stations, tuples
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -81,16 +80,20 @@ def test_no_window_grows_with_the_length_of_a_history(spark):
     assert sizes.agg(F.max("count")).first()[0] == series.BLOCK_HOURS + 168 + 72
 
 
-def test_a_station_with_most_rows_is_split_when_stations_cannot_be_broadcast(
-    spark, configure, plan_of
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_copies_of_a_hot_key_are_spread_when_the_dimension_is_too_large_to_broadcast(
+    spark, configure, plan_of, monkeypatch, how
 ):
-    configure({
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    })
-    station_id = F.when(F.rand(1) < 0.6, "hot").otherwise(F.col("id").cast("string"))
-    numbers = spark.range(0, 40_000, numPartitions=8)
-    rows = numbers.select(station_id.alias("station_id"), F.rand(2).alias("no2_level"))
-    joined = with_station_attributes(rows, stations(spark, "hot", "7"))
-    assert len(joined.collect()) == 40_000
-    assert "skew=true" in plan_of(joined)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    station_id = F.when(F.col("id") % 5 > 0, "hot").otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 10_000, numPartitions=40).select(station_id.alias("station_id"))
+    listed = stations(spark, "hot" if how == "left" else "0", "5")
+    broadcast = joins.lookup(rows, listed, "station_id", how)
+    assert "Broadcast" in plan_of(broadcast)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    salted = joins.lookup(rows, listed, "station_id", how)
+    assert "Broadcast" not in plan_of(salted)
+    assert tuples(salted) == tuples(broadcast)
+    task_sizes = tuples(salted.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(task_sizes) < (3_500,)
