@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from airtide.jobs.ingestion import ingest_grid
 from airtide.operators import statistics
-from airtide.operators.weather import GRID_VARIABLES
+from airtide.operators.weather import GRID_VARIABLES, merge_grid, parse_grid
+from airtide.sources.scratch import materialize
 from airtide.sources.store import Store
 from airtide.sources.tables import read_table
 
 
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_grid(parse_grid(read_table(spark, data_dir, "grid_responses")))
+
+
 def pollutant_weather_merge(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -23,14 +28,13 @@ def pollutant_weather_merge(
 
 def describe_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact descriptive statistics of every variable, over all locations together."""
-    return statistics.describe(pollutant_weather_merge(spark, data_dir), GRID_VARIABLES)
+    return statistics.describe(materialize(_merged(spark, data_dir)), GRID_VARIABLES)
 
 
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the variables with each other at every location."""
     pairs = list(combinations(sorted(GRID_VARIABLES), 2))
-    related = statistics.relate(pollutant_weather_merge(spark, data_dir), pairs, by=["location_id"])
-    return related.select(
+    return statistics.relate(_merged(spark, data_dir), pairs, by=["location_id"]).select(
         "location_id",
         F.col("x_name").alias("variable_a"),
         F.col("y_name").alias("variable_b"),

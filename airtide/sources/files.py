@@ -79,16 +79,18 @@ def read_weather_responses(
 
 
 def read_monthly_files(
-    spark: SparkSession, paths: str | Sequence[str], encoding: str = "UTF-8"
+    spark: SparkSession, paths: str | Sequence[str], partitions: Sequence[str] = (), **options
 ) -> DataFrame:
-    """Uniform monthly files as wide records, with ``source_file`` and any partition columns.
+    """Uniform monthly files as wide records, with ``source_file`` and the folders' ``partitions``.
 
-    Spark splits these files among its tasks. A header that differs from the declared fields is an
-    error; deliveries that vary in layout or encoding go through ``read_deliveries`` instead.
+    ``options`` go to Spark's CSV reader, for instance ``encoding`` or ``multiLine``. A header that
+    differs from the declared fields is an error; deliveries that vary in layout or encoding go
+    through ``read_deliveries`` instead.
     """
-    declared = StructType([schemas.WIDE_RECORDS[name] for name in schemas.WIDE_FIELDS])
-    reader = spark.read.schema(declared).options(**MONTHLY_CSV)
-    records = reader.csv(paths, encoding=encoding, enforceSchema=False)
+    names = [*schemas.WIDE_FIELDS, *partitions]
+    declared = StructType([schemas.optional(name, schemas.TEXT) for name in names])
+    reader = spark.read.schema(declared).options(**MONTHLY_CSV, **options)
+    records = reader.csv(paths, enforceSchema=False)
     return records.withColumn("source_file", F.col("_metadata.file_path"))
 
 
