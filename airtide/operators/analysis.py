@@ -11,6 +11,7 @@ from airtide.functions.clock import LOCAL_ZONE
 from airtide.functions.text import to_iso_date
 from airtide.operators import wide
 from airtide.operators.joins import lookup
+from airtide.sources.scratch import materialize
 
 STATION_ATTRIBUTES = ["station_name", "station_type", "altitude_m", "longitude", "latitude"]
 
@@ -36,11 +37,15 @@ def hourly_levels(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def _with_daily_mean(rows: DataFrame, mean: Column) -> DataFrame:
+    means = rows.groupBy("local_date").agg(mean.alias("daily_mean"))
+    # Real dates span 105 years, so there are fewer than 40,000 means.
+    return rows.join(F.broadcast(means), "local_date", "left")
+
+
 def fill_with_daily_mean(levels: DataFrame) -> DataFrame:
     """Replace the gaps of ``hourly_levels`` by that date's mean over all stations."""
-    means = levels.groupBy("local_date").agg(F.avg("no2_level").alias("daily_mean"))
-    # Real dates span 105 years, so there are fewer than 40,000 means.
-    return levels.join(F.broadcast(means), "local_date", "left").select(
+    return _with_daily_mean(levels, F.avg("no2_level")).select(
         "station_id",
         "measured_at",
         F.coalesce("no2_level", "daily_mean").alias("no2_level"),
@@ -48,9 +53,26 @@ def fill_with_daily_mean(levels: DataFrame) -> DataFrame:
     )
 
 
-def filled_levels(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The analysts' table before it is enriched."""
-    return fill_with_daily_mean(hourly_levels(records, zone))
+def filled_totals(levels: DataFrame, *keys: Column | str) -> DataFrame:
+    """``row_count``, ``sum_no2`` and ``max_no2`` of the filled levels, per date and ``keys``.
+
+    Filling the hours would take one pass over them for the daily means and another for the
+    totals. Here a single pass counts the gaps, and the means are filled into its totals.
+    """
+    grouped = levels.groupBy("local_date", *keys).agg(
+        F.count("no2_level").alias("known"),
+        F.count_if(F.col("no2_level").isNull()).alias("gaps"),
+        F.coalesce(F.sum("no2_level"), F.lit(0.0)).alias("sum"),
+        F.max("no2_level").alias("max"),
+    )
+    totals = _with_daily_mean(materialize(grouped), F.try_divide(F.sum("sum"), F.sum("known")))
+    gaps, mean = F.col("gaps"), F.col("daily_mean")
+    return totals.select(
+        *grouped.columns[: 1 + len(keys)],
+        F.when(mean.isNull(), 0).otherwise(F.col("known") + gaps).alias("row_count"),
+        (F.col("sum") + gaps * mean).alias("sum_no2"),
+        F.greatest("max", F.when(gaps > 0, mean)).alias("max_no2"),
+    )
 
 
 def with_temperature(rows: DataFrame, temperatures: DataFrame) -> DataFrame:
@@ -71,4 +93,5 @@ def with_station_attributes(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 def clean_table(records: DataFrame, temperatures: DataFrame, stations: DataFrame) -> DataFrame:
     """The complete analysts' table. Enrichment neither adds nor removes rows."""
-    return with_station_attributes(with_temperature(filled_levels(records), temperatures), stations)
+    filled = fill_with_daily_mean(hourly_levels(records))
+    return with_station_attributes(with_temperature(filled, temperatures), stations)

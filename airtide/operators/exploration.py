@@ -1,6 +1,6 @@
-"""When and where NO2 is high, from the rows of the analysts' table.
+"""When and where NO2 is high, from ``analysis.hourly_levels`` with their gaps filled.
 
-Each question first reduces the rows to totals per time or per station. Labels, joins and
+Each question first reduces the hours to totals per time or per station. Labels, joins and
 rankings then work on those totals instead of on every hour of every station.
 """
 
@@ -11,28 +11,17 @@ from pyspark.sql import functions as F
 
 from airtide.functions import calendar
 from airtide.functions.numbers import settled
+from airtide.operators.analysis import filled_totals
 from airtide.operators.ranking import leaders
 
 
-def _totals(levels: DataFrame, *keys: Column | str) -> DataFrame:
-    totals = levels.groupBy(*keys).agg(
-        F.count("no2_level").alias("row_count"),
-        F.sum("no2_level").alias("sum_no2"),
-        F.max("no2_level").alias("max_no2"),
-    )
-    return totals.where(F.col("row_count") > 0)
-
-
-def _means(levels: DataFrame, *keys: Column | str) -> DataFrame:
-    return _totals(levels, *keys).withColumn("mean_no2", F.col("sum_no2") / F.col("row_count"))
-
-
-def _regrouped(totals: DataFrame, *keys: Column | str) -> DataFrame:
-    return totals.groupBy(*keys).agg(
+def _means(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    sums = totals.where(F.col("row_count") > 0).groupBy(*keys).agg(
         F.sum("row_count").alias("row_count"),
-        (F.sum("sum_no2") / F.sum("row_count")).alias("mean_no2"),
+        F.sum("sum_no2").alias("sum_no2"),
         F.max("max_no2").alias("max_no2"),
     )
+    return sums.withColumn("mean_no2", F.col("sum_no2") / F.col("row_count"))
 
 
 def _period_labels() -> dict[str, Column]:
@@ -48,39 +37,42 @@ def _period_labels() -> dict[str, Column]:
 def temporal_profiles(levels: DataFrame) -> DataFrame:
     """Mean NO2 by hour of day, by date, by weekday and by month."""
     labels = _period_labels()
-    periods = _totals(levels, "measured_at").withColumns(labels)
+    periods = filled_totals(levels, "measured_at").withColumns(labels)
     totals = ["row_count", "sum_no2", "max_no2"]
     stacked = periods.unpivot(totals, list(labels), "profile", "period_label")
-    return _regrouped(stacked, "profile", "period_label").drop("max_no2")
+    return _means(stacked, "profile", "period_label").drop("sum_no2", "max_no2")
 
 
 def top_periods(levels: DataFrame, counts: Mapping[str, int]) -> DataFrame:
     """The highest periods of the profiles in ``counts``; the smaller label wins a tie."""
-    hours, labels = _totals(levels, "measured_at"), _period_labels()
+    hours, labels = filled_totals(levels, "measured_at"), _period_labels()
     order = [settled("mean_no2").desc(), F.col("period_label")]
     contests = {}
     for profile, count in counts.items():
-        means = _regrouped(hours, labels[profile].alias("period_label"))
+        means = _means(hours, labels[profile].alias("period_label"))
         contests[profile] = (means.select("period_label", "mean_no2"), order, count)
     return leaders(contests, "profile", "top_rank")
 
 
 def period_contrast(levels: DataFrame, stations: DataFrame) -> DataFrame:
     """NO2 per station type, in and outside the rush hours, on weekdays and at weekends."""
-    time = F.col("measured_at")
-    periods = _totals(
-        levels,
-        "station_id",
-        calendar.day_type(time).alias("day_type"),
-        calendar.traffic_time(time).alias("traffic_time"),
-    )
+    traffic_time = calendar.traffic_time(F.col("measured_at")).alias("traffic_time")
+    day_type = calendar.day_type(F.col("local_date")).alias("day_type")
+    days = filled_totals(levels, "station_id", traffic_time)
+    periods = _means(days, "station_id", day_type, "traffic_time")
     typed = periods.join(stations.select("station_id", "station_type"), "station_id", "left")
-    return _regrouped(typed, "station_type", "day_type", "traffic_time")
+    keys = ["station_type", "day_type", "traffic_time"]
+    return _means(typed, *keys).select(*keys, "row_count", "mean_no2", "max_no2")
+
+
+def station_days(levels: DataFrame) -> DataFrame:
+    """Totals per station and date, from which the questions on stations are answered."""
+    return filled_totals(levels, "station_id")
 
 
-def station_means(levels: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each listed station's position and mean NO2."""
-    return _means(levels, "station_id").join(stations, "station_id").select(
+def station_means(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each listed station's position and mean NO2, from ``station_days``."""
+    return _means(days, "station_id").join(stations, "station_id").select(
         "station_id", "station_name", "latitude", "longitude", "altitude_m", "mean_no2"
     )
 
@@ -96,8 +88,8 @@ def extremes(means: DataFrame, count: int = 2) -> DataFrame:
     return leaders(contests, "extreme", "extreme_rank")
 
 
-def monthly_means(levels: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Mean NO2 per month of the year for ``chosen``, a table of station ids and names."""
-    months = _means(levels, "station_id", F.month("measured_at").alias("month_of_year"))
+def monthly_means(days: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Means of ``station_days`` per month of the year, for a table of station ids and names."""
+    months = _means(days, "station_id", F.month("local_date").alias("month_of_year"))
     named = months.join(chosen.select("station_id", "station_name").distinct(), "station_id")
     return named.select("station_id", "station_name", "month_of_year", "row_count", "mean_no2")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.functions.clock import hour_number, plus_hours
+from airtide.functions.clock import hour_number, hour_start, plus_hours
 from airtide.functions.numbers import error_columns
 from airtide.operators import series
 from airtide.operators.dedup import keep_newest
@@ -27,13 +27,9 @@ def _with_readings(
 ) -> DataFrame:
     """The latest issues, with the station's mean reading at each of some named times, or null."""
     # Forecasts cover far less time than the readings; their range lets the scan skip the rest.
-    wanted = F.array(*times.values())
-    span = forecasts.agg(
-        F.struct(
-            F.min(F.array_min(wanted)).alias("first"), F.max(F.array_max(wanted)).alias("last")
-        )
-    ).scalar()
-    in_span = readings.where(F.col("observed_at").between(span["first"], span["last"]))
+    hours = F.array(*map(hour_number, times.values()))
+    span = forecasts.agg(F.min(F.array_min(hours)), F.max(F.array_max(hours)) + 1).first()
+    in_span = readings.where(F.col("observed_at").between(*(hour_start(F.lit(h)) for h in span)))
     means = series.hourly_means(in_span)
     issues = latest_issues(forecasts)
     for name, time in times.items():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtide.functions import calendar
 from airtide.functions.numbers import round_half_even
+from airtide.operators.analysis import filled_totals
 from airtide.operators.ranking import with_rank
 
 # Shares of the times: training, validation, and both together.
@@ -12,10 +13,11 @@ TRAIN_SHARE, VALIDATION_SHARE, FITTING_SHARE = 0.7, 0.2, 0.9
 
 
 def network_series(levels: DataFrame) -> DataFrame:
-    """The mean over all stations per ``measured_at``, to two places, with calendar labels."""
+    """The mean of the filled ``analysis.hourly_levels`` per time, with calendar labels."""
     time = F.col("measured_at")
-    return levels.groupBy(time).agg(
-        round_half_even(F.avg("no2_level"), 2).alias("no2_level"),
+    return filled_totals(levels, time).select(
+        time,
+        round_half_even(F.try_divide("sum_no2", "row_count"), 2).alias("no2_level"),
         F.hour(time).alias("hour_of_day"),
         calendar.day_name(time).alias("day_name"),
         calendar.month_name(time).alias("month_name"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtide.functions.numbers import error_columns, settled
 from airtide.operators.features import ORIGIN, TARGET, FeatureSpec
-from airtide.operators.ranking import with_rank
+from airtide.operators.ranking import middle_row, with_rank
 from airtide.operators.reshape import per_station_and_overall
 from airtide.schemas import BACKTEST_METRICS
 from airtide.sources.scratch import materialize
@@ -100,3 +100,9 @@ def station_errors(metrics: DataFrame, model: str, horizon: int) -> DataFrame:
 def rank_stations(errors: DataFrame) -> DataFrame:
     """Add ``error_rank``: 1 for the smallest ``mae``, with ties going to the smaller id."""
     return with_rank(errors, [settled("mae"), "station_id"], "error_rank")
+
+
+def median_station(ranked: DataFrame) -> str | None:
+    """The middle station of ``rank_stations``, the better of two; None if there is none."""
+    middle = middle_row(ranked, "error_rank").first()
+    return middle["station_id"] if middle else None

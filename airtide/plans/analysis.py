@@ -12,7 +12,7 @@ from airtide.sources.tables import read_table
 
 
 def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.filled_levels(read_table(spark, data_dir, "wide_records"))
+    return analysis.hourly_levels(read_table(spark, data_dir, "wide_records"))
 
 
 def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def top_periods(spark: SparkSession, data_dir: str, hours: int = 4, dates: int =
 def geo_heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listed station's position and mean NO2, the weighted points of a heat map."""
     stations = read_table(spark, data_dir, "stations")
-    return exploration.station_means(_levels(spark, data_dir), stations)
+    return exploration.station_means(exploration.station_days(_levels(spark, data_dir)), stations)
 
 
 def extreme_stations(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
@@ -70,12 +70,13 @@ def station_monthly(
     spark: SparkSession, data_dir: str, station_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """Follow the monthly means of some stations, by default the extreme ones."""
+    stations = read_table(spark, data_dir, "stations")
+    days = exploration.station_days(_levels(spark, data_dir))
     if station_ids is None:
-        chosen = extreme_stations(spark, data_dir)
+        chosen = exploration.extremes(exploration.station_means(days, stations))
     else:
-        stations = read_table(spark, data_dir, "stations")
         chosen = stations.where(F.col("station_id").isin(*station_ids))
-    return exploration.monthly_means(_levels(spark, data_dir), chosen)
+    return exploration.monthly_means(days, chosen)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

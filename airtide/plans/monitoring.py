@@ -7,8 +7,7 @@ from airtide.operators import monitoring
 from airtide.operators.features import ORIGIN
 from airtide.operators.monitoring import ACTUAL
 from airtide.operators.profiling import summarize_data
-from airtide.operators.ranking import middle_row
-from airtide.operators.scoring import PREDICTION, rank_stations
+from airtide.operators.scoring import PREDICTION, median_station, rank_stations
 from airtide.sources.store import Store
 from airtide.sources.tables import read_table
 
@@ -41,8 +40,8 @@ def station_error(spark: SparkSession, data_dir: str, horizon: int = 24) -> Data
 def median_error_station(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
     """Show the forecasts of the median station beside what happened and the daily baseline."""
     forecasts, readings = _inputs(spark, data_dir)
-    median = middle_row(_ranked_stations(forecasts, readings, horizon), "error_rank")
-    is_median = F.col("station_id") == median.select("station_id").scalar()
+    ranked = _ranked_stations(forecasts, readings, horizon)
+    is_median = F.col("station_id") == F.lit(median_station(ranked))
     rows = monitoring.matured(
         forecasts.where(is_median), readings.where(is_median), horizon, {24: "baseline_24h"}
     )

@@ -11,7 +11,7 @@ from airtide.sources.tables import read_table
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "wide_records")
-    return network.network_series(analysis.filled_levels(records))
+    return network.network_series(analysis.hourly_levels(records))
 
 
 def network_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,17 +196,20 @@ class KeyedTable(StoredTable):
         the table remembers the last one and skips a batch that it has seen.
         """
         number, state = self._journal.newest()
-        if batch_id is not None and batch_id <= state.get("batch_id", -1):
+        if batch_id is not None:
+            if batch_id <= state.get("batch_id", -1):
+                return
+            state = {**state, "batch_id": batch_id}
+        if not number:
+            self._publish(batch, number, state)
             return
         with cached(self._conformed(batch)) as rows:
             keys = rows.select(*self.keys)
-            touched = self._touched(keys) if number else []
-            if touched and combine:
-                known = self._scan(state, touched).join(keys, keys.columns, "left_semi")
-                rows = combine(known.unionByName(rows))
-            if batch_id is not None:
-                state = {**state, "batch_id": batch_id}
-            self._swap(keys, rows, touched, number, state)
+            touched = self._touched(keys)
+            stored = self._scan(state, touched)
+            if combine:
+                rows = combine(stored.join(keys, keys.columns, "left_semi").unionByName(rows))
+            self._rewrite(touched, _exchanged(stored, keys, rows), number, state)
 
     def replace_matching(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match ``scope``.
@@ -214,7 +217,11 @@ class KeyedTable(StoredTable):
         That inserts, updates and deletes in one step. Every new row must itself match ``scope``.
         """
         number, state = self._journal.newest()
-        self._swap(scope, rows, self._touched(scope) if number else [], number, state)
+        if not number:
+            self._publish(rows, number, state)
+            return
+        touched = self._touched(scope)
+        self._rewrite(touched, _exchanged(self._scan(state, touched), scope, rows), number, state)
 
     def _touched(self, scope: DataFrame) -> list[str]:
         if self.partitioning is None:
@@ -222,13 +229,12 @@ class KeyedTable(StoredTable):
         values = scope.select(self.partitioning.value.alias("value")).distinct()
         return [name for (name,) in values.select(F.col("value").cast("string")).collect()]
 
-    def _swap(
-        self, scope: DataFrame, rows: DataFrame, touched: list[str], number: int, state: dict
-    ) -> None:
-        if not number:
-            self._publish(rows, number, state)
-        elif touched:
-            stored = self._scan(state, touched)
-            others = stored.join(scope, scope.columns, "left_anti").select(*stored.columns)
+    def _rewrite(self, touched: list[str], rows: DataFrame, number: int, state: dict) -> None:
+        if touched:
             untouched = {v: name for v, name in state["folders"].items() if v not in touched}
-            self._publish(others.unionByName(rows), number, {**state, "folders": untouched})
+            self._publish(rows, number, {**state, "folders": untouched})
+
+
+def _exchanged(stored: DataFrame, scope: DataFrame, rows: DataFrame) -> DataFrame:
+    others = stored.join(scope, scope.columns, "left_anti")
+    return others.unionByName(rows).select(*stored.columns)

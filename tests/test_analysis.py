@@ -13,7 +13,8 @@ MONDAY = datetime(2024, 2, 5, 0, 30)
 def levels(spark, *rows):
     timed = [(name, MONDAY + timedelta(hours=hour), value) for name, hour, value in rows]
     columns = "station_id string, measured_at timestamp_ntz, no2_level double"
-    return literal_table(spark, timed, columns)
+    table = literal_table(spark, timed, columns)
+    return table.withColumn("local_date", table.measured_at.cast("date"))
 
 
 def test_gaps_take_the_mean_of_all_stations_without_the_skipped_hour(spark):
@@ -40,26 +41,29 @@ def test_gaps_take_the_mean_of_all_stations_without_the_skipped_hour(spark):
 
 
 def test_equal_means_tie_and_the_smaller_label_wins(spark):
-    rows = levels(spark, ("a", 5, 0.1), ("b", 5, 0.2), ("a", 3, 0.15), ("a", 4, None))
+    gaps = [("a", 4, None), ("a", 24 + 1, None)]
+    rows = levels(spark, ("a", 5, 0.1), ("b", 5, 0.2), ("a", 3, 0.15), *gaps)
     top = exploration.top_periods(rows, {"hour": 4, "date": 2})
     assert tuples(top, "profile", "top_rank", "period_label") == [
         ("date", 1, "2024-02-05"),
         ("hour", 1, "03"),
-        ("hour", 2, "05"),
+        ("hour", 2, "04"),
+        ("hour", 3, "05"),
     ]
 
 
 def test_a_station_may_be_extreme_on_both_sides_and_is_followed_once(spark):
     rows = levels(spark, ("a", 0, 1.0), ("b", 0, 5.0), ("c", 0, 5.0), ("unlisted", 0, 99.0))
     listed = stations(spark, *(station(name, station_name="Shared") for name in "abc"))
-    extremes = exploration.extremes(exploration.station_means(rows, listed))
+    days = exploration.station_days(rows)
+    extremes = exploration.extremes(exploration.station_means(days, listed))
     assert tuples(extremes, "extreme", "extreme_rank", "station_id") == [
         ("highest", 1, "c"),
         ("highest", 2, "b"),
         ("lowest", 1, "a"),
         ("lowest", 2, "b"),
     ]
-    followed = exploration.monthly_means(rows, extremes)
+    followed = exploration.monthly_means(days, extremes)
     assert tuples(followed, "station_id", "month_of_year", "row_count") == [
         (name, 2, 1) for name in "abc"
     ]

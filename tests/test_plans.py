@@ -68,12 +68,17 @@ def test_the_daily_mart_prunes_columns_and_never_sorts_the_loads(spark, small_ta
     assert "partial_max_by" in plan
 
 
-def test_profiles_do_not_read_the_flags(spark, small_tables, plan_of):
-    plan = plan_of(analysis.temporal_profiles(spark, small_tables))
+def test_levels_do_not_read_the_flags(spark, small_tables, plan_of):
+    plan = plan_of(analysis.missing_levels(spark, small_tables))
     assert "h24:string" in plan
     assert "v01" not in plan
 
 
+def test_scoring_reads_only_the_hours_that_forecasts_cover(spark, small_tables, plan_of):
+    plan = plan_of(monitoring.matured_forecast_metrics(spark, small_tables))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at,", plan)
+
+
 def test_no_window_grows_with_the_length_of_a_history(spark):
     decades = hourly(spark, a={0: 1.0, 200_000: 2.0})
     sizes = series.dense_blocks(decades, before=168, after=72).groupBy(*series.BLOCK_KEY).count()
