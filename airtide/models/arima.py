@@ -6,7 +6,7 @@ regression on past values and past shocks gives the coefficients. Hours next to
 both, so the series needs no filling.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,8 +80,8 @@ class Arima:
         return list(zip(range(1, hours + 1), expected.tolist(), errors.tolist()))
 
 
-def _lagged(column: str, lags) -> Column:
-    return F.array(*(F.lag(column, lag).over(series.in_block()) for lag in lags))
+def _lagged(column: str, lags: Iterable[int]) -> Column:
+    return F.array(*(series.hours_ago(column, lag) for lag in lags))
 
 
 def _weighted_sum(values: Column | str, weights: list[float]) -> Column:

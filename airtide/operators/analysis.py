@@ -59,7 +59,7 @@ def filled_totals(levels: DataFrame, *keys: Column | str) -> DataFrame:
     Filling the hours would take one pass over them for the daily means and another for the
     totals. Here a single pass counts the gaps, and the means are filled into its totals.
     """
-    grouped = levels.groupBy("local_date", *keys).agg(
+    grouped = levels.groupBy(F.col("measured_at").cast("date").alias("local_date"), *keys).agg(
         F.count("no2_level").alias("known"),
         F.count_if(F.col("no2_level").isNull()).alias("gaps"),
         F.coalesce(F.sum("no2_level"), F.lit(0.0)).alias("sum"),

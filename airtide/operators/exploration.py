@@ -1,4 +1,4 @@
-"""When and where NO2 is high, from ``analysis.hourly_levels`` with their gaps filled.
+"""When and where NO2 is high, from the analysts' table or from ``analysis.hourly_levels``.
 
 Each question first reduces the hours to totals per time or per station. Labels, joins and
 rankings then work on those totals instead of on every hour of every station.

@@ -5,27 +5,24 @@ An origin is the hour that a forecast is made from. Inputs use only the hours be
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import reduce
-from operator import add, and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtide.errors import MissingDataError
 from airtide.functions import clock
 from airtide.functions.calendar import CALENDAR_FEATURES, calendar_columns
 from airtide.operators import series
-from airtide.operators.layers import POSITION_NAMES
+from airtide.operators.panel import SITE_INPUTS, as_origins, with_sites
+from airtide.operators.rolling import with_rolling_statistics
+from airtide.schemas import ORIGIN
 from airtide.sources.scratch import materialize
 
-ORIGIN = "prediction_created_at"
 TARGET = "target_no2_ug_m3"
 ROW_KEY = ["horizon_hours", "station_id", ORIGIN]
 
 CATEGORY_INPUTS = ["station_id", "station_type"]
-SITE_INPUTS = ["altitude_m", "station_longitude", "station_latitude"]
-UNKNOWN_TYPE = "unknown"
 
 # Stations whose latest usable origin is more than two weeks behind the others get no forecast.
 MAX_STALENESS_HOURS = 336
@@ -94,109 +91,12 @@ class FeatureSpec:
         return max(*self.lags, *self.windows, *self.periods)
 
 
-def require_readings(readings: DataFrame) -> None:
-    """Raise unless the table has the needed columns and at least one value."""
-    if series.reported_values(readings).isEmpty():
-        raise MissingDataError("there is no reading with a value")
-
-
-def _sites(stations: DataFrame) -> DataFrame:
-    """The station attributes that models use; null where the catalogue lacks the column."""
-    renamed = stations.withColumnsRenamed(POSITION_NAMES)
-    kinds = {"station_type": "string", **dict.fromkeys(SITE_INPUTS, "double")}
-    attributes = [
-        (F.col(name) if name in renamed.columns else F.lit(None)).cast(kind).alias(name)
-        for name, kind in kinds.items()
-    ]
-    return renamed.select("station_id", *attributes)
-
-
-def _with_sites(blocks: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add station attributes, which are null or 'unknown' for unlisted stations.
-
-    The stations are matched to the list of blocks, and that list to the rows on the blocks' own
-    key. So the hourly rows stay where the windows left them, and nothing is broadcast. Without the
-    hint Spark might broadcast those rows, whose number it underestimates after the gap filling.
-    """
-    sites = series.station_blocks(readings).select(*series.BLOCK_KEY)
-    sites = sites.join(_sites(stations), "station_id").hint("shuffle_hash")
-    return blocks.join(sites, series.BLOCK_KEY, "left").fillna({"station_type": UNKNOWN_TYPE})
-
-
-def first_origins(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The first row of each station's panel, found without building the panel."""
-    first = clock.hour_start(F.col("first_hour")).alias(ORIGIN)
-    openings = series.station_spans(readings).select("station_id", first)
-    sited = openings.join(_sites(stations), "station_id", "left")
-    return sited.fillna({"station_type": UNKNOWN_TYPE})
-
-
 def calendar_origins(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Every hour of each station's span with its calendar features, which need no readings."""
     origins = series.hour_grid(readings).withColumn(ORIGIN, clock.hour_start(F.col("hour")))
     return origins.withColumns(calendar_columns(ORIGIN, zone))
 
 
-def _as_origins(blocks: DataFrame) -> DataFrame:
-    return blocks.where(series.is_own_hour()).withColumn(ORIGIN, clock.hour_start(F.col("hour")))
-
-
-def _hours_ago(column: Column | str, hours: int) -> Column:
-    column = F.col(column) if isinstance(column, str) else column
-    return F.lag(column, hours).over(series.in_block()) if hours else column
-
-
-def _tiling(size: int, tiles: Sequence[int]) -> list[tuple[int, int]]:
-    """Cover ``size`` hours with the largest tiles that fit, as ``(length, offset)`` pairs."""
-    pieces, covered = [], 0
-    while covered < size:
-        length = max(tile for tile in tiles if tile <= size - covered)
-        pieces.append((length, covered))
-        covered += length
-    return pieces
-
-
-def _with_rolling_statistics(blocks: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the mean and deviation of the hours before each row; null unless all of them exist.
-
-    Spark aggregates a sliding frame anew for every row. Instead each window is pooled from shorter
-    ones, a week from seven days and a day from eight stretches of three hours, by the formula of
-    Chan, Golub and LeVeque (1979). A missing hour makes every window above it null by itself, and
-    working with differences from the first piece gives equal readings a deviation of exactly 0.
-    """
-    done = [1]
-    for size in sorted(spec.windows):
-        pieces = _tiling(size, done)
-        shifted = {}
-        for index, (length, offset) in enumerate(pieces):
-            if length == 1:
-                shifted[f"_mean_{index}"] = _hours_ago("no2_ug_m3", offset + 1)
-                shifted[f"_squares_{index}"] = F.lit(0.0)
-            else:
-                shifted[f"_mean_{index}"] = _hours_ago(spec.mean_columns[length], offset)
-                shifted[f"_squares_{index}"] = _hours_ago(f"_squares_of_{length}", offset)
-        lengths = [length for length, _ in pieces]
-        gaps = [F.col(f"_mean_{index}") - F.col("_mean_0") for index in range(len(pieces))]
-        centre = reduce(add, (gap * length for gap, length in zip(gaps, lengths))) / size
-        apart = [gap - F.col("_centre") for gap in gaps]
-        squares = reduce(
-            add,
-            (F.col(f"_squares_{i}") + apart[i] * apart[i] * n for i, n in enumerate(lengths)),
-        )
-        pooled = {
-            spec.mean_columns[size]: F.col("_mean_0") + F.col("_centre"),
-            f"_squares_of_{size}": squares,
-        }
-        blocks = blocks.withColumns(shifted).withColumn("_centre", centre)
-        blocks = blocks.withColumns(pooled).drop("_centre", *shifted)
-        done.append(size)
-    deviations = {
-        name: F.sqrt(F.col(f"_squares_of_{size}") / (size - 1))
-        for size, name in spec.deviation_columns.items()
-    }
-    return blocks.withColumns(deviations).drop(*(f"_squares_of_{size}" for size in spec.windows))
-
-
 def _has_history(spec: FeatureSpec) -> Column:
     """Whether all history inputs exist, decided without computing them."""
     longest = max(spec.windows)
@@ -204,10 +104,12 @@ def _has_history(spec: FeatureSpec) -> Column:
     last_gap = F.max(F.when(F.col("no2_ug_m3").isNull(), F.col("hour"))).over(earlier)
     unbroken = F.coalesce(last_gap < F.col("hour") - longest, F.lit(True))
     far = [longest, *(hours for hours in spec.lags if hours > longest)]
-    return reduce(and_, (_hours_ago("no2_ug_m3", hours).isNotNull() for hours in far), unbroken)
+    reached = (series.hours_ago("no2_ug_m3", hours).isNotNull() for hours in far)
+    return reduce(and_, reached, unbroken)
 
 
-def _at_horizon(name: str, horizon: int) -> str:
+def at_horizon(name: str, horizon: int) -> str:
+    """The column in which an origin holds its target or a baseline for one horizon."""
     return f"{name}_at_{horizon}h"
 
 
@@ -219,29 +121,22 @@ def window_origins(readings: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Da
     """
     shifts = {name: hours for hours, name in spec.lag_columns.items()}
     for horizon in spec.horizons:
-        shifts[_at_horizon(TARGET, horizon)] = -horizon
+        shifts[at_horizon(TARGET, horizon)] = -horizon
         for period, name in spec.baseline_columns.items():
             # The latest hour, not after the origin, that lies whole periods before the target.
-            shifts[_at_horizon(name, horizon)] = -horizon % period
-    columns = {name: _hours_ago("no2_ug_m3", hours) for name, hours in shifts.items()}
+            shifts[at_horizon(name, horizon)] = -horizon % period
+    columns = {name: series.hours_ago("no2_ug_m3", hours) for name, hours in shifts.items()}
     blocks = series.dense_blocks(readings, before=spec.lookback, after=max(spec.horizons))
-    blocks = _with_rolling_statistics(blocks, spec)
+    blocks = with_rolling_statistics(blocks, "no2_ug_m3", spec.mean_columns, spec.deviation_columns)
     blocks = blocks.withColumns({**columns, "has_history": _has_history(spec)})
-    return _as_origins(blocks).withColumns(calendar_columns(ORIGIN, spec.zone))
+    return as_origins(blocks).withColumns(calendar_columns(ORIGIN, spec.zone))
 
 
 def sited_origins(
     readings: DataFrame, stations: DataFrame, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """``window_origins`` with each station's type, altitude and position."""
-    return _with_sites(window_origins(readings, spec), readings, stations).drop("block", "hour")
-
-
-def panel(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station's every hour from its first to its last reading; gaps are null."""
-    require_readings(readings)
-    sited = _with_sites(_as_origins(series.dense_blocks(readings)), readings, stations)
-    return sited.select("station_id", ORIGIN, "no2_ug_m3", "station_type", *SITE_INPUTS)
+    return with_sites(window_origins(readings, spec), readings, stations).drop("block", "hour")
 
 
 def by_horizon(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
@@ -249,7 +144,7 @@ def by_horizon(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFra
     outlooks = [
         F.struct(
             F.lit(horizon).alias("horizon_hours"),
-            *(F.col(_at_horizon(name, horizon)).alias(name) for name in (TARGET, *spec.baselines)),
+            *(F.col(at_horizon(name, horizon)).alias(name) for name in (TARGET, *spec.baselines)),
         )
         for horizon in spec.horizons
     ]
@@ -260,10 +155,11 @@ def by_horizon(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFra
 def outlook_columns(spec: FeatureSpec) -> list[str]:
     """The columns in which an origin holds the targets and baselines of all horizons."""
     names = (TARGET, *spec.baselines)
-    return [_at_horizon(name, horizon) for horizon in spec.horizons for name in names]
+    return [at_horizon(name, horizon) for horizon in spec.horizons for name in names]
 
 
-def _all_known(names: Sequence[str]) -> Column:
+def all_known(names: Sequence[str]) -> Column:
+    """Whether none of these columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
@@ -272,7 +168,7 @@ def complete_origins(
 ) -> DataFrame:
     """The origins that have every model input. Nothing is filled in."""
     origins = sited_origins(readings, stations, spec)
-    complete = origins.where(F.col("has_history") & _all_known(SITE_INPUTS))
+    complete = origins.where(F.col("has_history") & all_known(SITE_INPUTS))
     return complete.select(ORIGIN, *spec.inputs, *outlook_columns(spec))
 
 
@@ -282,25 +178,10 @@ def feature_rows(
     """Per horizon, the ``complete_origins`` that have their baselines and, if wanted, a target."""
     outcomes = [TARGET, *spec.baselines] if with_target else spec.baselines
     inputs = [name for name in spec.inputs if name in complete.columns and name not in ROW_KEY]
-    rows = by_horizon(complete, spec).where(_all_known(outcomes))
+    rows = by_horizon(complete, spec).where(all_known(outcomes))
     return rows.select(*ROW_KEY, *inputs, "target_at", *outcomes)
 
 
-def coverage(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """How many of each station's ``sited_origins`` survive as training rows, per horizon."""
-    has_site = _all_known(SITE_INPUTS)
-    usable = F.col("has_history") & has_site & _all_known([TARGET, *spec.baselines])
-    counts = by_horizon(origins, spec).groupBy("horizon_hours", "station_id").agg(
-        F.count("*").alias("panel_hours"),
-        F.count("no2_ug_m3").alias("observed_hours"),
-        F.bool_and(has_site).alias("has_attributes"),
-        F.count_if(usable).alias("feature_rows"),
-        F.min(F.when(usable, F.col(ORIGIN))).alias("first_origin"),
-        F.max(F.when(usable, F.col(ORIGIN))).alias("last_origin"),
-    )
-    return counts.withColumn("usable_share", F.col("feature_rows") / F.col("panel_hours"))
-
-
 def latest_fresh(
     readings: DataFrame,
     stations: DataFrame,
@@ -340,50 +221,3 @@ def _latest_rows(
     latest = materialize(ranked.where(F.col("_place") == 1).drop("_place"))
     newest = latest.groupBy("horizon_hours").agg(F.max(clock.hour_number(ORIGIN)))
     return latest, dict(newest.collect())
-
-
-def audit_leakage(
-    readings: DataFrame,
-    stations: DataFrame,
-    cutoff: datetime,
-    spec: FeatureSpec = FeatureSpec(),
-    disturbance: float = 1_000.0,
-    tolerance: float = 0.001,
-) -> DataFrame:
-    """Count the feature rows that change when all readings from ``cutoff`` on are disturbed.
-
-    If nothing leaks, no input changes for origins 'before' or 'at' the cutoff.
-    """
-    shift = F.when(F.col("observed_at") >= F.lit(cutoff), disturbance).otherwise(0.0)
-    disturbed = readings.withColumn("no2_ug_m3", F.col("no2_ug_m3") + shift)
-
-    def differs(names: Sequence[str]) -> Column:
-        pairs = [(F.col(f"plain.{name}"), F.col(f"disturbed.{name}"), name) for name in names]
-        return reduce(
-            or_, (a != b if n in CATEGORY_INPUTS else F.abs(a - b) > tolerance for a, b, n in pairs)
-        )
-
-    def outlook(horizon: int) -> Column:
-        target, *baselines = (_at_horizon(name, horizon) for name in (TARGET, *spec.baselines))
-        return F.struct(
-            F.lit(horizon).alias("horizon_hours"),
-            _all_known([f"plain.{name}" for name in (target, *baselines)]).alias("is_feature_row"),
-            differs(baselines).alias("baselines"),
-            differs([target]).alias("targets"),
-        )
-
-    origin = F.col(ORIGIN)
-    side = F.when(origin < F.lit(cutoff), "before").when(origin > F.lit(cutoff), "after")
-    # Inputs are the same for all horizons, so the builds are compared before they fan out.
-    builds = complete_origins(readings, stations, spec).alias("plain").hint("merge").join(
-        complete_origins(disturbed, stations, spec).alias("disturbed"), ["station_id", ORIGIN]
-    )
-    changes = builds.select(
-        side.otherwise("at").alias("origin_side"),
-        differs([name for name in spec.inputs if name not in ROW_KEY]).alias("inputs"),
-        F.inline(F.array(*map(outlook, spec.horizons))),
-    )
-    return changes.where("is_feature_row").groupBy("horizon_hours", "origin_side").agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(part).alias(f"{part}_changed") for part in ("inputs", "baselines", "targets")),
-    )

@@ -9,9 +9,10 @@ from airtide.functions.clock import hour_number, hour_start, plus_hours
 from airtide.functions.numbers import error_columns
 from airtide.operators import series
 from airtide.operators.dedup import keep_newest
-from airtide.operators.features import ORIGIN, FeatureSpec
+from airtide.operators.features import FeatureSpec
 from airtide.operators.reshape import per_station_and_overall
 from airtide.operators.scoring import PREDICTION, with_improvement
+from airtide.schemas import ORIGIN
 
 FORECAST_KEY = ["station_id", ORIGIN, "horizon_hours", "model_version"]
 ACTUAL = "actual_no2_ug_m3"

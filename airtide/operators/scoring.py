@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtide.functions.numbers import error_columns, settled
-from airtide.operators.features import ORIGIN, TARGET, FeatureSpec
+from airtide.operators.features import TARGET, FeatureSpec
 from airtide.operators.ranking import middle_row, with_rank
 from airtide.operators.reshape import per_station_and_overall
-from airtide.schemas import BACKTEST_METRICS
+from airtide.schemas import BACKTEST_METRICS, ORIGIN
 from airtide.sources.scratch import materialize
 
 PREDICTION = "predicted_no2_ug_m3"

@@ -32,6 +32,11 @@ def in_block() -> WindowSpec:
     return Window.partitionBy(*BLOCK_KEY).orderBy("hour")
 
 
+def hours_ago(column: str, hours: int) -> Column:
+    """A column's value so many rows earlier in a dense block; later for a negative number."""
+    return F.lag(column, hours).over(in_block()) if hours else F.col(column)
+
+
 def is_own_hour() -> Column:
     """Whether a row belongs to its block, rather than being a copy from a neighbour."""
     return block_of(F.col("hour")) == F.col("block")

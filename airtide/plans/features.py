@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from airtide.functions.calendar import CALENDAR_FEATURES
 from airtide.models.inputs import OneHot, fill_missing, learn_medians
-from airtide.operators import features
-from airtide.operators.features import CATEGORY_INPUTS, ORIGIN, ROW_KEY, TARGET, FeatureSpec
+from airtide.operators import feature_audits, features
+from airtide.operators.features import CATEGORY_INPUTS, ROW_KEY, TARGET, FeatureSpec
+from airtide.operators.panel import SITE_INPUTS, build_panel, first_origins
 from airtide.plans.defaults import TRAINING_CUTOFF
+from airtide.schemas import ORIGIN
 from airtide.sources.scratch import materialize
 from airtide.sources.tables import read_table
 
@@ -21,7 +23,7 @@ def forecasting_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station a row for every hour of its span, with nulls in the gaps."""
-    return features.panel(*forecasting_inputs(spark, data_dir))
+    return build_panel(*forecasting_inputs(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def feature_coverage(
 ) -> DataFrame:
     """Show how much of each station's history survives as training rows."""
     origins = features.sited_origins(*forecasting_inputs(spark, data_dir), spec)
-    return features.coverage(origins, spec)
+    return feature_audits.coverage(origins, spec)
 
 
 def latest_fresh_features(
@@ -74,7 +76,7 @@ def median_impute(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Fill missing numeric inputs with their exact medians over the origins before ``cutoff``."""
-    columns = [*features.SITE_INPUTS, *FeatureSpec().history_inputs]
+    columns = [*SITE_INPUTS, *FeatureSpec().history_inputs]
     origins = features.sited_origins(*forecasting_inputs(spark, data_dir))
     rows = materialize(origins.select("station_id", ORIGIN, *columns))
     return fill_missing(rows, learn_medians(rows.where(F.col(ORIGIN) < F.lit(cutoff)), columns))
@@ -85,9 +87,9 @@ def one_hot_encode(
 ) -> DataFrame:
     """Place each row's station and type in an indicator vector learned before ``cutoff``."""
     readings, stations = forecasting_inputs(spark, data_dir)
-    openings = features.first_origins(readings, stations)
+    openings = first_origins(readings, stations)
     codes = OneHot.learn(openings.where(F.col(ORIGIN) < F.lit(cutoff)), CATEGORY_INPUTS)
-    return codes.encode(features.panel(readings, stations)).select(
+    return codes.encode(build_panel(readings, stations)).select(
         "station_id",
         ORIGIN,
         "station_type",
@@ -101,4 +103,4 @@ def leakage_audit(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Prove that readings from ``cutoff`` on cannot reach the inputs of earlier origins."""
-    return features.audit_leakage(*forecasting_inputs(spark, data_dir), cutoff)
+    return feature_audits.audit_leakage(*forecasting_inputs(spark, data_dir), cutoff)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.operators import monitoring
-from airtide.operators.features import ORIGIN
 from airtide.operators.monitoring import ACTUAL
 from airtide.operators.profiling import summarize_data
 from airtide.operators.scoring import PREDICTION, median_station, rank_stations
+from airtide.schemas import ORIGIN
 from airtide.sources.store import Store
 from airtide.sources.tables import read_table
 

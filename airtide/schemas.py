@@ -12,6 +12,9 @@ BOOLEAN, DATE, INSTANT, BYTES = T.BooleanType(), T.DateType(), T.TimestampType()
 
 STATION_HOUR = ["station_id", "observed_at"]
 
+# The column that holds a forecast's origin, the hour it is made from.
+ORIGIN = "prediction_created_at"
+
 # The verdict on a landed input that may change the store; any other verdict names a defect.
 ACCEPTED = "accepted"
 
@@ -128,7 +131,7 @@ HOURLY_TEMPERATURES = T.StructType([
 
 FORECASTS = T.StructType([
     required("station_id", TEXT),
-    required("prediction_created_at", INSTANT),
+    required(ORIGIN, INSTANT),
     required("target_at", INSTANT),
     required("horizon_hours", INT),
     required("predicted_no2_ug_m3", DOUBLE),

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtide.functions.clock import hour_number, hour_start
 from airtide.operators import series
-from airtide.operators.features import ORIGIN, FeatureSpec
+from airtide.operators.features import FeatureSpec
+from airtide.schemas import ORIGIN
 from airtide.sources.scratch import cached
 from airtide.sources.store import Store
 from airtide.sources.stored import KeyedTable

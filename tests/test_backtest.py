@@ -2,8 +2,9 @@ import pytest
 
 from airtide.errors import ShortHistoryError
 from airtide.operators import folds, monitoring, scoring
-from airtide.operators.features import ORIGIN, TARGET
+from airtide.operators.features import TARGET
 from airtide.operators.folds import FoldSpec
+from airtide.schemas import ORIGIN
 from airtide.sources.tables import literal_table
 from tests.builders import at, forecast, forecasts, hourly, load, loads, tuples
 

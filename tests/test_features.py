@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 
 from airtide.errors import MissingDataError, SchemaError
-from airtide.operators import features, series
-from airtide.operators.features import ORIGIN, TARGET, FeatureSpec
+from airtide.operators import feature_audits, features, series
+from airtide.operators.features import TARGET, FeatureSpec
+from airtide.operators.panel import build_panel, first_origins
+from airtide.schemas import ORIGIN
 from airtide.sources.tables import literal_table
 from tests.builders import START, at, hourly, load, loads, records, station, stations, tuples
 
@@ -32,7 +34,7 @@ def test_the_panel_averages_repeats_and_keeps_gaps_and_unlisted_stations(spark):
         load("unlisted", 5, 1.0),
         load("silent", 5, None),
     )
-    panel = features.panel(readings, stations(spark, "a", "silent").drop("latitude"))
+    panel = build_panel(readings, stations(spark, "a", "silent").drop("latitude"))
     assert tuples(panel) == [
         ("a", at(0), 15, "roadside", 500, -4, None),
         ("a", at(1), None, "roadside", 500, -4, None),
@@ -43,9 +45,9 @@ def test_the_panel_averages_repeats_and_keeps_gaps_and_unlisted_stations(spark):
 
 def test_the_panel_needs_its_columns_and_a_reading(spark):
     with pytest.raises(MissingDataError):
-        features.panel(loads(spark, load("a", 0, None)), stations(spark))
+        build_panel(loads(spark, load("a", 0, None)), stations(spark))
     with pytest.raises(SchemaError, match="observed_at"):
-        features.panel(loads(spark).drop("observed_at"), stations(spark))
+        build_panel(loads(spark).drop("observed_at"), stations(spark))
 
 
 @pytest.mark.parametrize("horizons", [(0,), (24, -1), ()])
@@ -145,7 +147,7 @@ def test_fresh_rows_are_found_however_long_ago_the_last_complete_week_was(spark,
 def test_the_audit_passes_and_would_notice_a_leak(spark, monkeypatch):
     def audit():
         readings, listed = hourly(spark, a=ramp(260)), stations(spark, "a")
-        result = features.audit_leakage(readings, listed, at(200), DAY_AHEAD)
+        result = feature_audits.audit_leakage(readings, listed, at(200), DAY_AHEAD)
         return {side: tuple(counts) for _, side, *counts in tuples(result)}
 
     assert audit() == {"before": (32, 0, 0, 24), "at": (1, 0, 1, 1), "after": (35, 35, 35, 35)}
@@ -164,7 +166,7 @@ def test_runs_merge_when_they_touch_or_overlap(spark):
 
 def test_first_origins_are_those_of_the_panel(spark):
     readings = hourly(spark, a={0: None, 3: 1.0, 9: 1.0}, unlisted={0: 2.0})
-    first = features.first_origins(readings, stations(spark, "a"))
+    first = first_origins(readings, stations(spark, "a"))
     assert tuples(first, "station_id", ORIGIN, "station_type") == [
         ("a", at(3), "roadside"),
         ("unlisted", START, "unknown"),
