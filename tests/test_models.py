@@ -84,12 +84,12 @@ def test_fitting_without_rows_fails_clearly(spark):
 
 def test_trees_beat_the_weekday_mean_on_a_daily_cycle_and_never_see_the_test_part(spark):
     values = [30.0 + 20 * (hour % 24 > 11) for hour in range(900)] + [1e6] * 100
-    values[750] = None
+    values[31 * 24 : 32 * 24] = [None] * 24
     series = network.network_series(as_series(spark, values))
     split = network.with_split(series.withColumn("temp_c", F.lit(None).cast("double")))
     contenders = {name: replace(spec, tree_count=2) for name, spec in CONTENDERS.items()}
     scores = {row["model"]: row for row in records(compare_models(split, contenders))}
-    assert {row["row_count"] for row in scores.values()} == {199}
+    assert {row["row_count"] for row in scores.values()} == {200 - 24}
     assert scores["weekday_mean"]["mae"] == pytest.approx(10, abs=0.1)
     assert max(scores[name]["rmse"] + scores[name]["train_mse"] for name in contenders) < 0.01
 
