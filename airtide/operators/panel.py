@@ -31,15 +31,9 @@ def _sites(stations: DataFrame) -> DataFrame:
 
 
 def with_sites(blocks: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add station attributes, which are null or 'unknown' for unlisted stations.
-
-    The stations are matched to the list of blocks, and that list to the rows on the blocks' own
-    key. So the hourly rows stay where the windows left them, and nothing is broadcast. Without the
-    hint Spark might broadcast those rows, whose number it underestimates after the gap filling.
-    """
-    sites = series.station_blocks(readings).select(*series.BLOCK_KEY)
-    sites = sites.join(_sites(stations), "station_id").hint("shuffle_hash")
-    return blocks.join(sites, series.BLOCK_KEY, "left").fillna({"station_type": UNKNOWN_TYPE})
+    """Add station attributes to blocks; they are null or 'unknown' for unlisted stations."""
+    sited = series.join_stations(blocks, readings, _sites(stations))
+    return sited.fillna({"station_type": UNKNOWN_TYPE})
 
 
 def first_origins(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -85,6 +85,17 @@ def station_blocks(readings: DataFrame, before: int = 0, after: int = 0) -> Data
     )
 
 
+def join_stations(blocks: DataFrame, readings: DataFrame, per_station: DataFrame) -> DataFrame:
+    """Left join a table with one row per station to the blocks made from ``readings``.
+
+    The table is matched to the list of blocks, and that list to the rows on the blocks' own key.
+    So the hourly rows stay where their windows left them, however many stations there are. Without
+    the hint Spark might broadcast those rows, whose number it underestimates after a generator.
+    """
+    per_block = station_blocks(readings).select(*BLOCK_KEY).join(per_station, "station_id")
+    return blocks.join(per_block.hint("shuffle_hash"), BLOCK_KEY, "left")
+
+
 def hour_grid(readings: DataFrame) -> DataFrame:
     """Every ``hour`` of each station's span."""
     # Each block is about to grow into thousands of rows, which adaptive execution cannot foresee.

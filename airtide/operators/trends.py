@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtide.functions import clock
@@ -30,19 +30,29 @@ def decompose(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
         .withColumn("local_hour", clock.local_hour("observed_at", zone))
     )
 
-    departure, cycle_key = value - F.col("trend"), ["station_id", "local_hour"]
-    centred = F.col("mean") - F.avg("mean").over(Window.partitionBy("station_id"))
-    cycle = hours.groupBy(cycle_key).agg(F.avg(departure).alias("mean"))
-    return hours.join(cycle.withColumn("seasonal", centred), cycle_key, "left").select(
+    departure = value - F.col("trend")
+    seasonal = F.col("cycle")[F.col("local_hour")]
+    return series.join_stations(hours, readings, _daily_cycles(hours, departure)).select(
         "station_id",
         "observed_at",
         value,
         "trend",
-        "seasonal",
-        (departure - F.col("seasonal")).alias("remainder"),
+        seasonal.alias("seasonal"),
+        (departure - seasonal).alias("remainder"),
     )
 
 
+def _daily_cycles(hours: DataFrame, departure: Column) -> DataFrame:
+    """Per station, a map from each of the 24 local hours to its centred mean departure."""
+    means = hours.groupBy("station_id", "local_hour").agg(F.avg(departure).alias("mean"))
+    cycles = means.groupBy("station_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("local_hour", "mean"))).alias("means"),
+        F.avg("mean").alias("centre"),
+    )
+    centred = F.transform_values("means", lambda _, mean: mean - F.col("centre"))
+    return cycles.select("station_id", centred.alias("cycle"))
+
+
 def adjusted_levels(daily: DataFrame, tolerance: float = 0.01, max_sweeps: int = 20) -> DataFrame:
     """The network's daily NO2 level, free of the jumps caused by stations opening and closing.
 

@@ -71,7 +71,7 @@ class Store:
     @property
     def readings_by_year(self) -> StoredTable:
         """Normalised readings, one folder per source year."""
-        by_year = Partitioning.by_column("source_year")
+        by_year = Partitioning.by_source_year()
         return self.table(
             "processed/air_quality", schemas.READINGS, partitioning=by_year, order=_BY_TIME
         )
@@ -110,7 +110,7 @@ class Store:
     @property
     def observations(self) -> StoredTable:
         """The fact table of hourly observations."""
-        by_year = Partitioning.by_column("source_year")
+        by_year = Partitioning.by_source_year()
         return self.table("marts/fct_no2_observations", partitioning=by_year)
 
     @property

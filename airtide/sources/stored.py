@@ -41,15 +41,20 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder of each row. Values must be non-null numbers, dates or plain words."""
+    """The folder of each row. Values must be non-null numbers, dates or plain words.
+
+    Where there are ``many`` folders, rows are shuffled to them before a write, because every task
+    would otherwise leave a tiny file in every folder. For a few folders that shuffle is wasted.
+    """
 
     name: str
     value: Column
+    many: bool = True
 
     @classmethod
-    def by_column(cls, name: str) -> "Partitioning":
-        """One folder per value of a column."""
-        return cls(name, F.col(name))
+    def by_source_year(cls) -> "Partitioning":
+        """One folder per year that the sources declare."""
+        return cls("source_year", F.col("source_year"), many=False)
 
     @classmethod
     def by_period(cls, instant: str, period: str) -> "Partitioning":
@@ -139,9 +144,10 @@ class StoredTable:
         partition_by = []
         if self.partitioning:
             partition_by = [self.partitioning.name]
-            # Rebalancing gathers a small partition into one file and splits a large one.
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-            rows = rows.hint("rebalance", self.partitioning.name)
+            if self.partitioning.many:
+                # Rebalancing gathers a small partition into one file and splits a large one.
+                rows = rows.hint("rebalance", self.partitioning.name)
         if self.order:
             rows = rows.sortWithinPartitions(*partition_by, *self.order)
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])

@@ -96,7 +96,7 @@ def test_a_store_remembers_its_period(spark, tmp_path):
 
 def test_year_folders_hold_files_ordered_by_time_and_station(spark, store):
     rows = [load(name, hour, 1.0, source_year=2024) for name in "ba" for hour in (5, -1, 3)]
-    store.readings_by_year.replace(loads(spark, *rows, load("a", -2, 1.0)))
+    store.readings_by_year.replace(loads(spark, *rows, load("a", -2, 1.0)).coalesce(1))
     folders = store.readings_by_year.folders()
     assert sorted(folders) == ["2023", "2024"]
     (file,) = Path(folders["2024"]).glob("*.parquet")
