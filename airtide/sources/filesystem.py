@@ -17,6 +17,7 @@ class Folder:
         root = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(root)
+        self.uri = self._root.toString()
 
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
