@@ -13,6 +13,7 @@ the ``tokenizers`` library, so that Unicode is treated exactly as it is there.
 import heapq
 import json
 import re
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -22,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from airtide.llm.frames import per_worker
 from airtide.llm.texts import lists, map_texts, offsets_of
-from airtide.llm.vocabulary import WordwiseEncoder, splits_at_spaces
+from airtide.llm.vocabulary import WordwiseEncoder, model_words, splits_into_words
 
-INDEXED_BYTES = 8 << 20
+INDEXED_BYTES = 4 << 20
 
 _NONE = -1
 _VARIANTS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges", "fuse_unk")
@@ -39,8 +41,8 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     through, except that the new one replaces a column of its name. No rows give no rows.
     """
     codec = Codec(tokenizer_json)
-    ids = map_texts(codec.encode, "text", "array<int>", INDEXED_BYTES)
-    return docs.withColumn("token_ids", ids)
+    encoder = per_worker(docs.sparkSession, lambda: codec.encode)
+    return docs.withColumn("token_ids", map_texts(encoder, "text", "array<int>", INDEXED_BYTES))
 
 
 def decode(ids: Column | str, tokenizer_json: str) -> Column:
@@ -64,7 +66,8 @@ def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         ids = codec.encode(texts)
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "text"])
 
-    trip = map_texts(both_ways, "text", "struct<ids: array<int>, text: string>", INDEXED_BYTES)
+    kernel = per_worker(docs.sparkSession, lambda: both_ways)
+    trip = map_texts(kernel, "text", "struct<ids: array<int>, text: string>", INDEXED_BYTES)
     return docs.withColumn("token_ids", trip).withColumns(
         {"token_ids": F.col("token_ids.ids"), "decoded_text": F.col("token_ids.text")}
     )
@@ -187,7 +190,7 @@ class Codec:
         self._steps_json = json.dumps(
             {**config, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         )
-        self._by_words = splits_at_spaces(tokenizer_json)
+        self._by_words = splits_into_words(tokenizer_json)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each UTF-8 text."""
@@ -212,8 +215,10 @@ class Codec:
         return Tokenizer.from_str(self._steps_json)
 
     @cached_property
-    def _encoder(self) -> WordwiseEncoder:
-        return WordwiseEncoder(self._encode_parts, self._by_words)
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
+        if not self._by_words:
+            return self._encode_texts
+        return WordwiseEncoder(self._steps, self._encode_words, self._encode_texts)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -221,24 +226,26 @@ class Codec:
         by_id = {number: token for token, number in (self._vocabulary | self._added).items()}
         return pa.array([by_id.get(number) for number in range(max(by_id) + 2)], pa.string())
 
-    def _encode_parts(self, parts: pa.Array) -> pa.Array:
-        normalizer, cutter = self._steps.normalizer, self._steps.pre_tokenizer
-        normalize = normalizer.normalize_str if normalizer is not None else str
-        cut = cutter.pre_tokenize_str if cutter is not None else lambda text: [(text, None)]
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        numbered = pa.array(words, pa.large_string()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return PairIndex(*self._spell(distinct), self._merges).merge_all().take(numbered.indices)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
         by_length = sorted(self._added, key=len, reverse=True)
         around_added = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})").split
         added = {token: number for number, token in enumerate(self._added)}
-        words: dict[str, int] = {}
-        numbers, ends = [], [0]
-        for part in parts.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            for stretch in around_added(part):
+        words, numbers, ends = [], [], [0]
+        for text in texts.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            for stretch in around_added(text):
                 if stretch in added:
                     numbers.append(added[stretch])
                 elif stretch:
-                    for word, _ in cut(normalize(stretch)):
-                        numbers.append(words.setdefault(word, len(added) + len(words)))
+                    first = len(added) + len(words)
+                    words += model_words(self._steps, stretch)
+                    numbers += range(first, len(added) + len(words))
             ends.append(len(numbers))
-        merged = PairIndex(*self._spell(list(words)), self._merges).merge_all()
+        merged = self._encode_words(words)
         whole = pa.array([[number] for number in self._added.values()], merged.type)
         encoded = pa.concat_arrays([whole, merged]).take(np.array(numbers, np.int64))
         return lists(encoded.offsets.take(ends), encoded.values)

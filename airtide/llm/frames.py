@@ -1,8 +1,8 @@
 """DataFrame steps that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.sources.scratch import checkpoint
@@ -93,3 +93,18 @@ def bounded_sample(rows: DataFrame, size: int, total: int | None = None) -> Data
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 53)) / (1 << 53)
     likely = rows.where(draw < (2 * size + 16) / max(total, 1))
     return likely.orderBy(draw).limit(size)
+
+
+def per_worker(spark: SparkSession, build: Callable[[], Callable]) -> Callable:
+    """A function that each Python worker builds once, and keeps from one task to the next.
+
+    It lives in the worker's copy of a broadcast variable, and so is dropped when the job is over.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def call(*arguments):
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0](*arguments)
+
+    return call

@@ -14,7 +14,7 @@ trailer               int64 width, block_ids, n_blocks, n_documents, n_unnamed;
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airtide.llm.frames import settle
+from airtide.llm.frames import per_worker, settle
 from airtide.llm.streams import create_file, open_file
 from airtide.llm.texts import lists, offsets_of, pieces, slices, utf8
-from airtide.llm.vocabulary import WordwiseEncoder, splits_at_spaces
+from airtide.llm.vocabulary import WordwiseEncoder, splits_into_words
 from airtide.operators.ranking import with_running_total
 from airtide.sources.filesystem import Folder
 
@@ -40,7 +40,7 @@ _TRAILER = "<5q8s"
 _LANES = 64
 _SLICE_BYTES = 4 << 20
 _SLICE_IDS = 1 << 18
-_WORDS_PER_CALL = 1 << 10
+_TEXTS_PER_CALL = 1 << 10
 
 
 def write_token_files(
@@ -67,11 +67,12 @@ def write_token_files(
     target = Folder(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    uri, by_words = target.uri, splits_at_spaces(tokenizer_json)
+    uri, by_words = target.uri, splits_into_words(tokenizer_json)
     width = max(1, end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()).bit_length()
+    encoder = per_worker(spark, lambda: library_encoder(tokenizer_json, by_words))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, tokenizer_json, by_words, end_id)
+        encoded = _encode(batches, encoder, end_id)
         for number, first in enumerate(encoded):
             name = f"shard-{TaskContext.get().partitionId():07d}-{number:05d}.bin"
             with create_file(f"{uri}/{name}") as stream:
@@ -191,12 +192,10 @@ def _documents(shard: TokenShard, start: int, as_bytes: bool) -> Iterator[pa.Rec
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], tokenizer_json: str, by_words: bool, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[pa.Array], pa.Array], end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Slices of documents as their ids, their lengths, and all their token ids in a row."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or WordwiseEncoder(_LibraryEncoder(tokenizer_json), by_words)
         for first, end in slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
             encoded = encoder(batch["text"][first:end])
             lengths = encoded.value_lengths().to_numpy()
@@ -204,24 +203,31 @@ def _encode(
             yield batch["doc_id"][first:end], lengths + 1, ids
 
 
-class _LibraryEncoder:
-    """Encodes each of some texts on its own, but many in one call of the library."""
+def library_encoder(tokenizer_json: str, by_words: bool) -> Callable[[pa.Array], pa.Array]:
+    """A function from UTF-8 texts to their ids, as the ``tokenizers`` library gives them."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def encode_words(words: list[str]) -> pa.Array:
+        ids, ends = [], [0]
+        for tokens in map(tokenizer.model.tokenize, words):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        return lists(np.array(ends), np.array(ids, np.int32))
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
+    def encode_texts(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
 
+    return WordwiseEncoder(tokenizer, encode_words, encode_texts) if by_words else encode_texts
+
 
 def _write_shard(
     stream: pa.NativeFile, encoded: Iterable[tuple], width: int, block_ids: int, shard_ids: int

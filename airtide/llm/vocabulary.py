@@ -3,14 +3,21 @@
 import json
 import os
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from airtide.llm.texts import Memo, flat_bytes, lists, pieces
 
-_WHITE_SPACE = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
+_WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+_PUNCTUATION = ".,!?;:"
+# Latin, Greek and Cyrillic letters, which normalising treats one by one whatever their neighbours.
+_LETTERS = "".join(char for char in map(chr, range(0x500)) if char.lower().isalpha())
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -24,8 +31,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder, name).read_text(encoding="utf-8")
 
 
-def splits_at_spaces(tokenizer_json: str) -> bool:
-    """Whether a text may be cut before each space that follows a word, and encoded in parts.
+def splits_into_words(tokenizer_json: str) -> bool:
+    """Whether a text may be cut at the ends of its words, and encoded in parts.
 
     That is known for the steps listed here. With any other step, texts are encoded whole.
     """
@@ -36,47 +43,93 @@ def splits_at_spaces(tokenizer_json: str) -> bool:
 
     def keeps_words(step: dict) -> bool:
         folds_spaces = (step.get("pattern"), step.get("content")) == ({"Regex": r"\s+"}, " ")
-        return step["type"] in ("NFC", "NFD", "Lowercase") or folds_spaces
+        return step["type"] in ("NFC", "Lowercase") or folds_spaces
 
     def cuts_words(step: dict) -> bool:
-        if step["type"] == "Split":
-            words = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-            keeps_matches = step["behavior"] == "Removed" and step["invert"]
-            return keeps_matches and step["pattern"] == {"Regex": words}
-        is_byte_level = step["type"] == "ByteLevel" and step.get("use_regex", True)
-        return is_byte_level or step["type"] in ("Whitespace", "WhitespaceSplit")
+        if step["type"] == "ByteLevel":
+            return step.get("use_regex", True) and not step["add_prefix_space"]
+        words = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+        return step == {"type": "Split", "pattern": words, "behavior": "Removed", "invert": True}
+
+    def stays_whole(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        is_uncut = set(token["content"]).isdisjoint(_WHITE_SPACE + _PUNCTUATION)
+        return is_uncut and not looks_around and not token["content"].isalpha()
 
     return (
         all(map(keeps_words, steps(config["normalizer"], "normalizers")))
         and any(map(cuts_words, steps(config["pre_tokenizer"], "pretokenizers")[:1]))
-        and not any(" " in token["content"] or token["rstrip"] for token in config["added_tokens"])
+        and all(map(stays_whole, config["added_tokens"]))
     )
 
 
+def model_words(tokenizer: Tokenizer, text: str) -> list[str]:
+    """A text as the tokenizer's model gets it: normalised, and cut into words."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
 class WordwiseEncoder:
-    """Turns texts into lists of ids, asking ``encode`` only for words that it has not seen."""
+    """Turns texts into lists of ids part by part, for a tokenizer that ``splits_into_words``.
+
+    Only parts that it has not seen are encoded. Most are a run of letters, which becomes one of
+    the ``model_words`` letter by letter and goes to ``encode_words``. The others need all of the
+    tokenizer's steps, and go to ``encode_texts``.
+    """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], by_words: bool):
-        self._encode = Memo(encode) if by_words else encode
-        self._by_words = by_words
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        encode_words: Callable[[list[str]], pa.Array],
+        encode_texts: Callable[[pa.Array], pa.Array],
+    ):
+        self._encode_words, self._encode_texts = encode_words, encode_texts
+        spellings = {char: model_words(tokenizer, f"a{char}a") for char in _LETTERS}
+        letters = {char: words[0][1:-1] for char, words in spellings.items() if len(words) == 1}
+        self._plain_word = f"^ ?[{''.join(letters)}]+$"
+        self._spelling = str.maketrans({**letters, " ": model_words(tokenizer, " a")[0][:-1]})
+        is_unmarked = spellings["a"] == ["aaa"]
+        self._memo = Memo(self._encode_parts if is_unmarked else encode_texts)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._by_words:
-            return self._encode(texts)
         data, text_offsets = flat_bytes(texts)
         cuts = _cuts(data, text_offsets)
-        encoded = self._encode(pieces(data, cuts))
+        encoded = self._memo(pieces(data, cuts))
         return lists(encoded.offsets.take(np.searchsorted(cuts, text_offsets)), encoded.values)
 
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        strings = parts.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(strings, self._plain_word)
+        plain, others = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
+        joined = "\n".join(strings.take(plain).to_numpy(zero_copy_only=False))
+        words = joined.translate(self._spelling).split()
+        encoded = [self._encode_words(words), self._encode_texts(parts.take(others))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, others])))
+
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space that certainly follows no white space."""
-    may_end_space = np.zeros((256, 256), bool)
-    for char in _WHITE_SPACE:
-        may_end_space[char[-2] if len(char) > 1 else slice(None), char[-1]] = True
-    is_cut = np.append(data == 0x20, True)
-    spaces = np.flatnonzero(is_cut[:-1])
-    before = may_end_space[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
-    is_cut[spaces[before]] = False
-    is_cut[text_offsets] = True
+    """The bounds of the texts, and the places at which one of their words certainly ends.
+
+    These lie before a space or line break that follows no white space, between such a line break
+    and a letter, and between a letter and punctuation.
+    """
+
+    def places_of(chars: str) -> np.ndarray:
+        return np.flatnonzero(reduce(or_, (data == byte for byte in chars.encode())))
+
+    def follow(places: np.ndarray, chars: str) -> np.ndarray:
+        last_bytes = np.zeros((256, 256), bool)
+        for char in map(str.encode, chars):
+            last_bytes[char[-2] if len(char) > 1 else slice(None), char[-1]] = True
+        return last_bytes[data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")]
+
+    gaps, marks = places_of(" \n"), places_of(_PUNCTUATION)
+    gaps, marks = gaps[~follow(gaps, _WHITE_SPACE)], marks[follow(marks, _LETTERS)]
+    lines = gaps[data[gaps] == ord("\n")] + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    for places in (text_offsets, gaps, marks, lines[follow(lines + 1, _LETTERS)]):
+        is_cut[places] = True
     return np.flatnonzero(is_cut)

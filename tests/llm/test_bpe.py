@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from airtide.llm import bpe, queries
-from airtide.llm.vocabulary import read_tokenizer, splits_at_spaces
+from airtide.llm.vocabulary import read_tokenizer, splits_into_words
 from airtide.sources.tables import literal_table
 from tests.llm import plain
 
@@ -33,8 +33,8 @@ def test_sample_documents_match_the_library(spark, small_tables):
 def test_shuffled_odd_characters_match_the_library(name):
     content, draw = read_tokenizer(name), random.Random(5)
     tokenizer, codec = Tokenizer.from_str(content), bpe.Codec(content)
-    parts = [*"".join(plain.ODD_TEXTS[1:8]), *" " * 30, "<|endoftext|>", "'s", "the", "ing"]
-    assert splits_at_spaces(content)
+    parts = [*"".join(plain.ODD_TEXTS[1:8]), *"    \n.,é" * 8, "<|endoftext|>", "'s", "The", "ing"]
+    assert splits_into_words(content)
     for _ in range(3):
         texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1_500)]
         ids = codec.encode(pa.array(texts).cast(pa.binary()))

@@ -1,13 +1,15 @@
 """Packed token files, by round trips."""
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from airtide.llm import queries
+from airtide.llm import bpe, queries, token_files
 from airtide.llm.token_files import TokenShard, pack, read_token_files, unpack, write_token_files
 from airtide.llm.vocabulary import read_tokenizer
 from tests.llm import plain
@@ -30,6 +32,16 @@ def test_ids_take_exactly_their_width(width):
     assert unpack(packed, width)[:150].tolist() == ids.tolist()
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
+def test_encoding_by_words_equals_encoding_whole_texts(name):
+    content, draw = read_tokenizer(name), random.Random(1)
+    chars = [*map(chr, range(0x520)), *"   \n\n.,'ste\u2003" * 80, "<|endoftext|>"]
+    texts = pa.array(["".join(draw.choices(chars, k=25)).encode() for _ in range(4_000)])
+    whole = token_files.library_encoder(content, by_words=False)(texts)
+    assert token_files.library_encoder(content, by_words=True)(texts).equals(whole)
+    assert bpe.Codec(content).encode(texts).equals(whole)
+
+
 def test_sample_documents_read_back_in_order(spark, small_tables):
     rows = plain.read_rows(small_tables, "documents", "doc_id", "text")
     expected = [
