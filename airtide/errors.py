@@ -19,3 +19,7 @@ class ShortHistoryError(AirtideError):
 
 class ConcurrentWriteError(AirtideError):
     """Another writer published to the same table first."""
+
+
+class RepeatedKeyError(AirtideError):
+    """A batch for a keyed table holds a key more than once."""

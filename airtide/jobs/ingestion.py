@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtide import schemas
+from airtide.jobs.publishing import Sent, send_rows
 from airtide.operators import deliveries, layers, weather, wide
 from airtide.operators.catalogue import normalize_catalogue
 from airtide.sources.archives import member_blocks
+from airtide.sources.database import Database
 from airtide.sources.scratch import cached, materialize
 from airtide.sources.store import Store
 
@@ -21,11 +23,20 @@ LOG = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Ingested:
-    """How many rows a run stored, and how many of its inputs it set aside."""
+    """How many rows a run stored, how many inputs it set aside, and what a database got."""
 
     dataset: str
     rows: int
     rejected: int
+    sent: Sent | None = None
+
+
+def _finish(
+    store: Store, dataset: str, rows: DataFrame, rejected: int, database: Database | None
+) -> Ingested:
+    """Send just the ingested rows to the database, if there is one, and report on the run."""
+    sent = send_rows(store, database, dataset, rows) if database else None
+    return Ingested(dataset, sent.offered_rows if sent else rows.count(), rejected, sent)
 
 
 def set_aside(store: Store, name: str, judged: DataFrame) -> int:
@@ -57,6 +68,7 @@ def ingest_readings(
     run_time: datetime,
     years: Sequence[int] = (),
     upsert: bool = True,
+    database: Database | None = None,
 ) -> Ingested:
     """Store the valid NO2 readings of landed deliveries, replacing each ingested year whole.
 
@@ -71,11 +83,15 @@ def ingest_readings(
     stored = store.readings_by_year.replace_partitions(readings, required=years)
     if upsert:
         store.readings.upsert(stored)
-    return Ingested("air_quality", stored.count(), rejected)
+    return _finish(store, "air_quality", stored, rejected, database)
 
 
 def ingest_stations(
-    store: Store, lines: DataFrame, run_time: datetime, upsert: bool = True
+    store: Store,
+    lines: DataFrame,
+    run_time: datetime,
+    upsert: bool = True,
+    database: Database | None = None,
 ) -> Ingested:
     """Store a new catalogue. Stations that it no longer lists stay in the station table."""
     stations = normalize_catalogue(lines, run_time)
@@ -85,7 +101,7 @@ def ingest_stations(
     stored = store.catalogue.read()
     if upsert:
         store.stations.upsert(stored)
-    return Ingested("stations", stored.count(), rejected)
+    return _finish(store, "stations", stored, rejected, database)
 
 
 def ingest_weather(
@@ -94,8 +110,13 @@ def ingest_weather(
     start: date | None = None,
     end: date | None = None,
     upsert: bool = True,
+    database: Database | None = None,
 ) -> Ingested:
-    """Store the hours of the archive responses whose requests overlap ``start`` to ``end``."""
+    """Store the hours of the archive responses whose requests overlap ``start`` to ``end``.
+
+    Each of these hours takes its newest row from all stored ranges, not only from those ingested
+    now, so a run for a few dates never puts an older fetch in the place of a newer one.
+    """
     if start and end and end < start:
         raise ValueError(f"the range ends on {end}, before it starts on {start}")
     if start:
@@ -105,10 +126,13 @@ def ingest_weather(
     with cached(weather.parse_archive(responses)) as parsed:
         rejected = set_aside(store, "weather_responses", parsed.select("response_id", "verdict"))
         ranges = store.weather_by_range.replace_partitions(weather.hours_per_range(parsed))
-    hours = weather.weather_series(ranges)
+    touched = ranges.select("observed_at")
+    hours = weather.weather_series(
+        store.weather_by_range.read().join(touched, "observed_at", "left_semi")
+    )
     if upsert:
         store.weather.upsert(hours)
-    return Ingested("weather", hours.count(), rejected)
+    return _finish(store, "weather", hours, rejected, database)
 
 
 def ingest_grid(store: Store, responses: DataFrame) -> Ingested:
@@ -155,7 +179,8 @@ def apply_batches(store: Store, batches: Iterable[DataFrame]) -> list[int]:
     submitted = []
     for batch in batches:
         batch = schemas.conform(batch, schemas.READINGS, "a batch of loads")
-        store.readings.upsert(layers.current_readings(batch))
-        submitted.append(batch.count())
+        with cached(layers.current_readings(batch, count_as="load_rows")) as current:
+            store.readings.upsert(current)
+            submitted.append(current.agg(F.sum("load_rows")).first()[0] or 0)
         LOG.info("applied batch %d with %d rows", len(submitted), submitted[-1])
     return submitted

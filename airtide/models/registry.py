@@ -13,8 +13,8 @@ from airtide.errors import MissingDataError
 from airtide.models.boosting import BoostedModel, side_by_side
 from airtide.operators.features import FeatureSpec
 from airtide.sources.filesystem import Journal
+from airtide.sources.layout import FORMAT_OPTIONS
 from airtide.sources.store import Store
-from airtide.sources.stored import FORMAT_OPTIONS
 
 _METADATA = """
     horizon_hours int, model_version string, trained_at timestamp, training_start timestamp,

@@ -11,10 +11,9 @@ from airtide.functions.clock import LOCAL_ZONE
 from airtide.functions.text import to_iso_date
 from airtide.operators import wide
 from airtide.operators.joins import lookup
+from airtide.schemas import STATION_ATTRIBUTES
 from airtide.sources.scratch import materialize
 
-STATION_ATTRIBUTES = ["station_name", "station_type", "altitude_m", "longitude", "latitude"]
-
 # A sampling point ends in its pollutant and technique, such as "_8_5".
 _POINT_SUFFIX_LENGTH = 4
 

@@ -18,11 +18,15 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return last.select(*(name if name in keys else f"_last.{name}" for name in rows.columns))
 
 
-def keep_newest(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def keep_newest(
+    rows: DataFrame, keys: Sequence[str], time: str, count_as: str | None = None
+) -> DataFrame:
     """The row of each key with the greatest ``time``, where rows that tie are copies.
 
     That promise lets each column be aggregated alone. Columns that a query does not use are then
-    never read or shuffled, and numeric ones need no sort.
+    never read or shuffled, and numeric ones need no sort. ``count_as`` adds each key's row count.
     """
     newest = [F.max_by(name, time).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*newest).select(*rows.columns)
+    counts = [count_as] if count_as else []
+    reduced = rows.groupBy(*keys).agg(*newest, *(F.count("*").alias(name) for name in counts))
+    return reduced.select(*rows.columns, *counts)

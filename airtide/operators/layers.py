@@ -15,9 +15,9 @@ POSITION_NAMES = {"longitude": "station_longitude", "latitude": "station_latitud
 _ATTRIBUTES = ["station_name", "station_type", "altitude_m", *POSITION_NAMES.values()]
 
 
-def current_readings(loads: DataFrame) -> DataFrame:
-    """Each station-hour as its latest load states it, valid or not."""
-    return keep_newest(loads, STATION_HOUR, "ingested_at")
+def current_readings(loads: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Each station-hour as its latest load states it, valid or not; see ``keep_newest``."""
+    return keep_newest(loads, STATION_HOUR, "ingested_at", count_as)
 
 
 def stage_readings(current: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def stage_loads(loads: DataFrame) -> DataFrame:
     """The station-hours whose latest load flags them valid. An older load never stands in.
 
     This equals staging ``current_readings``, but judges the flag first: as a boolean it fits a
-    hash aggregate, where text would force a sort.
+    hash aggregate. Only a query that also selects the text ``source_file`` then needs a sort.
     """
     flagged = loads.withColumn("validity", F.col("validity") == VALID_FLAG)
     return current_readings(flagged).where("validity").drop("validity")

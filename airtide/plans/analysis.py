@@ -22,7 +22,7 @@ def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the clean hourly table from all monthly files, and return it as stored."""
-    table = Store(spark, store_dir).table("analysis/hourly")
+    table = Store(spark, store_dir).analysis
     table.replace(_clean_table(spark, data_dir))
     return table.read()
 

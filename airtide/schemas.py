@@ -35,6 +35,9 @@ CATALOGUE_FIELDS = [
     "altitud", "longitud", "latitud", "fecha_alta", "no2",
 ]
 
+# The attributes of a station that the analysts work with.
+STATION_ATTRIBUTES = ["station_name", "station_type", "altitude_m", "longitude", "latitude"]
+
 # Hourly variables of the weather archive.
 WEATHER_VARIABLES = [
     "temperature_2m", "relative_humidity_2m", "precipitation",

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtide import schemas
-from airtide.errors import SchemaError
+from airtide.errors import MissingDataError, SchemaError
 from airtide.functions.text import to_iso_date
 from airtide.sources.archives import member_blocks
 from airtide.sources.delimited import bind_lines, decode_blocks, missing_names
+from airtide.sources.layout import KEEP_EMPTY_TEXT
 
 # Options of the networks' monthly text files, under which every field keeps its exact text.
 MONTHLY_CSV = {
@@ -89,11 +91,41 @@ def read_monthly_files(
     """
     names = [*schemas.WIDE_FIELDS, *partitions]
     declared = StructType([schemas.optional(name, schemas.TEXT) for name in names])
-    reader = spark.read.schema(declared).options(**MONTHLY_CSV, **options)
-    records = reader.csv(paths, enforceSchema=False)
+    records = _load(_text_reader(spark, options).schema(declared), paths)
     return records.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def read_temperatures(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Comma-separated lists of date, hour and temperature, with a header."""
-    return spark.read.schema(schemas.HOURLY_TEMPERATURES).csv(paths, header=True)
+def read_temperatures(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:
+    """Comma-separated lists with the columns ``local_date``, ``local_hour`` and ``temp_c``."""
+    return _read_list(spark, paths, schemas.HOURLY_TEMPERATURES, options)
+
+
+def read_stations(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:
+    """Comma-separated lists with each station's id, name, type, altitude and position."""
+    names = ("station_id", *schemas.STATION_ATTRIBUTES)
+    return _read_list(spark, paths, StructType([schemas.STATIONS[name] for name in names]), options)
+
+
+def _read_list(
+    spark: SparkSession, paths: str | Sequence[str], needed: StructType, options: dict
+) -> DataFrame:
+    """The needed columns with their declared types, wherever the files' header has them."""
+    options = {"sep": ",", **options}
+    header = _load(_text_reader(spark, options), paths)
+    schemas.require_columns(header, needed.names, str(paths))
+    declared = [needed[c.name] if c.name in needed.names else c for c in header.schema]
+    rows = _load(_text_reader(spark, options).schema(StructType(declared)), paths)
+    return rows.select(*needed.names)
+
+
+def _text_reader(spark: SparkSession, options: dict) -> DataFrameReader:
+    return spark.read.options(**(MONTHLY_CSV | KEEP_EMPTY_TEXT | options), enforceSchema=False)
+
+
+def _load(reader: DataFrameReader, paths: str | Sequence[str]) -> DataFrame:
+    try:
+        return reader.csv(paths)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise MissingDataError(f"there are no files at {paths}") from error
+        raise

@@ -50,6 +50,17 @@ class Folder:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._child(name))
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that is still free, on the same file system."""
+        target = self._files.makeQualified(self._jvm.org.apache.hadoop.fs.Path(path))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise ConcurrentWriteError(f"could not move {self.uri} to {path}; run the job again")
+
+    def remove(self) -> None:
+        """Remove a folder that this run made, with all that is in it."""
+        self._files.delete(self._root, True)
+
     def create_temporary_folder(self, prefix: str) -> str:
         """Make a new, uniquely named folder inside, which goes when the application ends."""
         folder = self._child(f"{prefix}-{uuid.uuid4().hex}")

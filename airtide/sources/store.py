@@ -1,5 +1,6 @@
 """Where the jobs keep their tables, quarantined inputs, reports and models."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,13 @@ from pyspark.sql.types import StructType
 
 from airtide import schemas
 from airtide.sources.filesystem import Journal
+from airtide.sources.layout import PERIODS, Partitioning
+from airtide.sources.plain import PlainTable
 from airtide.sources.scratch import scratch_folder
-from airtide.sources.stored import PERIODS, KeyedTable, Partitioning, StoredTable
+from airtide.sources.stored import KeyedTable
+
+# A few years of some hundred stations, which leaves a month of one bucket at a few megabytes.
+READINGS_PER_BUCKET = 10_000_000
 
 _BY_TIME = ("observed_at", "station_id")
 
@@ -17,25 +23,46 @@ _BY_TIME = ("observed_at", "station_id")
 class Store:
     """The tables under one root folder; without a root, under a fresh scratch folder.
 
-    ``period`` is the span of time in one partition of the hourly and daily tables, and so the unit
-    that a late load rewrites. A large network wants ``day`` or ``week`` instead of the default,
-    ``month``. Give it when the store is new; the store remembers it.
+    A partition of a keyed table, which is what a late load rewrites, holds one ``period`` of one of
+    ``buckets`` groups of stations. A new store takes a month, and as many buckets as suit its
+    ``expected_readings``. It remembers both from its first keyed write on, and refuses others.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, period: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        period: str | None = None,
+        buckets: int | None = None,
+        expected_readings: int = 0,
+    ):
         if period and period not in PERIODS:
             raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {period!r}")
+        if buckets is not None and buckets < 1:
+            raise ValueError(f"a store has at least one bucket, not {buckets}")
         self.spark = spark
         self.root = str(root) if root else scratch_folder(spark)
-        settings = Journal(spark, f"{self.root}/_settings")
-        number, saved = settings.newest()
-        if period and not saved:
-            settings.append({"period": period}, after=number)
+        self._settings = Journal(spark, f"{self.root}/_settings")
+        _, saved = self._settings.newest()
+        suitable = 1 if saved else max(math.ceil(expected_readings / READINGS_PER_BUCKET), 1)
         self.period = period or saved.get("period", "month")
+        self.buckets = buckets or saved.get("buckets", suitable)
+        self._refuse_other_layout(saved)
+
+    def _refuse_other_layout(self, saved: dict) -> None:
+        for name, value in saved.items():
+            if getattr(self, name) != value:
+                raise ValueError(f"{self.root} has {name} {value}, not {getattr(self, name)}")
 
-    def table(self, name: str, schema: StructType | None = None, **layout) -> StoredTable:
-        """Any table below the root."""
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, **layout)
+    def _remember_layout(self) -> None:
+        number, saved = self._settings.newest()
+        self._refuse_other_layout(saved)
+        if not saved:
+            self._settings.append({"period": self.period, "buckets": self.buckets}, after=number)
+
+    def table(self, name: str, schema: StructType | None = None, **layout) -> PlainTable:
+        """Any table at a fixed path below the root."""
+        return PlainTable(self.spark, f"{self.root}/{name}", schema, **layout)
 
     def keyed(
         self,
@@ -44,9 +71,15 @@ class Store:
         time: str | None = None,
         schema: StructType | None = None,
     ) -> KeyedTable:
-        """A keyed table below the root, partitioned by the period of its ``time`` column."""
-        partitioning = Partitioning.by_period(time, self.period) if time else None
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, partitioning, keys=keys)
+        """A keyed table, partitioned by its first key's bucket and its ``time`` column's period."""
+        partitioning = Partitioning.by_bucket(keys[0], self.buckets)
+        if time:
+            by_period = Partitioning.by_period(time, self.period)
+            partitioning = partitioning.within(by_period) if self.buckets > 1 else by_period
+        path = f"{self.root}/{name}"
+        return KeyedTable(
+            self.spark, path, schema, partitioning, keys=keys, before_commit=self._remember_layout
+        )
 
     def report(
         self,
@@ -54,9 +87,9 @@ class Store:
         file_format: str,
         schema: StructType | None = None,
         order: Sequence[str] = (),
-    ) -> StoredTable:
-        """Files meant for people and for other tools."""
-        path = f"reports/{name}_{file_format}"
+    ) -> PlainTable:
+        """Files meant for people and for other tools, in ``reports/<name>.<file_format>``."""
+        path = f"reports/{name}.{file_format}"
         return self.table(path, schema, file_format=file_format, order=order)
 
     def quarantine(self, name: str, rejected: DataFrame) -> DataFrame:
@@ -69,28 +102,31 @@ class Store:
         return self.table(f"quarantine/{name}").read()
 
     @property
-    def readings_by_year(self) -> StoredTable:
+    def readings_by_year(self) -> PlainTable:
         """Normalised readings, one folder per source year."""
-        by_year = Partitioning.by_source_year()
-        return self.table(
-            "processed/air_quality", schemas.READINGS, partitioning=by_year, order=_BY_TIME
-        )
+        by_year = Partitioning.by_source_year("year")
+        return self.table("air_quality", schemas.READINGS, partitioning=by_year, order=_BY_TIME)
 
     @property
-    def catalogue(self) -> StoredTable:
+    def catalogue(self) -> PlainTable:
         """The newest station catalogue, normalised."""
-        return self.table("processed/stations", schemas.STATIONS, order=["station_id"])
+        return self.table("stations.parquet", schemas.STATIONS, order=["station_id"])
 
     @property
-    def weather_by_range(self) -> StoredTable:
+    def weather_by_range(self) -> PlainTable:
         """Flattened weather responses, one folder per requested date range."""
         by_range = Partitioning("date_range", F.concat_ws("_", "start_date", "end_date"))
-        return self.table("processed/weather", partitioning=by_range, order=["observed_at"])
+        return self.table("weather", partitioning=by_range, order=["observed_at"])
 
     @property
-    def pollutant_weather(self) -> StoredTable:
+    def pollutant_weather(self) -> PlainTable:
         """Modelled pollutants and weather per location and local hour."""
-        return self.table("processed/pollutant_weather")
+        return self.table("pollutant_weather.parquet")
+
+    @property
+    def analysis(self) -> PlainTable:
+        """The analysts' clean hourly table."""
+        return self.table("analysis.parquet")
 
     @property
     def readings(self) -> KeyedTable:
@@ -104,11 +140,12 @@ class Store:
 
     @property
     def weather(self) -> KeyedTable:
-        """The current row of every weather hour ever loaded."""
-        return self.keyed("raw/weather", ["observed_at"], schema=schemas.WEATHER)
+        """The current row of every weather hour ever loaded. It grows only with the calendar."""
+        path = f"{self.root}/raw/weather"
+        return KeyedTable(self.spark, path, schemas.WEATHER, keys=["observed_at"])
 
     @property
-    def observations(self) -> StoredTable:
+    def observations(self) -> PlainTable:
         """The fact table of hourly observations."""
         by_year = Partitioning.by_source_year()
         return self.table("marts/fct_no2_observations", partitioning=by_year)

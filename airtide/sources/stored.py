@@ -1,11 +1,15 @@
-"""Tables of plain files that change wholly or not at all.
+"""Keyed tables that take small batches, each wholly or not at all.
 
 Spark's overwrite modes delete the old files before the new ones are in place, and cannot swap
 several partitions at once. Here every write goes to a new folder, and a journal entry then names
 the folders that make up the table. Readers see the old table until that entry exists.
+
+A run removes the folders that it wrote itself once they are ``kept_versions`` versions behind, so
+a stream's use of storage is bounded. Those of earlier runs are only listed, never removed.
 """
 
 import uuid
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -13,69 +17,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtide.errors import MissingDataError
-from airtide.functions.clock import utc_date
-from airtide.schemas import conform
+from airtide.errors import MissingDataError, RepeatedKeyError
 from airtide.sources.filesystem import Folder, Journal
+from airtide.sources.layout import FileTable
 from airtide.sources.scratch import cached
 
-PERIODS = ("day", "week", "month", "quarter", "year")
-
-_ISO_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# Options under which each format reads back exactly what was written.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {**_ISO_INSTANTS, "ignoreNullFields": False},
-    "csv": {
-        **_ISO_INSTANTS,
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "nullValue": r"\N",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-}
+class _OwnFolders:
+    """The partition folders that this run wrote for one table, and has not removed yet."""
 
+    def __init__(self):
+        self._writes: dict[str, str] = {}
+        self._versions: deque[set[str]] = deque()
 
-@dataclass(frozen=True)
-class Partitioning:
-    """The folder of each row. Values must be non-null numbers, dates or plain words.
-
-    Where there are ``many`` folders, rows are shuffled to them before a write, because every task
-    would otherwise leave a tiny file in every folder. For a few folders that shuffle is wasted.
-    """
+    def add(self, write: str, folders: Iterable[str]) -> None:
+        """Remember the partition folders of a write that has just been made."""
+        self._writes |= dict.fromkeys(folders, write)
 
-    name: str
-    value: Column
-    many: bool = True
+    def expire(self, spark: SparkSession, current: set[str], kept_versions: int) -> None:
+        """Note a new version, and remove what neither it nor the kept ones use."""
+        self._versions.append(current)
+        while len(self._versions) > kept_versions + 1:
+            self._versions.popleft()
+        unused = set(self._writes).difference(*self._versions)
+        emptied = {self._writes.pop(folder) for folder in unused} - set(self._writes.values())
+        for folder in unused | emptied:
+            Folder(spark, folder).remove()
 
-    @classmethod
-    def by_source_year(cls) -> "Partitioning":
-        """One folder per year that the sources declare."""
-        return cls("source_year", F.col("source_year"), many=False)
 
-    @classmethod
-    def by_period(cls, instant: str, period: str) -> "Partitioning":
-        """One folder per UTC period, which is one of ``PERIODS``."""
-        day = utc_date(instant)
-        return cls(f"utc_{period}", day if period == "day" else F.trunc(day, period))
+_OWN_FOLDERS: dict[str, _OwnFolders] = defaultdict(_OwnFolders)
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """A table at ``path`` with one writer at a time.
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(FileTable):
+    """A table with one row per key. Changes rewrite only the partitions that they touch.
 
-    Without a declared ``schema`` it takes that of the rows written. ``order`` sorts each file.
+    Keys are never null, and the partition must follow from the key. ``before_commit`` is called
+    whenever a write is about to take effect.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | None = None
-    partitioning: Partitioning | None = None
-    order: Sequence[str] = ()
-    file_format: str = "parquet"
+    keys: Sequence[str]
+    kept_versions: int = 2
+    before_commit: Callable[[], None] | None = None
 
     @property
     def _journal(self) -> Journal:
@@ -93,94 +76,14 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention policy to expire."""
         writes = [name for name in Folder(self.spark, self.path).names() if "=" in name]
-        written = {f"{self.path}/{name}" for w in writes for name in self._written(w).values()}
+        written = {name for w in writes for name in self._partitions(f"{self.path}/{w}").values()}
         return sorted(written - set(self.folders().values()))
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+        """The table as it is now. The next ``kept_versions`` writes do not disturb the result."""
         state = self._published()
         return self._scan(state, state["folders"])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        number, state = self._journal.newest()
-        self._publish(rows, number, {**state, "folders": {}})
-
-    def replace_partitions(self, rows: DataFrame, required: Iterable[object] = ()) -> DataFrame:
-        """Replace the partitions that ``rows`` fall in, and return these rows as stored.
-
-        If a partition value in ``required`` gets no rows, the table stays as it was.
-        """
-        written = self._publish(rows, *self._journal.newest(), required=required)
-        return self._scan(self._journal.newest()[1], written)
-
-    def _published(self) -> dict:
-        _, state = self._journal.newest()
-        if not state:
-            raise MissingDataError(f"nothing has been written to {self.path}")
-        return state
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema, f"rows for {self.path}") if self.schema else rows
-
-    def _scan(self, state: dict, values: Iterable[str]) -> DataFrame:
-        schema = self.schema or StructType.fromJson(state["schema"])
-        folders = state["folders"]
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[self.file_format])
-        paths = [f"{self.path}/{folders[value]}" for value in values if value in folders]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        return reader.load(paths).select(*schema.names)
-
-    def _written(self, write: str) -> dict[str, str]:
-        if self.partitioning is None:
-            return {"all": write}
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
-
-    def _write_files(self, rows: DataFrame, write: str) -> None:
-        partition_by = []
-        if self.partitioning:
-            partition_by = [self.partitioning.name]
-            rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-            if self.partitioning.many:
-                # Rebalancing gathers a small partition into one file and splits a large one.
-                rows = rows.hint("rebalance", self.partitioning.name)
-        if self.order:
-            rows = rows.sortWithinPartitions(*partition_by, *self.order)
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*partition_by).save(f"{self.path}/{write}")
-
-    def _publish(
-        self, rows: DataFrame, number: int, state: dict, required: Iterable[object] = ()
-    ) -> list[str]:
-        rows = self._conformed(rows)
-        layout = self.partitioning.name if self.partitioning else None
-        kept = state.get("folders", {})
-        if kept and state["partitioning"] != layout:
-            raise ValueError(f"{self.path} is partitioned by {state['partitioning']}, not {layout}")
-        write = f"write={number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        self._write_files(rows, write)
-        written = self._written(write)
-        empty = [str(value) for value in required if str(value) not in written]
-        if empty:
-            raise MissingDataError(f"no rows for {layout} {', '.join(empty)}")
-        described = {"partitioning": layout, "schema": rows.schema.jsonValue()}
-        self._journal.append({**state, **described, "folders": kept | written}, after=number)
-        return list(written)
-
-
-@dataclass(frozen=True, kw_only=True)
-class KeyedTable(StoredTable):
-    """A table with one row per key. Changes rewrite only the partitions that they touch.
-
-    Keys are never null, and the partition must follow from the key.
-    """
-
-    keys: Sequence[str]
-
     def partitions_of(self, scope: DataFrame) -> DataFrame:
         """All stored rows of the partitions that the rows of ``scope`` would fall in."""
         return self._scan(self._published(), self._touched(scope))
@@ -189,56 +92,109 @@ class KeyedTable(StoredTable):
         """The stored rows that agree with a row of ``scope`` in all of its columns."""
         return self.partitions_of(scope).join(scope, scope.columns, "left_semi")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which have one row per key, the whole table."""
+        number, state = self._journal.newest()
+        self._publish(rows, number, {**state, "folders": {}})
+
     def upsert(
         self,
         batch: DataFrame,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         batch_id: int | None = None,
-    ) -> None:
-        """Insert the new keys of a batch with one row per key, and overwrite the known ones.
+    ) -> int:
+        """Insert a batch's new keys, overwrite the known ones, and return its number of rows.
 
-        With ``combine``, a key's stored and submitted rows are reduced to one by that function
-        instead. Where doing so twice would differ from doing so once, pass rising ``batch_id``s:
-        the table remembers the last one and skips a batch that it has seen.
+        A batch that repeats a key is refused. With ``combine``, a key's stored and submitted rows
+        are instead reduced to one by that function. Where doing so twice would differ from doing
+        so once, pass rising ``batch_id``s: the table skips a batch that it has seen.
         """
-        number, state = self._journal.newest()
+        number, state = self._current()
         if batch_id is not None:
             if batch_id <= state.get("batch_id", -1):
-                return
+                return 0
             state = {**state, "batch_id": batch_id}
-        if not number:
-            self._publish(batch, number, state)
-            return
         with cached(self._conformed(batch)) as rows:
             keys = rows.select(*self.keys)
-            touched = self._touched(keys)
-            stored = self._scan(state, touched)
-            if combine:
-                rows = combine(stored.join(keys, keys.columns, "left_semi").unionByName(rows))
-            self._rewrite(touched, _exchanged(stored, keys, rows), number, state)
+            touched = self._touched(keys) if combine else self._touched_once(keys)
+            if not number:
+                self._publish(combine(rows) if combine else rows, number, state)
+            elif touched:
+                stored = self._scan(state, touched)
+                if combine:
+                    rows = combine(stored.join(keys, keys.columns, "left_semi").unionByName(rows))
+                self._rewrite(touched, _exchanged(stored, keys, rows), number, state)
+        return sum(touched.values())
 
     def replace_matching(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match ``scope``.
 
         That inserts, updates and deletes in one step. Every new row must itself match ``scope``.
         """
-        number, state = self._journal.newest()
+        number, state = self._current()
         if not number:
             self._publish(rows, number, state)
-            return
-        touched = self._touched(scope)
-        self._rewrite(touched, _exchanged(self._scan(state, touched), scope, rows), number, state)
-
-    def _touched(self, scope: DataFrame) -> list[str]:
-        if self.partitioning is None:
-            return [] if scope.isEmpty() else ["all"]
-        values = scope.select(self.partitioning.value.alias("value")).distinct()
-        return [name for (name,) in values.select(F.col("value").cast("string")).collect()]
-
-    def _rewrite(self, touched: list[str], rows: DataFrame, number: int, state: dict) -> None:
-        if touched:
-            untouched = {v: name for v, name in state["folders"].items() if v not in touched}
-            self._publish(rows, number, {**state, "folders": untouched})
+        elif touched := self._touched(scope):
+            stored = self._scan(state, touched)
+            self._rewrite(touched, _exchanged(stored, scope, rows), number, state)
+
+    @property
+    def _layout(self) -> str | None:
+        return self.partitioning.name if self.partitioning else None
+
+    @property
+    def _partition_value(self) -> Column:
+        return (self.partitioning.value if self.partitioning else F.lit("all")).alias("_value")
+
+    def _current(self) -> tuple[int, dict]:
+        number, state = self._journal.newest()
+        if number and (stored := state["partitioning"]) != self._layout:
+            raise ValueError(f"{self.path} is partitioned by {stored}, not {self._layout}")
+        return number, state
+
+    def _published(self) -> dict:
+        _, state = self._journal.newest()
+        if not state:
+            raise MissingDataError(f"nothing has been written to {self.path}")
+        return state
+
+    def _scan(self, state: dict, values: Iterable[str]) -> DataFrame:
+        names = state["folders"]
+        folders = [f"{self.path}/{names[value]}" for value in values if value in names]
+        return self._read_files(folders, self.schema or StructType.fromJson(state["schema"]))
+
+    def _touched(self, scope: DataFrame) -> dict[str, int]:
+        """How many rows fall in each partition."""
+        counts = scope.groupBy(self._partition_value).count()
+        return dict(counts.select(F.col("_value").cast("string"), "count").collect())
+
+    def _touched_once(self, keys: DataFrame) -> dict[str, int]:
+        per_key = keys.groupBy(*self.keys).count()
+        counts = per_key.groupBy(self._partition_value).agg(F.sum("count"), F.max("count"))
+        found = counts.withColumn("_value", F.col("_value").cast("string")).collect()
+        if any(most > 1 for *_, most in found):
+            raise RepeatedKeyError(f"a batch for {self.path} repeats a key {list(self.keys)}")
+        return {value: count for value, count, _ in found}
+
+    def _rewrite(self, touched: dict[str, int], rows: DataFrame, number: int, state: dict) -> None:
+        untouched = {v: name for v, name in state["folders"].items() if v not in touched}
+        self._publish(rows, number, {**state, "folders": untouched})
+
+    def _publish(self, rows: DataFrame, number: int, state: dict) -> None:
+        rows = self._conformed(rows)
+        write = f"{self.path}/write={number + 1:06d}-{uuid.uuid4().hex[:12]}"
+        self._write_files(rows, write)
+        written = self._partitions(write)
+        names = state.get("folders", {}) | {
+            value: folder.removeprefix(f"{self.path}/") for value, folder in written.items()
+        }
+        if self.before_commit:
+            self.before_commit()
+        described = {"partitioning": self._layout, "schema": rows.schema.jsonValue()}
+        self._journal.append({**state, **described, "folders": names}, after=number)
+        own = _OWN_FOLDERS[self.path]
+        own.add(write, written.values() or [write])
+        own.expire(self.spark, {f"{self.path}/{n}" for n in names.values()}, self.kept_versions)
 
 
 def _exchanged(stored: DataFrame, scope: DataFrame, rows: DataFrame) -> DataFrame:

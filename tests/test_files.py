@@ -59,11 +59,25 @@ def test_a_monthly_file_with_reordered_columns_is_refused(spark, tmp_path):
 
 
 def test_temperature_lists_are_typed(spark, tmp_path):
-    (tmp_path / "list.csv").write_text("date,hour,temp\n2024-01-01,3,4.5\n2024-01-01,4,\n")
+    lines = "local_date,temp_c,note,local_hour\n2024-01-01,4.5,x,3\n2024-01-01,,,4\n"
+    (tmp_path / "list.csv").write_text(lines)
     read = files.read_temperatures(spark, str(tmp_path))
     assert tuples(read) == [("2024-01-01", 3, 4.5), ("2024-01-01", 4, None)]
 
 
+def test_station_lists_keep_their_text_and_must_have_all_columns(spark, tmp_path):
+    header = "station_id,station_name,station_type,altitude_m,longitude,latitude"
+    (tmp_path / "a.csv").write_text(f'{header}\n007," Peña, ""a""","",,1,2\n08,b,,3.5,,\n')
+    assert tuples(files.read_stations(spark, str(tmp_path))) == [
+        ("007", ' Peña, "a"', "", None, 1, 2),
+        ("08", "b", None, 3.5, None, None),
+    ]
+    with pytest.raises(SchemaError, match="local_date"):
+        files.read_temperatures(spark, str(tmp_path))
+    with pytest.raises(MissingDataError, match="absent"):
+        files.read_stations(spark, str(tmp_path / "absent"))
+
+
 def test_an_absent_or_mistyped_input_table_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingDataError, match="no2_readings"):
         read_table(spark, str(tmp_path), "no2_readings")
