@@ -6,6 +6,7 @@ regression on past values and past shocks gives the coefficients. Hours next to
 both, so the series needs no filling.
 """
 
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -16,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtide.errors import ShortHistoryError
-from airtide.functions.clock import utc_instant
+from airtide.functions.clock import hour_number, utc_instant
 from airtide.operators import series
 from airtide.sources.scratch import materialize
 from airtide.sources.tables import literal_table
 
 _NORMAL_95 = 1.959964
+_DAILY_HARMONICS = 3
+_TYPICAL_WEATHER_HOURS = 168
 
 
 @dataclass(frozen=True)
@@ -133,9 +136,13 @@ def fit_arima(training: DataFrame, spec: ArimaSpec = ArimaSpec()) -> Arima:
 
 
 def forecast_series(training: DataFrame, hours: int, spec: ArimaSpec = ArimaSpec()) -> DataFrame:
-    """Forecast the hours after the last training value, with 95 percent intervals."""
-    steps = fit_arima(training, spec).forecast(hours)
-    last_time = training.dropna(subset=["no2_level"]).agg(F.max("measured_at")).scalar()
+    """Forecast the hours after the last training row, with 95 percent intervals."""
+    model, hour = fit_arima(training, spec), hour_number(utc_instant(F.col("measured_at")))
+    last_value = F.max(F.when(F.col("no2_level").isNotNull(), hour))
+    (closing_gap,) = training.agg(F.max(hour) - last_value).first()
+    ahead = model.forecast(closing_gap + hours)[closing_gap:]
+    steps = [(step - closing_gap, level, error) for step, level, error in ahead]
+    last_time = training.agg(F.max("measured_at")).scalar()
     level, margin = F.col("level"), _NORMAL_95 * F.col("error")
     forecast = literal_table(training.sparkSession, steps, "step int, level double, error double")
     return forecast.select(
@@ -145,3 +152,40 @@ def forecast_series(training: DataFrame, hours: int, spec: ArimaSpec = ArimaSpec
         (level - margin).alias("lower_95"),
         (level + margin).alias("upper_95"),
     )
+
+
+def forecast_with_inputs(
+    training: DataFrame, hours: int, spec: ArimaSpec = ArimaSpec()
+) -> DataFrame:
+    """Like ``forecast_series``, as a regression on ``temp_c`` and the hour with ARIMA errors.
+
+    Future temperatures are unknown, so each hour of day is taken to be as warm as it was in the
+    last week of the training rows. A missing temperature is its hour's mean over all of them.
+    """
+    time = F.col("measured_at")
+    since = training.agg(F.max(time)).scalar() - F.expr(f"INTERVAL {_TYPICAL_WEATHER_HOURS} HOURS")
+    hourly = training.withColumns({"hour_of_day": F.hour(time), "is_recent": time > since})
+    usual = hourly.groupBy("hour_of_day").agg(
+        F.avg("temp_c").alias("usual"), F.avg(F.expr("if(is_recent, temp_c, NULL)")).alias("recent")
+    )
+    usual, overall = materialize(usual), F.lit(training.agg(F.avg("temp_c")).first()[0] or 0.0)
+    angles = [F.hour(time) * (math.tau * (n + 1) / 24) for n in range(_DAILY_HARMONICS)]
+
+    def with_inputs(rows: DataFrame, temperature: str) -> DataFrame:
+        known = rows.withColumn("hour_of_day", F.hour(time))
+        known = known.join(F.broadcast(usual), "hour_of_day", "left")
+        waves = [wave(angle) for angle in angles for wave in (F.sin, F.cos)]
+        inputs = F.array(F.coalesce(temperature, "usual", overall), *waves)
+        return known.withColumn("features", array_to_vector(inputs))
+
+    points = with_inputs(training, "temp_c")
+    measured = points.dropna(subset=["no2_level"])
+    if measured.isEmpty():
+        raise ShortHistoryError("the series has no values")
+    regression = LinearRegression(labelCol="no2_level", predictionCol="explained").fit(measured)
+    errors = regression.transform(points).withColumn("no2_level", F.expr("no2_level - explained"))
+    forecast = forecast_series(materialize(errors.select(time, "no2_level")), hours, spec)
+    levels = ("predicted_no2", "lower_95", "upper_95")
+    explained = regression.transform(with_inputs(forecast, "recent"))
+    shifted = explained.withColumns({name: F.col(name) + F.col("explained") for name in levels})
+    return shifted.select(*forecast.columns)

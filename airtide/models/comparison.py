@@ -14,10 +14,10 @@ NETWORK_TASK = Task("no2_level", ["temp_c", "hour_of_day"], ["day_name"], ["meas
 
 _UNSAMPLED = partial(BoostingSpec, row_share=1.0, column_share=1.0, encoding="one_hot")
 
-# A few deep trees that learn fast, and more and shallower ones with large leaves.
+# The customary defaults: deep trees that learn fast, and shallower ones with large leaves.
 CONTENDERS = {
-    "gbt_a": _UNSAMPLED(tree_count=20, max_depth=6, learning_rate=0.3, min_leaf_rows=1),
-    "gbt_b": _UNSAMPLED(tree_count=30, max_depth=4, learning_rate=0.1, min_leaf_rows=20),
+    "gbt_a": _UNSAMPLED(tree_count=100, max_depth=6, learning_rate=0.3, min_leaf_rows=1),
+    "gbt_b": _UNSAMPLED(tree_count=100, max_depth=5, learning_rate=0.1, min_leaf_rows=20),
 }
 
 

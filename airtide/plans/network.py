@@ -1,11 +1,17 @@
 """The network's mean series, and simple models of it."""
 
+from collections.abc import Mapping
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.models.arima import ArimaSpec, forecast_series
-from airtide.models.comparison import compare_models
+from airtide.models.arima import ArimaSpec, forecast_with_inputs
+from airtide.models.boosting import BoostingSpec
+from airtide.models.comparison import CONTENDERS, compare_models
+from airtide.models.inputs import OneHot
 from airtide.operators import analysis, network
+from airtide.sources.scratch import materialize
 from airtide.sources.tables import read_table
 
 
@@ -37,9 +43,24 @@ def weekday_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the network series with its weekday as indicators, of which the first is dropped."""
+    series = materialize(network_mean(spark, data_dir).drop("month_name"))
+    codes = OneHot.learn(series, ["day_name"], drop_first=True)
+    names = [row.category for row in codes.table.orderBy("code").collect()]
+    digits = vector_to_array(F.col("indicators")).cast("array<int>").cast("array<string>")
+    return codes.encode(series).select(
+        *series.columns,
+        F.lit(",".join(names)).alias("indicator_names"),
+        F.array_join(digits, ",").alias("indicators"),
+    )
+
+
+def model_comparison(
+    spark: SparkSession, data_dir: str, contenders: Mapping[str, BoostingSpec] = CONTENDERS
+) -> DataFrame:
     """Compare two boosted models of temperature, hour and weekday with the weekday mean."""
-    return compare_models(network.with_split(network_mean(spark, data_dir)))
+    return compare_models(network.with_split(network_mean(spark, data_dir)), contenders)
 
 
 def network_arima(
@@ -47,9 +68,10 @@ def network_arima(
 ) -> DataFrame:
     """Fit a seasonal ARIMA to the training period, and forecast the hours that follow it.
 
-    Beside each forecast stand its 95 percent interval and the level that was then measured.
+    Temperature and hour of day are further inputs. Beside each forecast stand its 95 percent
+    interval and the level that was then measured.
     """
-    split = network.with_split(_series(spark, data_dir))
+    split = network.with_split(network_mean(spark, data_dir))
     actual = split.select("measured_at", F.col("no2_level").alias("actual_no2"))
-    forecast = forecast_series(network.part(split, "train"), hours, spec)
+    forecast = forecast_with_inputs(network.part(split, "train"), hours, spec)
     return forecast.join(actual, "measured_at", "left")

@@ -31,3 +31,10 @@ SELECT measured_at, day_name, no2_level AS actual_no2,
        avg(no2_level) FILTER (split_name = 'train') OVER (PARTITION BY day_name) AS predicted_no2
 FROM ({_SPLIT_SERIES}) QUALIFY split_name = 'validation'
 """
+
+WEEKDAY_INDICATORS = f"""
+SELECT * EXCLUDE (month_name, names), coalesce(array_to_string(names, ','), '') AS indicator_names,
+       coalesce(array_to_string([(name = day_name)::INT FOR name IN names], ','), '') AS indicators
+FROM ({NETWORK_MEAN}),
+     (SELECT list_sort(list(DISTINCT day_name))[2:] AS names FROM ({NETWORK_MEAN}))
+"""

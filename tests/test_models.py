@@ -11,7 +11,7 @@ from airtide.errors import ShortHistoryError
 from airtide.models import arima
 from airtide.models.boosting import BoostedModel, BoostingSpec, Task
 from airtide.models.comparison import CONTENDERS, compare_models
-from airtide.models.inputs import OneHot, fill_missing, learn_medians
+from airtide.models.inputs import OneHot, TargetMeans, fill_missing, learn_medians
 from airtide.operators import network
 from airtide.sources.tables import literal_table
 from tests.builders import records, tuples
@@ -56,6 +56,33 @@ def test_indicators_follow_code_points_and_unseen_values_are_zeros(spark):
     ]
 
 
+def test_the_first_category_of_each_column_can_be_dropped(spark, capsys):
+    rows = literal_table(spark, [("a", "x"), ("b", "x"), ("c", "x")], "id string, kind string")
+    encoded = OneHot.learn(rows, ["kind", "id"], drop_first=True).encode(rows).orderBy("id")
+    assert [list(row.indicators.toArray()) for row in encoded.collect()] == [[0, 0], [1, 0], [0, 1]]
+    encoded.explain()
+    assert "json" not in capsys.readouterr().out.lower()
+    assert len(OneHot.learn(rows, ["kind"], drop_first=True).encode(rows).first().indicators) == 0
+
+
+def test_an_unseen_category_gets_the_mean_of_its_own_column(spark):
+    columns = "id string, kind string, y double"
+    training = literal_table(spark, [("a", "x", 0), ("a", "x", 0), ("b", "x", 6)], columns)
+    later = literal_table(spark, [("new", "other", None)], columns)
+    encoded = TargetMeans.learn(training, ["id", "kind"], "y").encode(later)
+    assert tuples(encoded, "id_code", "kind_code") == [(3, 2)]
+
+
+def test_a_fit_over_several_tasks_does_not_depend_on_the_parallelism(spark, configure, monkeypatch):
+    rows, predictions = planted(spark), []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        model = BoostedModel.fit(rows.repartition(cores), TASK, replace(SMALL, rows_per_task=90))
+        predictions.append(tuples(model.predict(rows, "p"), "id", "p"))
+    assert predictions[0] == [pytest.approx(row, rel=1e-9) for row in predictions[1]]
+
+
 @pytest.mark.parametrize("encoding", ["target_means", "one_hot"])
 def test_a_loaded_model_predicts_as_before_also_for_odd_rows(spark, tmp_path, encoding):
     model = BoostedModel.fit(planted(spark), TASK, replace(SMALL, encoding=encoding))
@@ -124,6 +151,19 @@ def test_seasonal_arima_beats_repeating_the_last_day_on_held_out_hours(spark):
     assert np.mean(covered) > 0.9
 
 
+def test_arima_uses_temperature_and_counts_from_the_last_row(spark):
+    random_numbers = np.random.default_rng(2)
+    warmth = random_numbers.normal(10, 5, 1500)
+    levels = [*(60 - 2 * warmth + random_numbers.normal(0, 0.5, 1500))[:-3].tolist(), *[None] * 3]
+    start = datetime(2024, 1, 1, 0, 30)
+    times = (start + timedelta(hours=hour) for hour in range(1500))
+    columns = "measured_at timestamp_ntz, no2_level double, temp_c double"
+    training = literal_table(spark, zip(times, levels, warmth.tolist()), columns)
+    (first,) = records(arima.forecast_with_inputs(training, 1))
+    assert (first["measured_at"], first["hours_ahead"]) == (start + timedelta(hours=1500), 1)
+    assert first["predicted_no2"] == pytest.approx(60 - 2 * warmth[-168::24].mean(), abs=1)
+
+
 def test_arima_refuses_a_series_that_is_too_short(spark):
     with pytest.raises(ShortHistoryError):
         arima.fit_arima(as_series(spark, [1.0] * 50))
