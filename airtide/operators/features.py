@@ -108,12 +108,29 @@ def _has_history(spec: FeatureSpec) -> Column:
     return reduce(and_, reached, unbroken)
 
 
+def history_aggregates(age: Column, value: Column, spec: FeatureSpec) -> list[Column]:
+    """The history inputs of one origin, as aggregates over its hours' ages and values."""
+
+    def aged(nearest: int, furthest: int) -> Column:
+        return F.when(age.between(nearest, furthest), value)
+
+    lags = [F.max(aged(lag, lag)).alias(name) for lag, name in spec.lag_columns.items()]
+    rolling = [
+        F.when(F.count(aged(1, size)) == size, statistic(aged(1, size))).alias(name)
+        for statistic, names in ((F.avg, spec.mean_columns), (F.stddev, spec.deviation_columns))
+        for size, name in names.items()
+    ]
+    return lags + rolling
+
+
 def at_horizon(name: str, horizon: int) -> str:
     """The column in which an origin holds its target or a baseline for one horizon."""
     return f"{name}_at_{horizon}h"
 
 
-def window_origins(readings: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def window_origins(
+    readings: DataFrame, spec: FeatureSpec = FeatureSpec(), spans: DataFrame | None = None
+) -> DataFrame:
     """One row per station and hour of its span, with all that the readings say about that origin.
 
     All horizons share this one pass; each has its own target and baseline columns, which
@@ -126,7 +143,7 @@ def window_origins(readings: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Da
             # The latest hour, not after the origin, that lies whole periods before the target.
             shifts[at_horizon(name, horizon)] = -horizon % period
     columns = {name: series.hours_ago("no2_ug_m3", hours) for name, hours in shifts.items()}
-    blocks = series.dense_blocks(readings, before=spec.lookback, after=max(spec.horizons))
+    blocks = series.dense_blocks(readings, spec.lookback, max(spec.horizons), spans)
     blocks = with_rolling_statistics(blocks, "no2_ug_m3", spec.mean_columns, spec.deviation_columns)
     blocks = blocks.withColumns({**columns, "has_history": _has_history(spec)})
     return as_origins(blocks).withColumns(calendar_columns(ORIGIN, spec.zone))
@@ -136,7 +153,8 @@ def sited_origins(
     readings: DataFrame, stations: DataFrame, spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """``window_origins`` with each station's type, altitude and position."""
-    return with_sites(window_origins(readings, spec), readings, stations).drop("block", "hour")
+    spans = materialize(series.station_spans(readings))
+    return with_sites(window_origins(readings, spec, spans), spans, stations).drop("block", "hour")
 
 
 def by_horizon(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:

@@ -8,6 +8,7 @@ from airtide.functions import clock
 from airtide.operators import series
 from airtide.operators.layers import POSITION_NAMES
 from airtide.schemas import ORIGIN
+from airtide.sources.scratch import materialize
 
 SITE_INPUTS = ["altitude_m", "station_longitude", "station_latitude"]
 UNKNOWN_TYPE = "unknown"
@@ -30,9 +31,9 @@ def _sites(stations: DataFrame) -> DataFrame:
     return renamed.select("station_id", *attributes)
 
 
-def with_sites(blocks: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
+def with_sites(blocks: DataFrame, spans: DataFrame, stations: DataFrame) -> DataFrame:
     """Add station attributes to blocks; they are null or 'unknown' for unlisted stations."""
-    sited = series.join_stations(blocks, readings, _sites(stations))
+    sited = series.join_stations(blocks, spans, _sites(stations))
     return sited.fillna({"station_type": UNKNOWN_TYPE})
 
 
@@ -52,5 +53,6 @@ def as_origins(blocks: DataFrame) -> DataFrame:
 def build_panel(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's every hour from its first to its last reading; gaps are null."""
     require_readings(readings)
-    sited = with_sites(as_origins(series.dense_blocks(readings)), readings, stations)
+    spans = materialize(series.station_spans(readings))
+    sited = with_sites(as_origins(series.dense_blocks(readings, spans=spans)), spans, stations)
     return sited.select("station_id", ORIGIN, "no2_ug_m3", "station_type", *SITE_INPUTS)

@@ -74,25 +74,25 @@ def station_spans(readings: DataFrame) -> DataFrame:
     )
 
 
-def station_blocks(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """The blocks of each station's span, with the first and last hour that each one reaches."""
+def station_blocks(spans: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The blocks of ``station_spans``, with the first and last hour that each one reaches."""
     first, last, start = F.col("first_hour"), F.col("last_hour"), F.col("block") * BLOCK_HOURS
     numbers = F.explode(F.sequence(block_of(first), block_of(last)))
-    return station_spans(readings).withColumn("block", numbers).select(
+    return spans.withColumn("block", numbers).select(
         *BLOCK_KEY,
         F.greatest(first, start - before).alias("first_hour"),
         F.least(last, start + (BLOCK_HOURS - 1 + after)).alias("last_hour"),
     )
 
 
-def join_stations(blocks: DataFrame, readings: DataFrame, per_station: DataFrame) -> DataFrame:
-    """Left join a table with one row per station to the blocks made from ``readings``.
+def join_stations(blocks: DataFrame, spans: DataFrame, per_station: DataFrame) -> DataFrame:
+    """Left join a table with one row per station to the blocks of these ``station_spans``.
 
     The table is matched to the list of blocks, and that list to the rows on the blocks' own key.
     So the hourly rows stay where their windows left them, however many stations there are. Without
     the hint Spark might broadcast those rows, whose number it underestimates after a generator.
     """
-    per_block = station_blocks(readings).select(*BLOCK_KEY).join(per_station, "station_id")
+    per_block = station_blocks(spans).select(*BLOCK_KEY).join(per_station, "station_id")
     return blocks.join(per_block.hint("shuffle_hash"), BLOCK_KEY, "left")
 
 
@@ -100,7 +100,7 @@ def hour_grid(readings: DataFrame) -> DataFrame:
     """Every ``hour`` of each station's span."""
     # Each block is about to grow into thousands of rows, which adaptive execution cannot foresee.
     partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = station_blocks(readings).repartition(partitions, *BLOCK_KEY)
+    blocks = station_blocks(station_spans(readings)).repartition(partitions, *BLOCK_KEY)
     hours = F.sequence("first_hour", "last_hour")
     return blocks.select("station_id", F.explode(hours).alias("hour"))
 
@@ -112,15 +112,18 @@ def into_blocks(hours: DataFrame, before: int, after: int) -> DataFrame:
     return hours.withColumn("block", F.explode(reached))
 
 
-def dense_blocks(readings: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+def dense_blocks(
+    readings: DataFrame, before: int = 0, after: int = 0, spans: DataFrame | None = None
+) -> DataFrame:
     """Blocks with a row for every hour of a station's span, so that a row offset is an hour offset.
 
     Gaps are null and never filled. Each reading is followed by the empty hours up to the next one,
     which avoids shuffling and joining a grid of all hours; a fence just outside each end of a
-    block does the same for gaps that reach its edges.
+    block does the same for gaps that reach its edges. Pass ``spans`` if they are at hand.
     """
+    spans = station_spans(readings) if spans is None else spans
     ends = F.explode(F.array(F.col("first_hour") - 1, F.col("last_hour") + 1))
-    fences = station_blocks(readings, before, after).select(*BLOCK_KEY, ends.alias("hour"))
+    fences = station_blocks(spans, before, after).select(*BLOCK_KEY, ends.alias("hour"))
     sparse = into_blocks(hourly_means(readings), before, after)
     hour, value = F.col("hour"), F.col("no2_ug_m3")
     stretches = sparse.unionByName(fences, allowMissingColumns=True).select(

@@ -32,7 +32,8 @@ def decompose(readings: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
 
     departure = value - F.col("trend")
     seasonal = F.col("cycle")[F.col("local_hour")]
-    return series.join_stations(hours, readings, _daily_cycles(hours, departure)).select(
+    cycles = _daily_cycles(hours, departure)
+    return series.join_stations(hours, series.station_spans(readings), cycles).select(
         "station_id",
         "observed_at",
         value,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airtide.functions import clock
 from airtide.functions.text import is_marker, to_number, to_whole_number, trimmed
-from airtide.operators.dedup import keep_last
 from airtide.operators.reshape import with_evaluated
 from airtide.schemas import (
     BASE_FIELDS,
@@ -70,24 +69,30 @@ def is_placed() -> Column:
     return F.col("station_id").isNotNull() & F.col("local_date").isNotNull()
 
 
+def _explode_hours(days: DataFrame, slots: str, slot: str, zone: str) -> DataFrame:
+    """One row per element of a local day's array, with ``local_hour`` and ``observed_at``."""
+    date, hour = F.col("local_date"), F.col("local_hour")
+    # Every day has 24 slots. The outer form spares the test for empty arrays that Spark would add.
+    elements = F.posexplode_outer(slots).alias("local_hour", slot)
+    hours = days.withColumn("_day_start", clock.steady_day_start(date, zone)).select("*", elements)
+    observed_at = F.coalesce(
+        clock.plus_hours("_day_start", hour), clock.local_hour_start(date, hour, zone)
+    )
+    return hours.withColumn("observed_at", observed_at)
+
+
 def explode_slots(lines: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Turn each parsed line into 24 rows; slot 1 is the local hour from midnight.
 
     ``observed_at`` is null without a real date and in the hour that summer time skips.
     """
     kept = [name for name in lines.columns if name not in ("values", "flags")]
-    date, hour = F.col("local_date"), F.col("local_hour")
-    # Every line has 24 slots. The outer form spares the test for empty arrays that Spark would add.
-    values = F.posexplode_outer("values").alias("local_hour", "raw_value")
-    slots = lines.withColumn("_day_start", clock.steady_day_start(date, zone)).select("*", values)
-    observed_at = F.coalesce(
-        clock.plus_hours("_day_start", hour), clock.local_hour_start(date, hour, zone)
-    )
-    return slots.select(
+    hour = F.col("local_hour")
+    return _explode_hours(lines, "values", "raw_value", zone).select(
         *kept,
         (hour + 1).alias("slot"),
         "local_hour",
-        observed_at.alias("observed_at"),
+        "observed_at",
         "raw_value",
         F.get("flags", hour).alias("raw_flag"),
         to_number(F.col("raw_value")).alias("reading"),
@@ -126,16 +131,29 @@ def valid_readings(
 ) -> DataFrame:
     """One reading per station-hour: the valid slot of the last line in ``order``.
 
-    Invalid slots are dropped first, so they never displace an earlier valid one.
+    Invalid slots never displace an earlier valid one. Each slot's winner is picked while a day is
+    still one row, so 24 times fewer rows are sorted and shuffled than there are readings.
     """
-    valid = explode_slots(lines, zone).where(slot_defect().isNull())
-    readings = valid.select(
+
+    def if_valid(value: Column, flag: Column) -> Column:
+        return F.when(is_marker(flag, VALID_FLAG), to_number(value))
+
+    def winner(hour: int) -> Column:
+        reading = F.col("readings")[hour]
+        return F.max(F.when(reading >= 0, F.struct(*order, reading.alias("no2_ug_m3"))))
+
+    placed = lines.where(is_placed())
+    placed = with_evaluated(placed, "readings", F.zip_with("values", "flags", if_valid))
+    winners = F.array(*map(winner, range(len(VALUE_FIELDS)))).alias("winners")
+    days = placed.groupBy("station_id", "local_date").agg(winners)
+    slots = _explode_hours(days, "winners", "winner", zone)
+    return slots.where("winner IS NOT NULL AND observed_at IS NOT NULL").select(
         *STATION_HOUR,
-        F.col("reading").alias("no2_ug_m3"),
+        "winner.no2_ug_m3",
         F.year("local_date").alias("source_year"),
-        *order,
+        *(f"winner.{name}" for name in order),
+        F.lit(VALID_FLAG).alias("validity"),
     )
-    return keep_last(readings, STATION_HOUR, order).withColumn("validity", F.lit(VALID_FLAG))
 
 
 def normalize(wide: DataFrame, zone: str = clock.LOCAL_ZONE, year: int | None = None) -> DataFrame:

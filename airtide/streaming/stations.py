@@ -1,12 +1,12 @@
 """The state of each station: its newest model inputs and its unbroken reporting periods."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtide.functions.clock import hour_number, hour_start
 from airtide.operators import series
-from airtide.operators.features import FeatureSpec
+from airtide.operators.features import FeatureSpec, history_aggregates
 from airtide.schemas import ORIGIN
 from airtide.sources.scratch import cached
 from airtide.sources.store import Store
@@ -40,18 +40,10 @@ def _unpack(packed: DataFrame) -> DataFrame:
 
 
 def _features_at_newest(packed: DataFrame, spec: FeatureSpec) -> DataFrame:
-    def reading(nearest: int, furthest: int) -> Column:
-        age = F.col("newest") - F.col("hour")
-        return F.when(age.between(nearest, furthest), F.col("total") / F.col("count"))
-
-    lags = [F.max(reading(lag, lag)).alias(name) for lag, name in spec.lag_columns.items()]
-    rolling = [
-        F.when(F.count(reading(1, size)) == size, statistic(reading(1, size))).alias(name)
-        for statistic, names in ((F.avg, spec.mean_columns), (F.stddev, spec.deviation_columns))
-        for size, name in names.items()
-    ]
+    age, value = F.col("newest") - F.col("hour"), F.col("total") / F.col("count")
     origins = _unpack(packed).groupBy("station_id", hour_start(F.col("newest")).alias(ORIGIN))
-    features = origins.agg(F.max(reading(0, 0)).alias("no2_ug_m3"), *lags, *rolling)
+    newest_value = F.max(F.when(age == 0, value)).alias("no2_ug_m3")
+    features = origins.agg(newest_value, *history_aggregates(age, value, spec))
     return features.withColumn("is_complete", ~F.exists(F.array(*spec.history_inputs), F.isnull))
 
 

@@ -58,6 +58,18 @@ def test_all_feature_windows_share_one_shuffle_of_the_hourly_rows(spark, small_t
     assert "source_file" not in plan
 
 
+@pytest.mark.parametrize("query", [features.hourly_panel, features.feature_frame])
+def test_station_spans_are_not_computed_again_for_fences_and_sites(
+    spark, small_tables, plan_of, query
+):
+    assert plan_of(query(spark, small_tables)).count("no2_readings.parquet") == 1
+
+
+def test_readings_are_deduplicated_as_days(spark, small_tables, plan_of):
+    plan = plan_of(ingestion.normalize_readings(spark, small_tables))
+    assert shuffle_keys(plan) == [("station_id", "local_date")]
+
+
 def test_windows_that_a_query_does_not_select_are_not_computed(spark, small_tables, plan_of):
     assert "no2_roll" not in plan_of(features.feature_coverage(spark, small_tables))
 
