@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.operators import monitoring
+from airtide.operators import hindsight, monitoring
 from airtide.operators.monitoring import ACTUAL
 from airtide.operators.profiling import summarize_data
 from airtide.operators.scoring import PREDICTION, median_station, rank_stations
@@ -50,6 +50,16 @@ def median_error_station(spark: SparkSession, data_dir: str, horizon: int = 24)
     )
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each run's history inputs from the loads it had, and count what changed later."""
+    return hindsight.features_as_known(*_inputs(spark, data_dir))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each forecast a 95 percent interval from earlier errors, and see whether it held."""
+    return hindsight.with_intervals(*_inputs(spark, data_dir))
+
+
 def data_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write one row on how much data stands behind the report, as JSON, and return it."""
     forecasts, readings = _inputs(spark, data_dir)

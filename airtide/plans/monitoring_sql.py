@@ -60,3 +60,43 @@ SELECT count(*) AS observation_rows, count(DISTINCT (station_id, observed_at)) A
        (SELECT count(DISTINCT station_id) FROM issued_forecasts) AS forecast_stations
 FROM no2_readings
 """
+
+_KNOWN_INPUTS = {
+    **{f"no2_lag_{n}h": f"max(known) FILTER (age = {n})" for n in (1, 2, 3, 24, 48, 72, 168)},
+    **{
+        f"no2_roll_{name}_{n}h": f"""if(count(known) FILTER (age <= {n}) = {n},
+                                        {statistic}(known) FILTER (age <= {n}), NULL)"""
+        for name, statistic in (("mean", "avg"), ("std", "stddev_samp"))
+        for n in (3, 24, 168)
+    },
+}
+
+FEATURES_AS_KNOWN = f"""
+SELECT station_id, prediction_created_at, generated_at,
+       {", ".join(f"{value} AS {name}" for name, value in _KNOWN_INPUTS.items())},
+       count(known) = 168 AS is_complete, count(known) AS known_hours,
+       count(final) FILTER (known IS NULL) AS late_hours,
+       count(*) FILTER (abs(known - final) > 1e-6) AS revised_hours
+FROM (SELECT f.*, date_diff('hour', observed_at, prediction_created_at) AS age,
+             avg(no2_ug_m3) FILTER (ingested_at <= generated_at) AS known, avg(no2_ug_m3) AS final
+      FROM (SELECT DISTINCT station_id, prediction_created_at, generated_at FROM issued_forecasts) f
+      LEFT JOIN no2_readings r ON r.station_id = f.station_id
+           AND observed_at < prediction_created_at
+           AND observed_at >= prediction_created_at - INTERVAL 168 HOURS
+      GROUP BY ALL)
+GROUP BY station_id, prediction_created_at, generated_at
+"""
+
+FORECAST_INTERVALS = f"""
+SELECT * EXCLUDE (errors, error, margin), predicted_no2_ug_m3 - margin AS lower_95,
+       predicted_no2_ug_m3 + margin AS upper_95, abs(error) - margin < 1e-9 AS covered
+FROM (SELECT *, errors[(19 * (error_count + 1) + 19) // 20] AS margin
+      FROM (SELECT f.station_id, f.prediction_created_at, f.horizon_hours, f.model_version,
+                   f.target_at, f.predicted_no2_ug_m3, f.actual AS actual_no2_ug_m3, f.error,
+                   count(p.error) AS error_count, list_sort(list(abs(p.error))) AS errors
+            FROM ({SCORED_FORECASTS}) f LEFT JOIN ({SCORED_FORECASTS}) p
+              ON p.station_id = f.station_id AND p.horizon_hours = f.horizon_hours
+                 AND p.target_at < f.prediction_created_at
+                 AND p.target_at >= f.prediction_created_at - INTERVAL 1008 HOURS
+            GROUP BY ALL))
+"""

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.operators import checks, flags, profiling, series
+from airtide.operators import checks, flags, health, profiling, series
 from airtide.operators.reshape import union_all
 from airtide.plans.defaults import RUN_TIME
 from airtide.plans.warehouse import staged_readings
@@ -100,3 +100,9 @@ def pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct stations, hours and station-hours per year, without shuffling the rows."""
     return profiling.estimate_coverage(read_table(spark, data_dir, "no2_readings"))
+
+
+def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which stations are silent, stale or stuck, and whose readings are late or revised."""
+    tables = (read_table(spark, data_dir, name) for name in ("no2_readings", "stations"))
+    return health.station_health(*tables)

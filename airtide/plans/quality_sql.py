@@ -131,3 +131,29 @@ SELECT pollutant_code, count(*) AS line_count, count(DISTINCT station_id) AS sta
        100 * count(*) / sum(count(*)) OVER () AS share_pct
 FROM ({WIDE_LINES}) GROUP BY pollutant_code
 """
+
+STATION_HEALTH = """
+WITH hours AS (
+    SELECT station_id, epoch(observed_at)::BIGINT // 3600 AS hour,
+           arg_max_null(usable, ingested_at) AS value, count(usable) > 0 AS was_usable,
+           count(DISTINCT ingested_at) AS loads,
+           (epoch_us(min(ingested_at)) - epoch_us(observed_at)) / 3.6e9 AS delay
+    FROM (SELECT *, if(validity = 'V' AND no2_ug_m3 >= 0, no2_ug_m3, NULL) AS usable
+          FROM no2_readings) GROUP BY station_id, observed_at),
+changes AS (
+    SELECT *, coalesce(value = lag(value) OVER w AND hour = lag(hour) OVER w + 1, false) AS stays
+    FROM hours WINDOW w AS (PARTITION BY station_id ORDER BY hour)),
+runs AS (
+    SELECT *, hour + 1 - max(hour) FILTER (NOT stays) OVER (PARTITION BY station_id ORDER BY hour)
+              AS flat FROM changes)
+SELECT station_id, count(hour) AS loaded_hours, count(value) AS usable_hours,
+       count(*) FILTER (loads > 1) AS reloaded_hours,
+       count(*) FILTER (was_usable AND value IS NULL) AS withdrawn_hours,
+       coalesce(max(flat) FILTER (value IS NOT NULL), 0) AS longest_flat_hours,
+       any_value(newest) - max(hour) FILTER (value IS NOT NULL) AS hours_behind,
+       coalesce(hours_behind > 336, true) AS is_stale,
+       median(delay) AS median_delay_hours, max(delay) AS max_delay_hours
+FROM runs FULL JOIN (SELECT station_id FROM stations WHERE measures_no2) USING (station_id),
+     (SELECT max(hour) AS newest FROM hours WHERE value IS NOT NULL)
+GROUP BY ALL
+"""

@@ -1,15 +1,23 @@
 """What drives the stations' NO2: weather, the daily cycle and the long-run level."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.functions.clock import local_hour
 from airtide.operators import layers, statistics, trends
+from airtide.operators.special_days import FIXED_HOLIDAYS, contrast_special_days
 from airtide.plans.warehouse import staged_readings, staged_stations, station_daily, station_hourly
 from airtide.schemas import WEATHER_VARIABLES
 from airtide.sources.tables import read_table
 
 
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings, stations = staged_readings(spark, data_dir), staged_stations(spark, data_dir)
+    return layers.observation_facts(readings, stations)
+
+
 def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each station's NO2 moves with the same hour's weather.
 
@@ -33,8 +41,12 @@ def adjusted_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate NO2 quartiles by station type and local hour, the data behind box plots."""
-    facts = layers.observation_facts(
-        staged_readings(spark, data_dir), staged_stations(spark, data_dir)
-    )
     hour = local_hour("observed_at").alias("local_hour")
-    return statistics.box_plots(facts, ["station_type", hour])
+    return statistics.box_plots(_facts(spark, data_dir), ["station_type", hour])
+
+
+def special_day_contrast(
+    spark: SparkSession, data_dir: str, special: Sequence[str] = FIXED_HOLIDAYS
+) -> DataFrame:
+    """Compare each station's NO2 on special days with the same weekday in the weeks around."""
+    return contrast_special_days(_facts(spark, data_dir), special)

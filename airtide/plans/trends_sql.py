@@ -30,3 +30,18 @@ SELECT station_id, t AS observed_at, y AS no2_ug_m3, trend, seasonal,
        y - trend - seasonal AS remainder
 FROM hours JOIN cycles USING (station_id, local_hour)
 """
+
+SPECIAL_DAY_CONTRAST = f"""
+WITH days AS (
+    SELECT station_id, (observed_at AT TIME ZONE 'CET')::DATE AS local_date,
+           strftime(local_date, '%m-%d')
+               IN ('01-01', '05-01', '08-15', '11-01', '12-25') AS special,
+           count(*) AS value_count, avg(no2_ug_m3) AS mean_no2
+    FROM ({STATION_HOURLY}) WHERE no2_ug_m3 IS NOT NULL GROUP BY station_id, local_date)
+SELECT *, 100 * (mean_no2 - normal_mean_no2) / nullif(normal_mean_no2, 0) AS change_pct
+FROM (SELECT s.* EXCLUDE (special), count(n.mean_no2) AS normal_days,
+             avg(n.mean_no2) AS normal_mean_no2
+      FROM days s LEFT JOIN days n ON n.station_id = s.station_id AND NOT n.special
+           AND abs(n.local_date - s.local_date) IN (7, 14, 21, 28)
+      WHERE s.special GROUP BY ALL)
+"""
