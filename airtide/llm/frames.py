@@ -1,6 +1,7 @@
 """DataFrame steps that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from airtide.sources.scratch import checkpoint
 SALTS = 64
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -18,13 +20,14 @@ def settle(rows: DataFrame) -> DataFrame:
     An operator of several phases then needs disk for its largest phase, not for their sum.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame takes the setting over when it is made.
-        releasing = rows.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with _CHANGING_SETTINGS:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame takes the setting over when it is made.
+            releasing = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
     return checkpoint(releasing)
 
 
