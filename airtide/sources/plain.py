@@ -2,7 +2,7 @@
 
 New files are written beside the table and then renamed into place, a whole folder at a time, so a
 reader never sees half a folder or two versions together. What they replace is kept beside the
-table in ``_superseded``. A job that stops between the two renames is completed by running it again.
+table in ``_superseded``. If a job is killed between the two renames, running it again completes it.
 """
 
 import json
@@ -55,11 +55,13 @@ class PlainTable(FileTable):
 
         If a partition value in ``required`` gets no rows, the table stays as it was.
         """
-        drafts = self._partitions(self._draft(rows, required))
+        draft = self._draft(rows, required)
+        written = self._partitions(draft)
         self._describe(self.path, rows)
-        targets = [f"{self.path}/{self.partitioning.name}={value}" for value in drafts]
-        for draft, target in zip(drafts.values(), targets):
-            self._swap(draft, target)
+        targets = [f"{self.path}/{self.partitioning.name}={value}" for value in written]
+        for folder, target in zip(written.values(), targets):
+            self._swap(folder, target)
+        Folder(self.spark, draft).remove()
         return self._read_files(targets, self.schema or rows.schema)
 
     def _beside(self, purpose: str) -> str:
@@ -77,8 +79,12 @@ class PlainTable(FileTable):
             target.create_text(_SCHEMA_FILE, (self.schema or rows.schema).json())
 
     def _swap(self, draft: str, target: str) -> None:
-        earlier = Folder(self.spark, target)
-        if earlier.has(""):
-            name = f"{uuid.uuid4().hex[:12]}-{target.rpartition('/')[2]}"
-            earlier.move_to(f"{self._beside('_superseded')}/{name}")
-        Folder(self.spark, draft).move_to(target)
+        kept = f"{self._beside('_superseded')}/{uuid.uuid4().hex[:12]}-{target.rpartition('/')[2]}"
+        if replaces := Folder(self.spark, target).has(""):
+            Folder(self.spark, target).move_to(kept)
+        try:
+            Folder(self.spark, draft).move_to(target)
+        except BaseException:
+            if replaces:
+                Folder(self.spark, kept).move_to(target)
+            raise

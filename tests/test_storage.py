@@ -167,7 +167,7 @@ def test_a_reload_without_rows_keeps_the_old_year(spark, store):
     assert values(store.readings_by_year) == [("old", 1)]
 
 
-def test_a_stopped_reload_shows_no_half_year_and_a_rerun_ends_it(spark, store, monkeypatch):
+def test_a_stopped_reload_keeps_the_old_year_and_a_rerun_ends_it(spark, store, monkeypatch):
     store.readings_by_year.replace(loads(spark, load("old", 0, 1.0), load("kept", -9, 2.0)))
     revised, move = wide_records(spark, wide_line(day="2024-01-01")), Folder.move_to
 
@@ -179,7 +179,7 @@ def test_a_stopped_reload_shows_no_half_year_and_a_rerun_ends_it(spark, store, m
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "move_to", stop_before_the_draft)
         ingestion.reload_year(store, revised, 2024, RUN_TIME)
-    assert values(store.readings_by_year) == [("kept", 2)]
+    assert values(store.readings_by_year) == [("kept", 2), ("old", 1)]
     ingestion.reload_year(store, revised, 2024, RUN_TIME)
     as_any_reader = spark.read.parquet(f"{store.root}/air_quality")
     assert tuples(as_any_reader.groupBy("year").count()) == [(2023, 1), (2024, 24)]
