@@ -160,13 +160,16 @@ def sited_origins(
 def by_horizon(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """One row per origin and horizon, with ``target_at``, the target and the baselines."""
     outlooks = [
-        F.struct(
+        [
             F.lit(horizon).alias("horizon_hours"),
             *(F.col(at_horizon(name, horizon)).alias(name) for name in (TARGET, *spec.baselines)),
-        )
+        ]
         for horizon in spec.horizons
     ]
-    rows = origins.select("*", F.inline(F.array(*outlooks))).drop(*outlook_columns(spec))
+    # A single horizon stays a projection, through which filters on its columns reach the scan.
+    stacked = F.inline(F.array(*(F.struct(*outlook) for outlook in outlooks)))
+    added = outlooks[0] if len(outlooks) == 1 else [stacked]
+    rows = origins.select("*", *added).drop(*outlook_columns(spec))
     return rows.withColumn("target_at", clock.plus_hours(ORIGIN, F.col("horizon_hours")))
 
 

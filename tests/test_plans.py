@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from airtide.jobs.training import FULL, prepare_rows
 from airtide.operators import joins, series
 from airtide.plans import analysis, features, ingestion, monitoring, quality, trends, warehouse
 from tests.builders import hourly, stations, tuples
@@ -52,6 +53,13 @@ def test_nothing_that_grows_is_broadcast_gathered_or_sent_to_python(
     assert not re.search(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys=\[\])", plan)
 
 
+def test_a_fit_scans_only_the_columns_of_its_own_horizon(spark, small_tables, plan_of):
+    rows = prepare_rows(*features.forecasting_inputs(spark, small_tables), FULL.features)
+    plan = plan_of(rows.where("horizon_hours = 24"))
+    assert plan.count("FileScan") == 1
+    assert set(re.findall(r"_at_(\d+)h", plan)) == {"24"}
+
+
 def test_all_feature_windows_share_one_shuffle_of_the_hourly_rows(spark, small_tables, plan_of):
     plan = plan_of(features.history_features(spark, small_tables))
     assert sorted(key[1:] for key in shuffle_keys(plan)) == [(), ("block",), ("hour",)]
