@@ -17,7 +17,9 @@ _UNSAMPLED = partial(BoostingSpec, row_share=1.0, column_share=1.0, encoding="on
 # The customary defaults: deep trees that learn fast, and shallower ones with large leaves.
 CONTENDERS = {
     "gbt_a": _UNSAMPLED(tree_count=100, max_depth=6, learning_rate=0.3, min_leaf_rows=1),
-    "gbt_b": _UNSAMPLED(tree_count=100, max_depth=5, learning_rate=0.1, min_leaf_rows=20),
+    "gbt_b": _UNSAMPLED(
+        tree_count=100, max_depth=5, learning_rate=0.1, min_leaf_rows=20, l2_penalty=0.0
+    ),
 }
 
 
