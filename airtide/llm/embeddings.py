@@ -27,6 +27,7 @@ from airtide.llm.frames import (
 )
 from airtide.llm.itq import FILTER_BITS, CodeIndex, fit_index
 from airtide.llm.texts import lists
+from airtide.operators.joins import lookup
 
 _VECTORS_AT_ONCE = 1_024
 
@@ -118,15 +119,16 @@ def _followers(nodes: DataFrame, index: CodeIndex, spec: EmbeddingSpec) -> DataF
     entries = settle(nodes.select("node", code.alias("code")))
     entries = entries.select("node", "code.low", "code.high", F.explode("code.buckets"))
     entries = entries.toDF("node", "low", "high", "bucket")
-    summary = [F.min("node").alias("leader"), F.count("*").alias("size")]
-    shared = settle(with_group_summary(entries, ["bucket"], summary, ["node"], F.col("size") > 1))
-    # A bucket too large for one task skips the Hamming filter, and is reranked whole.
-    is_small = F.col("size") <= spec.block_vectors
-    small = shared.where(is_small).groupBy("bucket")
+    # A bucket too large for one task skips the Hamming filter, and is reranked whole. Such buckets
+    # are few and are looked up, so that only the other entries are shuffled, and only once.
+    sizes = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    crowded = settle(sizes.where(F.col("size") > spec.block_vectors).drop("size"))
+    entries = lookup(entries, crowded, "bucket")
+    small = entries.where("leader IS NULL").groupBy("bucket")
     small = small.agg(F.collect_list(F.struct("node", "low", "high")).alias("members"))
     close = small.select(F.filter("members", has_partner).node.alias("nodes"))
     close = close.select(F.array_min("nodes").alias("leader"), F.explode("nodes").alias("node"))
-    followers = close.union(shared.where(~is_small).select("leader", "node"))
+    followers = close.union(entries.where("leader IS NOT NULL").select("leader", "node"))
     return followers.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
 
 
