@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits shares at
 least ``m + 1 - q * (k + 1)`` q-grams with its occurrence, and these lie on ``k + 1`` neighbouring
-diagonals. Shared q-grams are therefore counted in overlapping bands of diagonals. Only a band that
-reaches the bound can hold an occurrence, and an alignment within that band decides whether it does.
+diagonals. Shared q-grams are therefore counted in overlapping bands of diagonals, in a window of a
+passage's length that slides along the whole item. Only where the count reaches the bound can a
+passage occur, and an alignment within that band decides whether it does.
 See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a
 given length" (2006). The filter loses nothing.
 """
@@ -33,6 +34,7 @@ from airtide.llm.texts import (
 
 _LONGEST_GRAM = 8
 _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PLACE_BITS = (1 << 32) - 1
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
 _SLICE_BYTES = 1 << 20
@@ -43,8 +45,8 @@ _MATCHES = "array<struct<item_id: long, n_passages: int, edits: int>>"
 class ContaminationSpec:
     """What counts as an occurrence of a benchmark item.
 
-    Texts are compared without regard to case, punctuation and spacing. An item is cut into
-    passages of ``passage_chars`` characters that overlap by half; a shorter item is one passage.
+    Texts are compared without regard to case, punctuation and spacing. Any ``passage_chars``
+    consecutive characters of an item, from any offset, are a passage; a shorter item is one.
     A passage occurs where at most ``edit_percent`` of its characters must be inserted, deleted or
     replaced. Items of fewer than ``least_chars`` characters occur by chance, and are no evidence.
 
@@ -69,8 +71,8 @@ def mark_contamination(
 ) -> DataFrame:
     """Add the ``matches`` of each whole ``text`` with ``benchmark`` (``item_id``, ``text``).
 
-    A match has the ``item_id``, the number of the item's passages that occur, and the fewest
-    ``edits`` that one of them needs. Matches are in the order of their ids, and items with the
+    A match has the ``item_id``, the number of the item's offsets whose passage occurs, and the
+    fewest ``edits`` that one needs. Matches are in the order of their ids, and items with the
     same text all match. Repeated benchmark rows count once; an item without an id matches as null.
 
     A null or empty text matches nothing, on either side, and so does an empty benchmark. Every row
@@ -107,35 +109,31 @@ class _Searcher:
 
     @cached_property
     def _indexes(self) -> list[tuple[np.ndarray, "GramIndex"]]:
-        """One index per q-gram length, with the item of each of its passages.
+        """One index per q-gram length, with the row of each of its items.
 
-        A passage takes the longest q-grams of which an occurrence is sure to keep one.
+        An item takes the longest q-grams of which an occurrence of a passage is sure to keep one.
         """
         spec = self._spec
         chars, offsets = folded_characters(self._items.value["text"].combine_chunks())
         sizes = np.diff(offsets) - 1
-        stride = max(spec.passage_chars // 2, 1)
-        spare = np.maximum(sizes - spec.passage_chars, 0)
-        counts = np.where(sizes < spec.least_chars, 0, -(-spare // stride) + 1)
-        items = np.repeat(np.arange(len(sizes)), counts)
-        shifts = np.minimum(stride * ranges(np.zeros_like(counts), counts), spare[items])
-        starts, lengths = offsets[items] + shifts, np.minimum(sizes[items], spec.passage_chars)
+        items = np.flatnonzero(sizes >= spec.least_chars)
+        starts, sizes = offsets[items], sizes[items]
+        lengths = np.minimum(sizes, spec.passage_chars)
         budgets = lengths * spec.edit_percent // 100
         grams = np.minimum(lengths // (budgets + 1), _LONGEST_GRAM)
         members = {q: grams == q for q in np.unique(grams).tolist()}
         return [
-            (items[own], GramIndex(chars, starts[own], lengths[own], budgets[own], q))
+            (items[own], GramIndex(chars, starts[own], sizes[own], lengths[own], budgets[own], q))
             for q, own in members.items()
         ]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         chars, offsets = folded_characters(texts)
-        found: dict[tuple[int, int], dict[int, int]] = {}
-        for items, index in self._indexes:
-            for text, passage, edits in index.occurrences(chars, offsets):
-                passages = found.setdefault((text, int(items[passage])), {})
-                passages[passage] = min(edits, passages.get(passage, edits))
-        rows = [(*key, len(found[key]), min(found[key].values())) for key in sorted(found)]
+        rows = sorted(
+            (text, items[item], n_passages, edits)
+            for items, index in self._indexes
+            for text, item, n_passages, edits in index.matches(chars, offsets)
+        )
         owners, items, n_passages, edits = np.array(rows, np.int32).reshape(-1, 4).T
         item_ids = self._items.value["item_id"].take(items).combine_chunks()
         columns = [item_ids, pa.array(n_passages), pa.array(edits)]
@@ -144,7 +142,10 @@ class _Searcher:
 
 
 class GramIndex:
-    """Where each q-gram stands in some passages of ``chars``, which each have an edit budget.
+    """Where each q-gram stands in some items of ``chars``, given by ``starts`` and ``sizes``.
+
+    Each item has a length and an edit budget for its passages. A passage is named by the place in
+    ``chars`` at which it starts, and a diagonal is a position in the texts less such a place.
 
     Q-grams are told apart by a hash. A collision adds a hit, which can only keep a band.
     """
@@ -153,44 +154,58 @@ class GramIndex:
         self,
         chars: np.ndarray,
         starts: np.ndarray,
+        sizes: np.ndarray,
         lengths: np.ndarray,
         budgets: np.ndarray,
         q: int,
     ):
         self._chars, self._starts, self._lengths, self._budgets = chars, starts, lengths, budgets
+        self._last_starts = starts + sizes - lengths
         self._q = q
         self._needed = lengths + 1 - q * (budgets + 1)
         # A band is two strips wide and bands overlap by one, so one holds any budget's diagonals.
         self._strip = int(budgets.max()) + 1
         self._longest = int(lengths.max())
-        counts = lengths - q + 1
-        self._slot_bits = min(int(counts.sum()).bit_length() + 3, 23)
-        slots = self._slots(chars)[ranges(starts, counts)]
-        order = np.argsort(slots)
-        self._passages = np.repeat(np.arange(len(starts), dtype=np.int32), counts)[order]
-        self._places = ranges(np.zeros_like(counts), counts).astype(np.int16)[order]
-        sizes = np.bincount(slots, minlength=1 << self._slot_bits)
-        self._is_used, self._entries = sizes > 0, offsets_of(sizes).astype(np.int32)
-
-    def occurrences(self, chars: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, passage, edits)`` for each band in which a passage occurs within its budget."""
-        for passages, diagonals in self.candidate_bands(chars):
-            # A band may run across the bounds of texts; it is tried in each of them.
-            reach = diagonals + self._lengths[passages] + 2 * self._strip
-            first = np.searchsorted(offsets[1:], diagonals, side="right")
-            counts = np.searchsorted(offsets[:-1], reach) - first
-            texts = ranges(first, counts)
-            passages, diagonals = np.repeat(passages, counts), np.repeat(diagonals, counts)
-            for low in range(0, len(texts), _BANDS_AT_ONCE):
-                text, passage, diagonal = (
-                    values[low : low + _BANDS_AT_ONCE] for values in (texts, passages, diagonals)
-                )
-                edits = self._align(chars, passage, diagonal, offsets[text], offsets[text + 1])
-                fits = edits <= self._budgets[passage]
-                yield from zip(text[fits].tolist(), passage[fits].tolist(), edits[fits].tolist())
-
-    def candidate_bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and lowest diagonals of the bands that reach the lemma's bound."""
+        self._item_at = np.zeros(len(chars), np.int32)
+        self._item_at[ranges(starts, sizes)] = np.repeat(np.arange(len(starts)), sizes)
+        places = ranges(starts, sizes - q + 1)
+        self._slot_bits = min(len(places).bit_length() + 4, 23)
+        slots = self._slots(chars)[places]
+        self._places = places.astype(np.int32)[np.argsort(slots)]
+        counts = np.bincount(slots, minlength=1 << self._slot_bits)
+        self._is_used, self._entries = counts > 0, offsets_of(counts).astype(np.int32)
+
+    def matches(self, chars: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """``(text, item, passages that occur, fewest edits)`` for each item that a text holds."""
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for texts, passages, edits in self.occurrences(chars, offsets):
+            items = self._item_at[passages]
+            columns = (texts, items, passages - self._starts[items], edits)
+            for text, item, shift, cost in zip(*(column.tolist() for column in columns)):
+                # One bit per passage, which may be met in several bands and counts once.
+                seen, fewest = found.get((text, item), (0, cost))
+                found[text, item] = seen | 1 << shift, min(fewest, cost)
+        return ((*key, seen.bit_count(), fewest) for key, (seen, fewest) in found.items())
+
+    def occurrences(
+        self, chars: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Texts, passages and edits, for each band in which a passage occurs within its budget."""
+        for texts, firsts, counts, diagonals in self._candidate_groups(chars, offsets):
+            items = self._item_at[firsts]
+            lengths, budgets = self._lengths[items], self._budgets[items]
+            bands = np.stack([diagonals, offsets[texts], offsets[texts + 1]])
+            # No passage of a group needs fewer edits than the part that all of them share.
+            least = self._align(chars, firsts + counts - 1, lengths - counts + 1, *bands)
+            counts = np.where(least <= budgets, counts, 0)
+            groups, passages = np.repeat(np.arange(len(counts)), counts), ranges(firsts, counts)
+            for group, passage in _batches(groups, passages):
+                edits = self._align(chars, passage, lengths[group], *bands[:, group])
+                fits = edits <= budgets[group]
+                yield texts[group[fits]], passage[fits], edits[fits]
+
+    def candidate_bands(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        """Runs of passages that reach the lemma's bound in a band: first, last, lowest diagonal."""
         slots = self._slots(chars)
         positions = np.flatnonzero(self._is_used.take(slots))
         slots = slots[positions]
@@ -199,16 +214,48 @@ class GramIndex:
         for first, end in slices(counts, _HITS_AT_ONCE):
             # Stretches overlap by a passage's length, so that one of them has all of its hits.
             end = np.searchsorted(positions, positions[end - 1] + self._longest + self._strip)
-            hits = ranges(entries[first:end], counts[first:end])
-            diagonals = np.repeat(positions[first:end], counts[first:end]) - self._places[hits]
-            strips = (diagonals + self._longest) // self._strip + 1
-            keys = np.sort(self._passages[hits].astype(np.int64) << 32 | strips)
-            ends = np.flatnonzero(np.diff(keys, append=-1))
-            keys, votes = keys[ends], np.diff(ends, prepend=-1)
-            above = np.append(np.where(np.diff(keys) == 1, votes[1:], 0), 0)
-            needed = self._needed[keys >> 32]
-            bands = np.union1d(keys[votes + above >= needed], keys[votes >= needed] - 1)
-            yield bands >> 32, ((bands & 0xFFFFFFFF) - 1) * self._strip - self._longest
+            places = self._places[ranges(entries[first:end], counts[first:end])]
+            diagonals = np.repeat(positions[first:end], counts[first:end]) - places
+            origins = -len(self._chars), -len(self._chars) - self._strip
+            yield np.hstack([self._dense_runs(places, diagonals, origin) for origin in origins])
+
+    def _dense_runs(self, places: np.ndarray, diagonals: np.ndarray, origin: int) -> np.ndarray:
+        """The runs of ``candidate_bands`` in the bands that lie side by side from ``origin`` up."""
+        width = 2 * self._strip
+        keys = np.sort((diagonals - origin) // width << 32 | places)
+        # Most hits are too far apart even for the item that needs the fewest.
+        later = keys[self._needed.min() - 1 :]
+        opening = np.flatnonzero(later - keys[: len(later)] <= self._longest - self._q)
+        bands, places = keys[opening] >> 32 << 32, keys[opening] & _PLACE_BITS
+        items = self._item_at[places]
+        closing = opening + self._needed[items] - 1
+        # The passages from ``low`` to ``high`` hold all hits from the opening to the closing one.
+        low = keys.take(closing, mode="clip") + self._q - self._lengths[items]
+        low = np.maximum(low, bands + self._starts[items])
+        high = bands + np.minimum(places, self._last_starts[items])
+        is_dense = (closing < len(keys)) & (low <= high)
+        low, high = low[is_dense], high[is_dense]
+        is_apart = np.ones(len(low) + 1, bool)
+        is_apart[1:-1] = low[1:] > high[:-1] + 1
+        low, high = low[is_apart[:-1]], high[is_apart[1:]]
+        return np.stack([low & _PLACE_BITS, high & _PLACE_BITS, origin + (low >> 32) * width])
+
+    def _candidate_groups(
+        self, chars: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The runs in groups that share two thirds of a passage: text, first, count, diagonal."""
+        size = max(self._longest // 3, 1)
+        for firsts, lasts, diagonals in self.candidate_bands(chars):
+            parts = (lasts - firsts) // size + 1
+            firsts = np.repeat(firsts, parts) + size * ranges(np.zeros_like(parts), parts)
+            counts = np.minimum(np.repeat(lasts, parts) - firsts + 1, size)
+            diagonals = np.repeat(diagonals, parts)
+            # A band may run across the bounds of texts; it is tried in each of them.
+            reach = firsts + diagonals + counts + self._longest + 2 * self._strip
+            first_texts = np.searchsorted(offsets[1:], firsts + diagonals, side="right")
+            n_texts = np.searchsorted(offsets[:-1], reach) - first_texts
+            groups = np.repeat([firsts, counts, diagonals], n_texts, axis=1)
+            yield from _batches(ranges(first_texts, n_texts), *groups)
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         multiplier = _GRAM_MULTIPLIER << np.uint64(64 - 8 * self._q)
@@ -219,30 +266,38 @@ class GramIndex:
     def _align(
         self,
         chars: np.ndarray,
-        passages: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
         diagonals: np.ndarray,
         text_starts: np.ndarray,
         text_ends: np.ndarray,
     ) -> np.ndarray:
-        """The fewest edits that turn each passage into a part of its text, within its band.
+        """The fewest edits that turn each part of an item into a part of its text, within its band.
 
-        Row ``i`` of a band holds, per diagonal ``d``, the cost of the passage's first ``i``
-        characters up to text position ``i + d``. All bands advance together.
+        Row ``i`` of a band holds, per diagonal ``d``, the cost of the part's first ``i``
+        characters up to text position ``start + i + d``. All bands advance together.
         """
-        width, lengths = 2 * self._strip, self._lengths[passages]
-        places = diagonals + np.arange(self._longest + width)[:, None]
+        width, longest = 2 * self._strip, int(lengths.max())
+        places = starts + diagonals + np.arange(longest + width)[:, None]
         # Outside its text a band meets a character that matches nothing, which never saves an edit.
         inside = (places >= text_starts) & (places < text_ends)
         text = np.where(inside, chars.take(places, mode="clip"), 0)
-        costs = np.zeros((width, len(passages)), np.int16)
-        steps = np.arange(width, dtype=np.int16)[:, None]
-        best = np.zeros(len(passages), np.int16)
-        for row in range(self._longest):
-            wanted = self._chars.take(self._starts[passages] + row, mode="clip")
+        costs = np.zeros((width, len(starts)), np.int16)
+        steps = [1 << power for power in range((width - 1).bit_length())]
+        best = np.zeros(len(starts), np.int16)
+        for row in range(longest):
+            wanted = self._chars.take(starts + row, mode="clip")
             deleted = costs[1:] + 1
             costs += text[row : row + width] != wanted
             np.minimum(costs[:-1], deleted, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - steps) + steps
+            # Any number of insertions is a sum of these steps.
+            for step in steps:
+                np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
             if (is_last := lengths == row + 1).any():
                 best[is_last] = costs[:, is_last].min(axis=0)
         return best
+
+
+def _batches(*columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    for low in range(0, len(columns[0]), _BANDS_AT_ONCE):
+        yield tuple(column[low : low + _BANDS_AT_ONCE] for column in columns)

@@ -17,8 +17,7 @@ def benchmark(spark, rows):
 
 def aligned(text, items, spec):
     for item_id, item in items:
-        spare = max(len(item) - spec.passage_chars, 0)
-        starts = {*range(0, spare, spec.passage_chars // 2), spare}
+        starts = range(max(len(item) - spec.passage_chars, 0) + 1)
         passages = [item[start : start + spec.passage_chars] for start in starts]
         budget = len(passages[0]) * spec.edit_percent // 100
         edits = [count for p in passages if (count := plain.fewest_edits(p, f"{text} ")) <= budget]
@@ -49,6 +48,25 @@ def test_the_filter_loses_no_occurrence_within_the_budget(spark, monkeypatch, ed
     assert 10 < sum(bool(matches) for *_, matches in expected) < 70
 
 
+def test_a_quote_is_judged_alike_from_every_offset(spark):
+    item = "".join(plain.made_up_words(1, 50))
+    rows, expected = [], []
+    # The quotes are made up for the test, and some are corrupted with digits on purpose.
+    for start in range(len(item) - 99):
+        quote = item[start : start + 100]
+        edited = "".join("0" if place % 10 == 5 else char for place, char in enumerate(quote))
+        cases = {quote: [0], edited: [10], quote[:90]: [10], quote[:89]: []}
+        cases[f"{edited[:50]}0{edited[51:]}"] = []
+        for text, edits in cases.items():
+            expected.append((len(rows), edits))
+            rows.append((len(rows), f"12 {text} 34"))
+    docs, items = plain.documents(spark, rows), benchmark(spark, [(1, item)])
+    found = mark_contamination(docs, items).select("doc_id", "matches.edits")
+    assert plain.result(found) == plain.in_order(expected)
+    kept = drop_contaminated(docs, items).select("doc_id")
+    assert plain.result(kept) == plain.in_order((i,) for i, edits in expected if not edits)
+
+
 def test_sample_documents_with_whole_items_are_caught(spark, medium_tables):
     items = [text.lower() for (text,) in plain.read_rows(medium_tables, "benchmark", "text")]
     rows = plain.read_rows(medium_tables, "documents", "doc_id", "text")
