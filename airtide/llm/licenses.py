@@ -2,8 +2,9 @@
 
 The hash of every three consecutive words is joined to the places of those words in the templates.
 A hit votes for its *diagonal*, the document position minus the template position, on which all
-hits of one copy agree. Inserted or dropped words shift the rest of a copy to a neighbouring
-diagonal, so neighbours are merged. A span with enough votes is then verified word by word.
+hits of one copy agree. Inserted or dropped words shift the rest of a copy by at most the edit
+budget, so diagonals that near to each other pool their votes. Those with enough votes are then
+verified word by word, and the closest fit among them is the span.
 """
 
 import re
@@ -21,7 +22,6 @@ MAX_TEMPLATE_WORDS = 500
 MAX_TOTAL_WORDS = 200_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_NEIGHBOURING_DIAGONALS = 3
 _FIRST_SYMBOL = 0x4E00
 
 
@@ -154,7 +154,7 @@ def _gram(words: str, position: str) -> Column:
 def _hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """The shared grams, and one row for each document's start so that every document is kept.
 
-    A hit carries the words from it to where its template could end, so no text is shuffled.
+    A hit carries the words around it that its template could cover, so no text is shuffled.
     """
     places = templates.withColumn(
         "place", F.explode(F.sequence(F.lit(0), F.size("wording") - GRAM_WORDS))
@@ -163,7 +163,7 @@ def _hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
         _gram("wording", "place").alias("gram"),
         "template",
         "place",
-        F.least("budget", F.lit(_NEIGHBOURING_DIAGONALS)).alias("tolerance"),
+        F.col("budget").alias("tolerance"),
         (F.size("wording") + F.col("budget") - F.col("place")).alias("reach"),
     )
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -176,6 +176,7 @@ def _hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
     rolling = texts.select("*", F.posexplode_outer("words").alias("position", "word"))
     hits = rolling.withColumn("gram", _gram("words", "position"))
     hits = hits.join(F.broadcast(grams), "gram", "left")
+    lead = F.least("position", F.col("place") + F.col("tolerance"))
     return hits.where("template IS NOT NULL OR coalesce(position, 0) = 0").select(
         "doc_id",
         "text_key",
@@ -184,36 +185,35 @@ def _hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
         "tolerance",
         "position",
         (F.col("position") - F.col("place")).alias("diagonal"),
+        F.slice("words", F.col("position") - lead + 1, lead).alias("preceding"),
         F.slice("words", F.col("position") + 1, F.col("reach")).alias("following"),
     )
 
 
 def _vote(hits: DataFrame) -> DataFrame:
-    """Per diagonal, its votes, its first hit and the end of its last."""
+    """Per diagonal, its votes and its first hit."""
     keys = ["doc_id", "text_key", "n_words", "template", "tolerance", "diagonal"]
     return hits.groupBy(*keys).agg(
         F.count("*").alias("votes"),
-        F.min(F.struct("position", "following")).alias("opening"),
-        (F.max("position") + GRAM_WORDS).alias("end_word"),
+        F.min(F.struct("position", "preceding", "following")).alias("opening"),
     )
 
 
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
+    """Give each diagonal its ``run`` of neighbours, and the votes of that whole run."""
     in_order = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("tolerance")
-    # One shuffle by document serves this window and both aggregations after it.
+    # One shuffle by document serves these windows and both aggregations after them.
     marked = diagonals.repartition("doc_id", "text_key").withColumn("is_apart", is_apart)
     runs = marked.withColumn("run", F.count_if("is_apart").over(in_order))
-    return runs.groupBy("doc_id", "text_key", "n_words", "template", "run").agg(
-        F.sum("votes").alias("votes"),
-        F.min("opening").alias("opening"),
-        F.max("end_word").alias("end_word"),
-    )
+    whole_run = Window.partitionBy("doc_id", "text_key", "template", "run")
+    return runs.withColumn("votes", F.sum("votes").over(whole_run))
 
 
-def _verify(spans: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add the word ``edits`` between each span with enough votes and its template.
+def _verify(diagonals: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per run, the span with the fewest word ``edits`` to its template; null without enough votes.
 
+    A span grows both ways from a diagonal's first hit, since words beside an edit may have no hit.
     Every word is spelled as one character, which names its first place in the template, so that
     the edit distance of the two strings is that of the two word sequences.
     """
@@ -223,11 +223,28 @@ def _verify(spans: DataFrame, templates: DataFrame) -> DataFrame:
         symbols = F.transform(places, lambda place: F.hex(place + _FIRST_SYMBOL))
         return F.decode(F.unhex(F.array_join(symbols, "")), "UTF-16BE")
 
+    def closest_prefix(words: Column, wanted: Column) -> Column:
+        def fit(size: Column) -> Column:
+            edits = F.levenshtein(spelled(F.slice(words, 1, size)), spelled(wanted))
+            return F.struct(edits.alias("edits"), size.alias("size"))
+
+        shortest = F.least(F.greatest(F.size(wanted) - F.col("budget"), F.lit(0)), F.size(words))
+        return F.array_min(F.transform(F.sequence(shortest, F.size(words)), fit))
+
+    position = F.col("opening.position")
+    place = position - F.col("diagonal")
+    head, tail = F.slice("wording", 1, place), F.slice("wording", place + 1, F.size("wording"))
+    before = closest_prefix(F.reverse("opening.preceding"), F.reverse(head))
+    after = closest_prefix(F.col("opening.following"), tail)
     # An edit costs at most the votes of the grams that hold it.
-    least_votes = F.size("wording") + 1 - GRAM_WORDS * (F.col("budget") + 1)
-    first_word = F.col("opening.position")
-    words = F.slice("opening.following", 1, F.col("end_word") - first_word)
-    edits = F.levenshtein(spelled(words), spelled(F.col("wording")))
-    return spans.join(F.broadcast(templates), "template", "left").withColumns(
-        {"first_word": first_word, "edits": F.when(F.col("votes") >= least_votes, edits)}
+    has_votes = F.col("votes") >= F.size("wording") + 1 - GRAM_WORDS * (F.col("budget") + 1)
+    grown = diagonals.join(F.broadcast(templates), "template", "left").withColumns(
+        {"before": F.when(has_votes, before), "after": F.when(has_votes, after)}
+    )
+    span = F.struct(
+        (F.col("before.edits") + F.col("after.edits")).alias("edits"),
+        (position - F.col("before.size")).alias("first_word"),
+        (position + F.col("after.size")).alias("end_word"),
     )
+    keys = ["doc_id", "text_key", "n_words", "run", *templates.columns]
+    return grown.groupBy(*keys).agg(F.min(span).alias("span")).select(*keys, "span.*")

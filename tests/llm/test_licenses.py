@@ -1,6 +1,7 @@
 """Diagonal voting against a scan for phrases."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,25 @@ def test_an_edited_notice_is_found_across_neighbouring_diagonals(spark):
     assert [span.first_word for span in rows[3].spans] == [0, len(words)]
 
 
+def test_a_gap_as_long_as_the_budget_is_bridged_anywhere_in_a_notice(spark):
+    notices = [notice for notice in NOTICES if not notice.exact]
+    rows, expected = [], []
+    for notice in notices:
+        words, budget = notice.words, len(notice.words) // 5
+        # Made up for the test: a false start before a notice, and notices with one gap each.
+        texts = [[*words[:3], *["x"] * (budget - 3), *words[:-1]]]
+        for gap, place in product((budget, budget + 1), range(len(words))):
+            texts.append([*words[:place], *["x"] * gap, *words[place:]])
+            texts.append(["before", *words[:place], *words[place + gap :], "after"])
+        for text in texts:
+            edits = plain.fewest_edits(words, text)
+            verdict = (notice.label, 1 - edits / len(words)) if edits <= budget else ("", 0.0)
+            expected.append((len(rows), *verdict))
+            rows.append((len(rows), " ".join(text)))
+    found = scan_licenses(plain.documents(spark, rows), base=[], notices=notices)
+    assert plain.result(found.select("doc_id", "labels", "score")) == plain.in_order(expected)
+
+
 def test_a_template_needs_a_whole_gram(spark):
     with pytest.raises(ValueError, match="3 to"):
         scan_licenses(plain.documents(spark, []), notices=[Template("x", "two words")])
