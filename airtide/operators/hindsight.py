@@ -1,19 +1,31 @@
 """What was known when a forecast was published: its inputs, and the errors before it."""
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from airtide.functions.clock import hour_number, hour_start
 from airtide.operators import series
-from airtide.operators.features import FeatureSpec, all_known, history_aggregates
+from airtide.operators.features import FeatureSpec, all_known
 from airtide.operators.monitoring import ACTUAL, FORECAST_KEY, with_actuals
 from airtide.operators.scoring import PREDICTION
 from airtide.schemas import ORIGIN
 
+# The functions that run in tasks travel with them, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ERROR_HISTORY_HOURS = 6 * 168
 
 _REVISION = 1e-6
 _ROUNDING_NOISE = 1e-9
+_LOOKBACKS_PER_BLOCK = 4
+_RUNS_AT_ONCE = 2_048
+_COUNTS = ["known_hours", "late_hours", "revised_hours"]
 
 
 def features_as_known(
@@ -22,49 +34,94 @@ def features_as_known(
     """The history inputs of each station, origin and run, from the loads that had arrived by then.
 
     Of the hours that the inputs reach, ``known_hours`` had a reading at the run, ``late_hours`` got
-    their first one afterwards, and ``revised_hours`` have changed since. Each run's request for an
-    hour is sorted in among that hour's loads, so runs and loads are never paired.
+    their first one afterwards, and ``revised_hours`` have changed since. Runs and loads meet in
+    blocks of a few weeks of one station, where each run finds its hours by binary search. A run is
+    thus shuffled as one row, and is never paired with loads.
     """
-    runs = forecasts.select("station_id", ORIGIN, F.col("generated_at").alias("time")).distinct()
-    requests = runs.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(spec.lookback))))
-    requests = requests.withColumn("observed_at", hour_start(hour_number(ORIGIN) - F.col("age")))
-    origin = hour_number(ORIGIN)
+    origin, block_hours = hour_number(ORIGIN), _LOOKBACKS_PER_BLOCK * spec.lookback
+    runs = forecasts.select("station_id", ORIGIN, "generated_at").distinct()
+    placed = runs.withColumns(
+        {
+            "block": series.block_of(origin, block_hours),
+            "hour": F.coalesce(origin, F.lit(0)),
+            "time": _micros("generated_at"),
+        }
+    )
     span = forecasts.agg(F.min(origin) - spec.lookback, F.max(origin)).first()
     in_span = loads.where(F.col("observed_at").between(*(hour_start(F.lit(h)) for h in span)))
-    arrivals = in_span.groupBy("station_id", "observed_at", F.col("ingested_at").alias("time")).agg(
-        F.sum("no2_ug_m3").alias("total"), F.count("no2_ug_m3").alias("count")
-    )
+    states = _reading_states(in_span, spec.lookback, block_hours)
 
-    def mean_up_to(end: int) -> Column:
-        # A load has no age, so it sorts before a request of the same time.
-        timeline = Window.partitionBy("station_id", "observed_at").orderBy("time", "age")
-        frame = timeline.rowsBetween(Window.unboundedPreceding, end)
-        return F.try_divide(F.sum("total").over(frame), F.sum("count").over(frame))
+    key, ages = runs.columns, np.arange(1, spec.lookback + 1)
+    inputs = spec.lag_columns, spec.mean_columns, spec.deviation_columns
+    kinds = dict.fromkeys(spec.history_inputs, "double") | dict.fromkeys(_COUNTS, "long")
+    schema = runs.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()}).schema
 
-    answered = requests.unionByName(arrivals, allowMissingColumns=True).withColumns(
-        {"known": mean_up_to(Window.currentRow), "final": mean_up_to(Window.unboundedFollowing)}
+    def rebuild(block_runs: pa.Table, block_states: pa.Table) -> pa.Table:
+        ordered = block_states.sort_by([("hour", "ascending"), ("time", "ascending")])
+        parts = []
+        for start in range(0, max(len(block_runs), 1), _RUNS_AT_ONCE):
+            some = block_runs.slice(start, _RUNS_AT_ONCE)
+            found = _summarize(*_known_and_final(some, ordered, ages), *inputs)
+            parts.append(pa.table({name: some[name] for name in key} | found))
+        return pa.concat_tables(parts).cast(to_arrow_schema(schema))
+
+    blocks = placed.groupBy(*series.BLOCK_KEY).cogroup(states.groupBy(*series.BLOCK_KEY))
+    return blocks.applyInArrow(rebuild, schema).select(
+        *key, *spec.history_inputs, all_known(spec.history_inputs).alias("is_complete"), *_COUNTS
     )
-    known, final = F.col("known"), F.col("final")
-    counts = {
-        "known_hours": F.count(known),
-        "late_hours": F.count(final) - F.count(known),
-        "revised_hours": F.count_if(F.abs(final - known) > _REVISION),
-    }
-    by_run = answered.where("age IS NOT NULL").groupBy("station_id", ORIGIN, "time")
-    rebuilt = by_run.agg(
-        *history_aggregates(F.col("age"), known, spec),
-        *(count.alias(name) for name, count in counts.items()),
+
+
+def _micros(instant: str) -> Column:
+    """An instant as a number, where an unknown one comes before all others."""
+    return F.coalesce(F.unix_micros(instant), F.lit(-sys.maxsize))
+
+
+def _reading_states(loads: DataFrame, lookback: int, block_hours: int) -> DataFrame:
+    """Each station-hour's ``reading`` from the ``time`` of each of its loads on, in blocks."""
+    hour, value = hour_number("observed_at"), F.col("no2_ug_m3")
+    values = loads.where(value.isNotNull() & (hour_start(hour) == F.col("observed_at"))).select(
+        "station_id", hour.alias("hour"), _micros("ingested_at").alias("time"), value
     )
-    return rebuilt.select(
-        "station_id",
-        ORIGIN,
-        F.col("time").alias("generated_at"),
-        *spec.history_inputs,
-        all_known(spec.history_inputs).alias("is_complete"),
-        *counts,
+    so_far = Window.partitionBy(*series.BLOCK_KEY, "hour").orderBy("time")
+    blocks = series.into_blocks(values, lookback, 0, block_hours).repartition(*series.BLOCK_KEY)
+    return blocks.select(
+        *series.BLOCK_KEY, "hour", "time", F.avg(value).over(so_far).alias("reading")
     )
 
 
+def _known_and_final(runs: pa.Table, states: pa.Table, ages: np.ndarray) -> list[np.ndarray]:
+    """By run and age, the readings as the run knew them and as they ended up; NaN without any."""
+    wanted = runs["hour"].to_numpy()[:, None] - ages
+    if not len(states):
+        return [np.full(wanted.shape, np.nan)] * 2
+    hours, times, readings = (states[name].to_numpy() for name in ("hour", "time", "reading"))
+    # Ranking times among those of the runs makes an hour and a time one ordered number.
+    run_times, ranks = np.unique(runs["time"].to_numpy(), return_inverse=True)
+    width = len(run_times) + 1
+    order = hours * width + np.searchsorted(run_times, times)
+
+    def as_of(rank: np.ndarray | int) -> np.ndarray:
+        last = np.searchsorted(order, wanted * width + rank, side="right") - 1
+        return np.where((last >= 0) & (hours[last] == wanted), readings[last], np.nan)
+
+    return [as_of(ranks[:, None]), as_of(width - 1)]
+
+
+def _summarize(
+    known: np.ndarray, final: np.ndarray, lags: dict, means: dict, deviations: dict
+) -> dict[str, pa.Array]:
+    """The history inputs and the counts of hours of each run."""
+    found = {name: known[:, lag - 1] for lag, name in lags.items()}
+    found |= {name: known[:, :size].mean(axis=1) for size, name in means.items()}
+    # Differences from the latest hour give equal readings a deviation of exactly 0.
+    shifts = known - known[:, :1]
+    found |= {name: shifts[:, :size].std(axis=1, ddof=1) for size, name in deviations.items()}
+    is_known = ~np.isnan(known)
+    counted = is_known, ~is_known & ~np.isnan(final), np.abs(final - known) > _REVISION
+    found |= {name: hours.sum(axis=1) for name, hours in zip(_COUNTS, counted)}
+    return {name: pa.array(values, from_pandas=True) for name, values in found.items()}
+
+
 def with_intervals(
     forecasts: DataFrame,
     readings: DataFrame,

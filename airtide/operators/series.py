@@ -22,9 +22,9 @@ BLOCK_KEY = ["station_id", "block"]
 _MASK_HOURS = 64
 
 
-def block_of(hour: Column) -> Column:
+def block_of(hour: Column, block_hours: int | None = None) -> Column:
     """The block that a numbered hour belongs to."""
-    return F.floor(hour / BLOCK_HOURS)
+    return F.floor(hour / (block_hours or BLOCK_HOURS))
 
 
 def in_block() -> WindowSpec:
@@ -105,10 +105,12 @@ def hour_grid(readings: DataFrame) -> DataFrame:
     return blocks.select("station_id", F.explode(hours).alias("hour"))
 
 
-def into_blocks(hours: DataFrame, before: int, after: int) -> DataFrame:
+def into_blocks(
+    hours: DataFrame, before: int, after: int, block_hours: int | None = None
+) -> DataFrame:
     """Give each row to its block, and to those that look up to so many hours back or ahead."""
     hour = F.col("hour")
-    reached = F.sequence(block_of(hour - after), block_of(hour + before))
+    reached = F.sequence(block_of(hour - after, block_hours), block_of(hour + before, block_hours))
     return hours.withColumn("block", F.explode(reached))
 
 
