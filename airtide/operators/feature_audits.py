@@ -19,7 +19,10 @@ from airtide.operators.features import (
     complete_origins,
 )
 from airtide.operators.panel import SITE_INPUTS
+from airtide.operators.series import BLOCK_KEY
 from airtide.schemas import ORIGIN
+from airtide.session import tuned
+from airtide.sources.scratch import materialize
 
 
 def coverage(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
@@ -47,7 +50,9 @@ def audit_leakage(
 ) -> DataFrame:
     """Count the feature rows that change when all readings from ``cutoff`` on are disturbed.
 
-    If nothing leaks, no input changes for origins 'before' or 'at' the cutoff.
+    If nothing leaks, no input changes for origins 'before' or 'at' the cutoff. The two builds are
+    compared where their windows left them, in blocks and in time order, so no feature row is
+    shuffled or sorted. The few counts are computed right away.
     """
     shift = F.when(F.col("observed_at") >= F.lit(cutoff), disturbance).otherwise(0.0)
     disturbed = readings.withColumn("no2_ug_m3", F.col("no2_ug_m3") + shift)
@@ -67,18 +72,24 @@ def audit_leakage(
             differs([target]).alias("targets"),
         )
 
-    origin = F.col(ORIGIN)
+    origin = F.col(f"plain.{ORIGIN}")
     side = F.when(origin < F.lit(cutoff), "before").when(origin > F.lit(cutoff), "after")
     # Inputs are the same for all horizons, so the builds are compared before they fan out.
-    builds = complete_origins(readings, stations, spec).alias("plain").hint("merge").join(
-        complete_origins(disturbed, stations, spec).alias("disturbed"), ["station_id", ORIGIN]
+    plain, changed = (
+        complete_origins(rows, stations, spec, keep=["block", "hour"])
+        for rows in (readings, disturbed)
     )
+    place = [*BLOCK_KEY, "hour"]
+    builds = plain.alias("plain").hint("merge").join(changed.alias("disturbed"), place)
     changes = builds.select(
         side.otherwise("at").alias("origin_side"),
         differs([name for name in spec.inputs if name not in ROW_KEY]).alias("inputs"),
         F.inline(F.array(*map(outlook, spec.horizons))),
     )
-    return changes.where("is_feature_row").groupBy("horizon_hours", "origin_side").agg(
+    counts = changes.where("is_feature_row").groupBy("horizon_hours", "origin_side").agg(
         F.count("*").alias("row_count"),
         *(F.count_if(part).alias(f"{part}_changed") for part in ("inputs", "baselines", "targets")),
     )
+    # By default Spark shuffles both sides again unless they are partitioned by all join keys.
+    with tuned(readings.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return materialize(counts)

@@ -154,7 +154,7 @@ def sited_origins(
 ) -> DataFrame:
     """``window_origins`` with each station's type, altitude and position."""
     spans = materialize(series.station_spans(readings))
-    return with_sites(window_origins(readings, spec, spans), spans, stations).drop("block", "hour")
+    return with_sites(window_origins(readings, spec, spans), spans, stations)
 
 
 def by_horizon(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
@@ -185,12 +185,18 @@ def all_known(names: Sequence[str]) -> Column:
 
 
 def complete_origins(
-    readings: DataFrame, stations: DataFrame, spec: FeatureSpec = FeatureSpec()
+    readings: DataFrame,
+    stations: DataFrame,
+    spec: FeatureSpec = FeatureSpec(),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The origins that have every model input. Nothing is filled in."""
+    """The origins that have every model input. Nothing is filled in.
+
+    ``keep`` names further columns of ``sited_origins`` to pass on.
+    """
     origins = sited_origins(readings, stations, spec)
     complete = origins.where(F.col("has_history") & all_known(SITE_INPUTS))
-    return complete.select(ORIGIN, *spec.inputs, *outlook_columns(spec))
+    return complete.select(ORIGIN, *spec.inputs, *outlook_columns(spec), *keep)
 
 
 def feature_rows(

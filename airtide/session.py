@@ -1,6 +1,7 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,15 @@ def build_session(
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("airtide").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change, for a block of actions, a setting that affects how they run but not their results."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)

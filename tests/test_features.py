@@ -11,6 +11,7 @@ from airtide.operators.panel import build_panel, first_origins
 from airtide.schemas import ORIGIN
 from airtide.sources.tables import literal_table
 from tests.builders import START, at, hourly, load, loads, records, station, stations, tuples
+from tests.traffic import traffic
 
 DAY_AHEAD = FeatureSpec(horizons=(24,))
 
@@ -155,6 +156,18 @@ def test_the_audit_passes_and_would_notice_a_leak(spark, monkeypatch):
     assert audit()["at"] == (1, 1, 1, 1)
 
 
+def test_the_audit_shuffles_nothing_beyond_its_two_builds(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    readings, listed = hourly(spark, a=ramp(5_000), b=ramp(5_000)), stations(spark, "a", "b")
+    with traffic(spark) as build:
+        row_count = len(records(training_rows(readings, listed)))
+    with traffic(spark) as audit:
+        counts = records(feature_audits.audit_leakage(readings, listed, at(200), DAY_AHEAD))
+    assert sum(row["row_count"] for row in counts) == row_count
+    assert audit["shuffleWriteBytes"] < 2.2 * build["shuffleWriteBytes"]
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_runs_merge_when_they_touch_or_overlap(spark):
     edge = series.BLOCK_HOURS
     runs = [(0, 9), (2, 3), (5, 5), (10, 10)]
