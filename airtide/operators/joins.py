@@ -7,6 +7,12 @@ MAX_BROADCAST_BYTES = 64 << 20
 SALTS = 64
 
 
+def is_small(dimension: DataFrame) -> bool:
+    """Whether a stored table, as measured, is small enough to broadcast."""
+    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows to a stored table with one row per ``key``, without gathering any key in one task.
 
@@ -14,8 +20,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     under every salt and each of ``rows`` takes one, which spreads a hot key over that many tasks;
     adaptive execution splits those further if they are still too large.
     """
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if is_small(dimension):
         return rows.join(F.broadcast(dimension), key, how)
     # The partition tells copies apart. Unlike a random salt, it is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(SALTS))

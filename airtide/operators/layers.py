@@ -1,11 +1,14 @@
 """The warehouse's models, from the log of loads to daily statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtide import schemas
 from airtide.functions.clock import utc_midnight
 from airtide.operators.dedup import keep_newest
+from airtide.operators.joins import is_small
 from airtide.operators.wide import VALID_FLAG
 from airtide.schemas import STATION_HOUR, WEATHER_VARIABLES
 
@@ -15,9 +18,14 @@ POSITION_NAMES = {"longitude": "station_longitude", "latitude": "station_latitud
 _ATTRIBUTES = ["station_name", "station_type", "altitude_m", *POSITION_NAMES.values()]
 
 
-def current_readings(loads: DataFrame, count_as: str | None = None) -> DataFrame:
-    """Each station-hour as its latest load states it, valid or not; see ``keep_newest``."""
-    return keep_newest(loads, STATION_HOUR, "ingested_at", count_as)
+def current_readings(
+    loads: DataFrame, count_as: str | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each station-hour as its latest load states it, valid or not; see ``keep_newest``.
+
+    ``within`` names columns that follow from the station-hour and already partition the loads.
+    """
+    return keep_newest(loads, [*STATION_HOUR, *within], "ingested_at", count_as)
 
 
 def stage_readings(current: DataFrame) -> DataFrame:
@@ -46,9 +54,17 @@ def stage_weather(weather: DataFrame) -> DataFrame:
     return schemas.conform(weather, schemas.WEATHER, "weather")
 
 
+def _attributes(stations: DataFrame) -> DataFrame:
+    return stations.withColumnsRenamed(POSITION_NAMES).select("station_id", *_ATTRIBUTES)
+
+
 def _with_attributes(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    attributes = stations.withColumnsRenamed(POSITION_NAMES).select("station_id", *_ATTRIBUTES)
-    return readings.join(attributes, "station_id")
+    return readings.join(_attributes(stations), "station_id")
+
+
+def are_few(stations: DataFrame) -> bool:
+    """Whether the attributes that readings take from these stations can be broadcast."""
+    return is_small(_attributes(stations))
 
 
 def enrich_hours(readings: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """How rows are laid out in folders and files."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql.types import StructType
 from airtide.errors import MissingDataError
 from airtide.functions.clock import utc_date
 from airtide.schemas import conform
+from airtide.session import tuned
 from airtide.sources.filesystem import Folder
 
 PERIODS = ("day", "week", "month", "quarter", "year")
 
+_OPEN_FILES = 32
+
 _ISO_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Options under which each format reads back exactly what was written.
@@ -35,6 +39,11 @@ FORMAT_OPTIONS = {
 KEEP_EMPTY_TEXT = {"nullValue": "\x00null\x00"}
 
 
+def unsorted_writes(rows: DataFrame) -> AbstractContextManager:
+    """Let a task keep some folders' files open, instead of sorting its rows by folder first."""
+    return tuned(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """The folder of each row. Values must be non-null numbers, dates or plain words.
@@ -86,19 +95,25 @@ class FileTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, f"rows for {self.path}") if self.schema else rows
 
-    def _write_files(self, rows: DataFrame, folder: str, required: Iterable[object] = ()) -> None:
-        """Write into a new folder; raise if a partition value in ``required`` gets no rows."""
+    def _write_files(
+        self, rows: DataFrame, folder: str, required: Iterable[object] = (), gathered: bool = False
+    ) -> None:
+        """Write into a new folder; raise if a partition value in ``required`` gets no rows.
+
+        Rows are ``gathered`` if each task already holds those of only a few folders.
+        """
         partition_by = []
         if self.partitioning:
             partition_by = [self.partitioning.name]
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-            if self.partitioning.many:
+            if self.partitioning.many and not gathered:
                 # Rebalancing gathers a small partition into one file and splits a large one.
                 rows = rows.hint("rebalance", self.partitioning.name)
         if self.order:
             rows = rows.sortWithinPartitions(*partition_by, *self.order)
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*partition_by).save(folder)
+        with unsorted_writes(rows) if partition_by and not self.order else nullcontext():
+            writer.partitionBy(*partition_by).save(folder)
         empty = [str(value) for value in required if str(value) not in self._partitions(folder)]
         if empty:
             raise MissingDataError(f"no rows for {self.partitioning.name} {', '.join(empty)}")

@@ -8,9 +8,10 @@ A run removes the folders that it wrote itself once they are ``kept_versions`` v
 a stream's use of storage is bounded. Those of earlier runs are only listed, never removed.
 """
 
+import math
 import uuid
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,10 @@ from airtide.sources.filesystem import Folder, Journal
 from airtide.sources.layout import FileTable
 from airtide.sources.scratch import cached
 
+ROWS_PER_PIECE = 1_000_000
+
+_PIECE = ["_folder", "_piece"]
+
 
 class _OwnFolders:
     """The partition folders that this run wrote for one table, and has not removed yet."""
@@ -84,6 +89,10 @@ class KeyedTable(FileTable):
         state = self._published()
         return self._scan(state, state["folders"])
 
+    def partitions(self, values: Iterable[str]) -> DataFrame:
+        """All stored rows of the partitions with these values."""
+        return self._scan(self._published(), values)
+
     def partitions_of(self, scope: DataFrame) -> DataFrame:
         """All stored rows of the partitions that the rows of ``scope`` would fall in."""
         return self._scan(self._published(), self._touched(scope))
@@ -126,6 +135,38 @@ class KeyedTable(FileTable):
                 self._rewrite(touched, _exchanged(stored, keys, rows), number, state)
         return sum(touched.values())
 
+    def merge(
+        self, batch: DataFrame, reduce: Callable[..., DataFrame], batch_id: int | None = None
+    ) -> dict[str, int]:
+        """Reduce each key's stored and submitted rows to one; count the batch's rows per partition.
+
+        The batch may repeat keys. It is read twice, and shuffled once with the partitions that it
+        touches, straight to the tasks that write them. For that, ``reduce(rows, within=columns)``
+        must group by those columns as well as by the key. ``batch_id`` is as for ``upsert``.
+        """
+        number, state = self._current()
+        rows = self._conformed(batch)
+        touched = self._touched(rows)
+        if batch_id is not None:
+            if batch_id <= state.get("batch_id", -1):
+                return touched
+            state = {**state, "batch_id": batch_id}
+        if touched or not number:
+            merged = reduce(self._beside_stored(rows, touched, state), within=_PIECE)
+            self._rewrite(touched, merged.select(*rows.columns), number, state, gathered=True)
+        return touched
+
+    def replace_partitions(
+        self, values: Collection[str], rows: DataFrame, gathered: bool = False
+    ) -> None:
+        """Put ``rows``, which must fall in the partitions with these values, in their place.
+
+        Rows that were read from like partitions and not shuffled since are ``gathered``.
+        """
+        number, state = self._current()
+        if values or not number:
+            self._rewrite(values, rows, number, state, gathered)
+
     def replace_matching(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match ``scope``.
 
@@ -176,14 +217,37 @@ class KeyedTable(FileTable):
             raise RepeatedKeyError(f"a batch for {self.path} repeats a key {list(self.keys)}")
         return {value: count for value, count, _ in found}
 
-    def _rewrite(self, touched: dict[str, int], rows: DataFrame, number: int, state: dict) -> None:
-        untouched = {v: name for v, name in state["folders"].items() if v not in touched}
-        self._publish(rows, number, {**state, "folders": untouched})
-
-    def _publish(self, rows: DataFrame, number: int, state: dict) -> None:
+    def _beside_stored(self, rows: DataFrame, touched: dict[str, int], state: dict) -> DataFrame:
+        """Shuffle rows and the stored partitions that they touch to pieces of those partitions."""
+        sizes = Counter(touched)
+        if touched.keys() & state.get("folders", {}).keys():
+            stored = self._scan(state, touched)
+            sizes.update(self._touched(stored))
+            rows = stored.unionByName(rows)
+        large = {value: size for value, size in sizes.items() if value and size > ROWS_PER_PIECE}
+        folder, pieces = self._partition_value, F.lit(1)
+        if large:
+            counts = [math.ceil(size / ROWS_PER_PIECE) for size in large.values()]
+            by_folder = F.map_from_arrays(F.lit(list(large)), F.lit(counts))
+            pieces = F.coalesce(F.try_element_at(by_folder, folder.cast("string")), pieces)
+        place = F.xxhash64(folder), F.pmod(F.xxhash64(*self.keys), pieces)
+        return rows.withColumns(dict(zip(_PIECE, place))).repartition(*_PIECE)
+
+    def _rewrite(
+        self,
+        touched: Collection[str],
+        rows: DataFrame,
+        number: int,
+        state: dict,
+        gathered: bool = False,
+    ) -> None:
+        untouched = {v: name for v, name in state.get("folders", {}).items() if v not in touched}
+        self._publish(rows, number, {**state, "folders": untouched}, gathered)
+
+    def _publish(self, rows: DataFrame, number: int, state: dict, gathered: bool = False) -> None:
         rows = self._conformed(rows)
         write = f"{self.path}/write={number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        self._write_files(rows, write)
+        self._write_files(rows, write, gathered=gathered)
         written = self._partitions(write)
         names = state.get("folders", {}) | {
             value: folder.removeprefix(f"{self.path}/") for value, folder in written.items()

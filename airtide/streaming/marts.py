@@ -1,12 +1,12 @@
 """The hourly and daily warehouse tables, kept current from the stream of loads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtide.jobs.warehouse import refresh_days
 from airtide.operators import layers
 from airtide.schemas import READINGS, STATION_DAILY, STATION_HOUR
-from airtide.sources.scratch import cached
 from airtide.sources.store import Store
 from airtide.sources.stored import KeyedTable
 from airtide.streaming import runner
@@ -35,16 +35,22 @@ def follow_station_hours(
     weather: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Insert, revise and withdraw ``station_hours`` as loads arrive, in any order."""
+    """Insert, revise and withdraw ``station_hours`` as loads arrive, in any order.
+
+    A touched partition has to be rewritten anyway, so it is derived anew from the latest loads.
+    The wide rows that it held are then neither read nor shuffled.
+    """
     latest = _latest_loads(store, "station_hourly")
-    stations, weather = layers.stage_stations(stations), layers.stage_weather(weather)
+    # Weather grows only with the calendar.
+    stations, weather = layers.stage_stations(stations), F.broadcast(layers.stage_weather(weather))
+    if few_stations := layers.are_few(stations):
+        stations = F.broadcast(stations)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        latest.upsert(layers.current_readings(batch), combine=layers.current_readings)
-        with cached(batch.select(STATION_HOUR).distinct()) as touched:
-            valid = layers.stage_readings(latest.matching(touched))
-            enriched = layers.enrich_hours(valid, stations, weather)
-            station_hours(store).replace_matching(touched, enriched)
+        touched = latest.merge(batch, layers.current_readings)
+        valid = layers.stage_readings(latest.partitions(touched))
+        enriched = layers.enrich_hours(valid, stations, weather)
+        station_hours(store).replace_partitions(touched, enriched, gathered=few_stations)
 
     return runner.start(loads, apply_batch, store, "station_hourly", every)
 
