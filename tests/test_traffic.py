@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from airtide import schemas
+from airtide.jobs import warehouse
 from airtide.operators import layers
 from airtide.sources import stored
 from airtide.streaming import marts
@@ -47,3 +48,11 @@ def test_a_large_partition_is_merged_by_several_tasks(spark, store, configure, m
         store.readings.merge(edition(spark, value), layers.current_readings)
     assert tuples(store.readings.read()) == tuples(edition(spark, 2.0), *schemas.READINGS.names)
     assert len(list(Path(store.readings.folders()["2024-01-01"]).glob("*.parquet"))) > 3
+
+
+def test_readings_stay_in_place_to_meet_their_station_and_weather(spark):
+    static = stations(spark, "a"), weather_hours(spark, {0: 5.0})
+    hours = warehouse.define_views(edition(spark, 1.0), *static)["int_station_hourly"]
+    with traffic(spark) as moved:
+        assert len(tuples(hours)) == HOURS
+    assert moved["shuffleWriteRecords"] == 0
