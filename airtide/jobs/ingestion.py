@@ -55,9 +55,9 @@ def seed_store(
     weather_hours: DataFrame | None = None,
 ) -> None:
     """Give those raw tables that do not exist yet their starting rows."""
-    readings = layers.current_readings(loads) if loads is not None else None
-    tables = (store.readings, store.stations, store.weather)
-    for table, rows in zip(tables, (readings, stations, weather_hours)):
+    if loads is not None and not store.readings.exists():
+        store.readings.merge(loads, layers.current_readings)
+    for table, rows in ((store.stations, stations), (store.weather, weather_hours)):
         if rows is not None and not table.exists():
             table.replace(rows)
 

@@ -14,7 +14,7 @@ from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from airtide.sources.scratch import cached
 ROWS_PER_PIECE = 1_000_000
 
 _PIECE = ["_folder", "_piece"]
+_SUBMITTED = "_submitted"
 
 
 class _OwnFolders:
@@ -128,11 +129,13 @@ class KeyedTable(FileTable):
             touched = self._touched(keys) if combine else self._touched_once(keys)
             if not number:
                 self._publish(combine(rows) if combine else rows, number, state)
-            elif touched:
+            elif touched and combine:
                 stored = self._scan(state, touched)
-                if combine:
-                    rows = combine(stored.join(keys, keys.columns, "left_semi").unionByName(rows))
+                rows = combine(stored.join(keys, keys.columns, "left_semi").unionByName(rows))
                 self._rewrite(touched, _exchanged(stored, keys, rows), number, state)
+            elif touched:
+                merged = self._overwritten(self._beside_stored(rows, touched, state))
+                self._rewrite(touched, merged, number, state, gathered=True)
         return sum(touched.values())
 
     def merge(
@@ -152,7 +155,8 @@ class KeyedTable(FileTable):
                 return touched
             state = {**state, "batch_id": batch_id}
         if touched or not number:
-            merged = reduce(self._beside_stored(rows, touched, state), within=_PIECE)
+            both = self._beside_stored(rows, touched, state)
+            merged = reduce(both.drop(_SUBMITTED), within=_PIECE)
             self._rewrite(touched, merged.select(*rows.columns), number, state, gathered=True)
         return touched
 
@@ -219,11 +223,11 @@ class KeyedTable(FileTable):
 
     def _beside_stored(self, rows: DataFrame, touched: dict[str, int], state: dict) -> DataFrame:
         """Shuffle rows and the stored partitions that they touch to pieces of those partitions."""
-        sizes = Counter(touched)
+        sizes, rows = Counter(touched), rows.withColumn(_SUBMITTED, F.lit(True))
         if touched.keys() & state.get("folders", {}).keys():
             stored = self._scan(state, touched)
             sizes.update(self._touched(stored))
-            rows = stored.unionByName(rows)
+            rows = stored.withColumn(_SUBMITTED, F.lit(False)).unionByName(rows)
         large = {value: size for value, size in sizes.items() if value and size > ROWS_PER_PIECE}
         folder, pieces = self._partition_value, F.lit(1)
         if large:
@@ -233,6 +237,13 @@ class KeyedTable(FileTable):
         place = F.xxhash64(folder), F.pmod(F.xxhash64(*self.keys), pieces)
         return rows.withColumns(dict(zip(_PIECE, place))).repartition(*_PIECE)
 
+    def _overwritten(self, both: DataFrame) -> DataFrame:
+        """Of ``_beside_stored``, the submitted rows and the stored ones whose key they lack."""
+        has_key = F.least(F.lit(True), *map(F.isnotnull, self.keys))
+        is_known = F.max(_SUBMITTED).over(Window.partitionBy(*self.keys, *_PIECE)) & has_key
+        marked = both.withColumn("_stays", F.col(_SUBMITTED) | ~is_known)
+        return marked.where("_stays").drop("_stays", _SUBMITTED, *_PIECE)
+
     def _rewrite(
         self,
         touched: Collection[str],

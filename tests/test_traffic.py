@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from airtide import schemas
-from airtide.jobs import warehouse
+from airtide.jobs import ingestion, warehouse
 from airtide.operators import layers
 from airtide.sources import stored
 from airtide.streaming import marts
@@ -56,3 +56,11 @@ def test_readings_stay_in_place_to_meet_their_station_and_weather(spark):
     with traffic(spark) as moved:
         assert len(tuples(hours)) == HOURS
     assert moved["shuffleWriteRecords"] == 0
+
+
+def test_seeding_and_revising_each_shuffle_a_stored_row_once(spark, store):
+    with traffic(spark) as moved:
+        ingestion.seed_store(store, edition(spark, 1.0))
+        store.readings.upsert(loads(spark, load("a", 0, None), load("a", HOURS - 1, None)))
+    assert tuples(store.readings.read(), "no2_ug_m3") == [(None,)] * 2 + [(1.0,)] * (HOURS - 2)
+    assert moved["shuffleWriteRecords"] < 2.2 * HOURS
