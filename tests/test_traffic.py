@@ -64,3 +64,12 @@ def test_seeding_and_revising_each_shuffle_a_stored_row_once(spark, store):
         store.readings.upsert(loads(spark, load("a", 0, None), load("a", HOURS - 1, None)))
     assert tuples(store.readings.read(), "no2_ug_m3") == [(None,)] * 2 + [(1.0,)] * (HOURS - 2)
     assert moved["shuffleWriteRecords"] < 2.2 * HOURS
+
+
+def test_streamed_days_shuffle_their_hours_only_to_store_them(spark, store, tmp_path):
+    stream = streamed(spark, tmp_path / "loads", edition(spark, 1.0), edition(spark, 2.0))
+    with traffic(spark) as moved:
+        marts.follow_station_days(store, stream, stations(spark, "a")).awaitTermination()
+    days = tuples(marts.station_days(store).read(), "observed_hours", "min_no2_ug_m3")
+    assert days == [(24, 2.0)] * (HOURS // 24)
+    assert moved["shuffleWriteRecords"] < 4 * HOURS
