@@ -6,7 +6,7 @@ import pytest
 
 from airtide import schemas
 from airtide.jobs import ingestion, warehouse
-from airtide.operators import layers
+from airtide.operators import checks, layers
 from airtide.sources import stored
 from airtide.streaming import marts
 from airtide.streaming.runner import read_stream
@@ -73,3 +73,15 @@ def test_streamed_days_shuffle_their_hours_only_to_store_them(spark, store, tmp_
     days = tuples(marts.station_days(store).read(), "observed_hours", "min_no2_ug_m3")
     assert days == [(24, 2.0)] * (HOURS // 24)
     assert moved["shuffleWriteRecords"] < 4 * HOURS
+
+
+def test_unique_station_hours_are_proved_without_shuffling_them(spark):
+    def repeated(rows) -> list[tuple]:
+        suite = {"hours": checks.Expectations(unique=schemas.STATION_HOUR)}
+        return tuples(checks.run_tests({"hours": rows}, suite), "violations")
+
+    with traffic(spark) as moved:
+        assert repeated(edition(spark, 1.0)) == [(0,)]
+    assert moved["shuffleWriteRecords"] < HOURS / 10
+    twice = [load("a", 3, 1.0), load(None, 3, 1.0), load("a", 0, 1.0, observed_at=None)] * 2
+    assert repeated(edition(spark, 1.0).union(loads(spark, *twice, load("a", 99.5, 1.0)))) == [(3,)]
