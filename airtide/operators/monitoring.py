@@ -1,6 +1,6 @@
 """How published forecasts turned out once their target hours had been observed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,12 @@ FORECAST_KEY = ["station_id", ORIGIN, "horizon_hours", "model_version"]
 ACTUAL = "actual_no2_ug_m3"
 
 
-def latest_issues(forecasts: DataFrame) -> DataFrame:
-    """Each forecast as its latest run states it."""
-    return keep_newest(forecasts, FORECAST_KEY, "generated_at")
+def latest_issues(forecasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each forecast as its latest run states it.
+
+    ``within`` names columns that follow from a forecast's key and already partition the rows.
+    """
+    return keep_newest(forecasts, [*FORECAST_KEY, *within], "generated_at")
 
 
 def _with_readings(

@@ -56,10 +56,15 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return by_hour.agg(F.avg("no2_ug_m3").alias("no2_ug_m3"))
 
 
+def row_totals(readings: DataFrame) -> DataFrame:
+    """Each of ``reported_values`` as a ``total`` with a ``count`` of one, for ``add_totals``."""
+    totals = reported_values(readings).withColumnRenamed("no2_ug_m3", "total")
+    return totals.withColumn("count", F.lit(1).cast("long"))
+
+
 def hourly_totals(readings: DataFrame) -> DataFrame:
     """The ``total`` and ``count`` behind ``hourly_means``, to which later rows can be added."""
-    by_hour = reported_values(readings).groupBy("station_id", "hour")
-    return by_hour.agg(F.sum("no2_ug_m3").alias("total"), F.count("*").alias("count"))
+    return add_totals(row_totals(readings))
 
 
 def add_totals(totals: DataFrame, keys: Sequence[str] = ("station_id", "hour")) -> DataFrame:

@@ -1,5 +1,7 @@
 """Errors of published forecasts, from the stream of forecasts and the stream of readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,6 @@ from airtide.operators import series
 from airtide.operators.monitoring import ACTUAL, FORECAST_KEY, latest_issues
 from airtide.operators.scoring import PREDICTION
 from airtide.schemas import FORECASTS
-from airtide.sources.scratch import cached
 from airtide.sources.store import Store
 from airtide.sources.stored import KeyedTable
 from airtide.streaming import runner
@@ -30,30 +31,30 @@ def follow_forecast_errors(
 
     A stream-stream join could only append, while here a rerun or a late reading must change an
     error already recorded. So both sides are kept by target hour, and each batch scores the
-    targets again that either side touched.
+    partitions again that either side touched.
     """
     issued = store.keyed("streams/forecast_errors/issued", _KEY, "target_at", FORECASTS)
     observed = store.keyed("streams/forecast_errors/observed", _TARGET, "target_at")
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return series.add_totals(totals, _TARGET)
+    def add_up(totals: DataFrame, within: Sequence[str]) -> DataFrame:
+        return series.add_totals(totals, [*_TARGET, *within])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         issues = batch.where(F.col("model_version").isNotNull()).select(*FORECASTS.names)
-        issued.upsert(latest_issues(issues), combine=latest_issues)
-        totals = series.hourly_totals(batch).withColumn("target_at", hour_start(F.col("hour")))
-        observed.upsert(totals.drop("hour"), combine=add_up, batch_id=batch_id)
-
-        touched = issues.select(_TARGET).unionByName(totals.select(_TARGET)).distinct()
-        with cached(touched), cached(issued.matching(touched)) as affected:
-            actual = F.col("total") / F.col("count")
-            errors = affected.join(observed.partitions_of(affected), _TARGET).select(
-                *_KEY,
-                PREDICTION,
-                actual.alias(ACTUAL),
-                F.abs(actual - F.col(PREDICTION)).alias("abs_error"),
-            )
-            forecast_errors(store).upsert(errors)
+        totals = series.row_totals(batch).withColumn("target_at", hour_start(F.col("hour")))
+        touched = issued.merge(issues, latest_issues)
+        touched |= observed.merge(totals.drop("hour"), add_up, batch_id=batch_id)
+
+        affected = touched.keys() & issued.folders().keys()
+        actual = F.col("total") / F.col("count")
+        matured = issued.partitions(affected).join(observed.partitions(affected), _TARGET)
+        errors = matured.select(
+            *_KEY,
+            PREDICTION,
+            actual.alias(ACTUAL),
+            F.abs(actual - F.col(PREDICTION)).alias("abs_error"),
+        )
+        forecast_errors(store).replace_partitions(affected, errors)
 
     readings = loads.select("station_id", "observed_at", "no2_ug_m3")
     both = forecasts.unionByName(readings, allowMissingColumns=True)

@@ -8,9 +8,9 @@ from airtide import schemas
 from airtide.jobs import ingestion, warehouse
 from airtide.operators import checks, layers
 from airtide.sources import stored
-from airtide.streaming import marts
+from airtide.streaming import forecast_errors, marts
 from airtide.streaming.runner import read_stream
-from tests.builders import load, loads, stations, tuples, weather_hours
+from tests.builders import at, load, loads, stations, table, tuples, weather_hours
 from tests.traffic import traffic
 
 HOURS = 1_200
@@ -85,3 +85,15 @@ def test_unique_station_hours_are_proved_without_shuffling_them(spark):
     assert moved["shuffleWriteRecords"] < HOURS / 10
     twice = [load("a", 3, 1.0), load(None, 3, 1.0), load("a", 0, 1.0, observed_at=None)] * 2
     assert repeated(edition(spark, 1.0).union(loads(spark, *twice, load("a", 99.5, 1.0)))) == [(3,)]
+
+
+def test_readings_of_months_without_forecasts_are_shuffled_once(spark, store, tmp_path):
+    issue = {"station_id": "a", "horizon_hours": 1, "model_version": "v", "generated_at": at(0)}
+    issue |= {"prediction_created_at": at(HOURS - 2), "target_at": at(HOURS - 1)}
+    issues = table(spark, schemas.FORECASTS, [issue | {"predicted_no2_ug_m3": 4.0}])
+    forecasts = streamed(spark, tmp_path / "forecasts", issues)
+    readings = streamed(spark, tmp_path / "loads", edition(spark, 1.0))
+    with traffic(spark) as moved:
+        forecast_errors.follow_forecast_errors(store, forecasts, readings).awaitTermination()
+    assert tuples(forecast_errors.forecast_errors(store).read(), "abs_error") == [(3.0,)]
+    assert moved["shuffleWriteRecords"] < 1.5 * HOURS
