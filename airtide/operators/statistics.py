@@ -64,7 +64,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quartiles of each column.
 
-    The rows are scanned three times, so they should come from a stored table.
+    The rows are scanned four times, so they should come from a stored table.
     """
     quartiles = exact_quantiles(rows, columns, list(QUARTILES.values()))
     summaries = [

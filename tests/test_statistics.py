@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airtide.operators import statistics, trends
+from airtide.operators import quantiles, statistics, trends
 from airtide.operators.quantiles import exact_quantiles
 from airtide.operators.ranking import middle_row, with_rank
 from airtide.plans import trends as queries
@@ -127,3 +127,18 @@ def test_a_dirty_station_that_opens_does_not_raise_the_adjusted_level(spark):
     assert (counts, raw) == ((3, 4, 4, 4), (10, 20, 20, 20))
     assert max(adjusted) - min(adjusted) < 0.01
     assert sweeps[0] == alternating_means(days)[1] < 20
+
+
+def test_only_columns_that_a_sample_misjudges_are_sketched_whole(spark, monkeypatch):
+    sketched, bracket = [], quantiles._bracket
+
+    def noted(rows, *arguments):
+        sketched.append((rows.columns, rows.count() < 1_000))
+        return bracket(rows, *arguments)
+
+    monkeypatch.setattr(quantiles, "_bracket", noted)
+    number = F.col("id")
+    rows = spark.range(0, 200_000, numPartitions=2).withColumn("rare", F.when(number < 50, number))
+    found = exact_quantiles(rows, ["id", "rare"], [0.5], accuracy=20)
+    assert found == {"id": [99_999.5], "rare": [24.5]}
+    assert sketched == [(["id", "rare"], True), (["rare"], False)]
