@@ -157,16 +157,18 @@ def merge_revisions(store: Store, records: DataFrame, run_time: datetime) -> Dat
     return layers.reading_changes(before, submitted)
 
 
-def successive_batches(loads: DataFrame, batch_count: int) -> list[DataFrame]:
-    """Cut a log into about equally large batches of ascending load time; no load is split."""
+def successive_batches(
+    loads: DataFrame, batch_count: int, time: str = "ingested_at"
+) -> list[DataFrame]:
+    """Cut a log into about equally large batches of ascending ``time``; no load is split."""
     if batch_count < 1:
         raise ValueError("batch_count must be positive")
     if batch_count == 1:
         return [loads]
-    times = loads.select(F.unix_seconds("ingested_at").alias("second"))
+    times = loads.select(F.unix_seconds(time).alias("second"))
     shares = [number / batch_count for number in range(1, batch_count)]
     seconds = sorted(set(times.approxQuantile("second", shares, relativeError=0.01)))
-    before = [F.col("ingested_at") < F.timestamp_seconds(F.lit(int(cut))) for cut in seconds]
+    before = [F.col(time) < F.timestamp_seconds(F.lit(int(cut))) for cut in seconds]
     bounds = pairwise([F.lit(False), *before, F.lit(True)])
     return [loads.where(~before_start & before_end) for before_start, before_end in bounds]
 
