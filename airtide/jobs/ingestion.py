@@ -181,8 +181,7 @@ def apply_batches(store: Store, batches: Iterable[DataFrame]) -> list[int]:
     submitted = []
     for batch in batches:
         batch = schemas.conform(batch, schemas.READINGS, "a batch of loads")
-        with cached(layers.current_readings(batch, count_as="load_rows")) as current:
-            store.readings.upsert(current)
-            submitted.append(current.agg(F.sum("load_rows")).first()[0] or 0)
+        touched = store.readings.merge(batch, layers.current_readings, overwrite=True)
+        submitted.append(sum(touched.values()))
         LOG.info("applied batch %d with %d rows", len(submitted), submitted[-1])
     return submitted

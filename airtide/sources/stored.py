@@ -139,13 +139,18 @@ class KeyedTable(FileTable):
         return sum(touched.values())
 
     def merge(
-        self, batch: DataFrame, reduce: Callable[..., DataFrame], batch_id: int | None = None
+        self,
+        batch: DataFrame,
+        reduce: Callable[..., DataFrame],
+        batch_id: int | None = None,
+        overwrite: bool = False,
     ) -> dict[str, int]:
         """Reduce each key's stored and submitted rows to one; count the batch's rows per partition.
 
         The batch may repeat keys. It is read twice, and shuffled once with the partitions that it
         touches, straight to the tasks that write them. For that, ``reduce(rows, within=columns)``
         must group by those columns as well as by the key. ``batch_id`` is as for ``upsert``.
+        With ``overwrite``, a key's submitted rows are reduced alone and replace the stored one.
         """
         number, state = self._current()
         rows = self._conformed(batch)
@@ -156,7 +161,10 @@ class KeyedTable(FileTable):
             state = {**state, "batch_id": batch_id}
         if touched or not number:
             both = self._beside_stored(rows, touched, state)
-            merged = reduce(both.drop(_SUBMITTED), within=_PIECE)
+            if overwrite:
+                merged = self._overwritten(reduce(both, within=[*_PIECE, _SUBMITTED]))
+            else:
+                merged = reduce(both.drop(_SUBMITTED), within=_PIECE)
             self._rewrite(touched, merged.select(*rows.columns), number, state, gathered=True)
         return touched
 

@@ -97,3 +97,11 @@ def test_readings_of_months_without_forecasts_are_shuffled_once(spark, store, tm
         forecast_errors.follow_forecast_errors(store, forecasts, readings).awaitTermination()
     assert tuples(forecast_errors.forecast_errors(store).read(), "abs_error") == [(3.0,)]
     assert moved["shuffleWriteRecords"] < 1.5 * HOURS
+
+
+def test_a_batch_overwrites_even_newer_loads_in_one_shuffle(spark, store):
+    batches = [edition(spark, 3.0), edition(spark, 2.0).union(edition(spark, 1.0))]
+    with traffic(spark) as moved:
+        assert ingestion.apply_batches(store, batches) == [HOURS, 2 * HOURS]
+    assert tuples(store.readings.read(), "no2_ug_m3") == [(2.0,)] * HOURS
+    assert moved["shuffleWriteRecords"] < 4.2 * HOURS
