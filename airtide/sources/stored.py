@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtide.errors import MissingDataError, RepeatedKeyError
+from airtide.functions.clock import utc_date
 from airtide.sources.filesystem import Folder, Journal
 from airtide.sources.layout import FileTable
 from airtide.sources.scratch import cached
@@ -242,7 +243,10 @@ class KeyedTable(FileTable):
             counts = [math.ceil(size / ROWS_PER_PIECE) for size in large.values()]
             by_folder = F.map_from_arrays(F.lit(list(large)), F.lit(counts))
             pieces = F.coalesce(F.try_element_at(by_folder, folder.cast("string")), pieces)
-        place = F.xxhash64(folder), F.pmod(F.xxhash64(*self.keys), pieces)
+        # A piece holds whole days, because neighbouring hours compress well in the shuffle.
+        kinds = dict(rows.dtypes)
+        days = (utc_date(key) if kinds[key] == "timestamp" else key for key in self.keys)
+        place = F.xxhash64(folder), F.pmod(F.xxhash64(*days), pieces)
         return rows.withColumns(dict(zip(_PIECE, place))).repartition(*_PIECE)
 
     def _overwritten(self, both: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtide import schemas
+from airtide.functions.clock import utc_date
 from airtide.jobs import ingestion, warehouse
 from airtide.operators import checks, layers
 from airtide.sources import stored
@@ -105,3 +107,11 @@ def test_a_batch_overwrites_even_newer_loads_in_one_shuffle(spark, store):
         assert ingestion.apply_batches(store, batches) == [HOURS, 2 * HOURS]
     assert tuples(store.readings.read(), "no2_ug_m3") == [(2.0,)] * HOURS
     assert moved["shuffleWriteRecords"] < 4.2 * HOURS
+
+
+def test_the_pieces_of_a_large_partition_hold_whole_days(spark, store, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(stored, "ROWS_PER_PIECE", 100)
+    ingestion.seed_store(store, edition(spark, 1.0))
+    days = store.readings.read().select(utc_date("observed_at"), F.input_file_name())
+    assert days.distinct().count() == HOURS // 24
