@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtide.jobs.training import FULL, prepare_rows
-from airtide.operators import joins, series
+from airtide.operators import joins, layers, series
 from airtide.plans import analysis, features, ingestion, monitoring, quality, trends, warehouse
 from tests.builders import hourly, stations, tuples
 
@@ -88,6 +88,12 @@ def test_the_daily_mart_prunes_columns_and_never_sorts_the_loads(spark, small_ta
     assert "partial_max_by" in plan
 
 
+def test_loads_are_shuffled_by_week_and_sorted_only_afterwards(spark, plan_of):
+    plan = plan_of(layers.stage_loads(hourly(spark, a={0: 1.0, 1: 2.0})))
+    assert shuffle_keys(plan) == [("station_id", "_week")]
+    assert "Sort" not in plan.partition("Exchange")[2]
+
+
 def test_levels_do_not_read_the_flags(spark, small_tables, plan_of):
     plan = plan_of(analysis.missing_levels(spark, small_tables))
     assert "h24:string" in plan
