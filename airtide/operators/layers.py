@@ -11,6 +11,7 @@ from airtide.operators.dedup import keep_newest
 from airtide.operators.joins import is_small
 from airtide.operators.wide import VALID_FLAG
 from airtide.schemas import STATION_HOUR, WEATHER_VARIABLES
+from airtide.sizing import gather
 
 STATION_DAY = ["station_id", "observed_date"]
 POSITION_NAMES = {"longitude": "station_longitude", "latitude": "station_latitude"}
@@ -27,11 +28,12 @@ def current_readings(
     ``within`` names columns that follow from the station-hour and already partition the loads.
     Without any, they are shuffled as they are, by station and week: few share their hour, so
     reducing them first would cost a sort and save little, while neighbouring hours compress well.
+    They are counted right away, so that each task gets no more than it can sort in memory.
     """
     if within:
         return keep_newest(loads, [*STATION_HOUR, *within], "ingested_at", count_as)
     weeks = loads.withColumn("_week", F.floor(hour_number("observed_at") / _WEEK_HOURS))
-    gathered = weeks.repartition("station_id", "_week")
+    gathered = gather(weeks, "station_id", "_week")
     return current_readings(gathered, count_as, ["_week"]).drop("_week")
 
 

@@ -35,10 +35,12 @@ def build_session(
 @contextmanager
 def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change, for a block of actions, a setting that affects how they run but not their results."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before != value:
+        if before is None:
+            spark.conf.unset(name)
+        elif before != value:
             spark.conf.set(name, before)
