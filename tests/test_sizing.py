@@ -37,6 +37,26 @@ def assert_small_files(folder, row_count: int):
     assert max(sizes) < MOST_ROWS
 
 
+def test_a_delivered_year_is_sorted_in_small_tasks(spark, store):
+    files = builders.landed_files(spark, builders.delivery(1, "a.csv", builders.csv_text(*LINES)))
+    ingestion.ingest_readings(store, files, RUN_TIME, [2024], upsert=False)
+    assert_small_files(store.readings_by_year.path, READINGS)
+
+
+def test_exported_forecasts_are_sorted_in_small_tasks(spark, store, tmp_path):
+    issue = {"model_version": "v", "predicted_no2_ug_m3": 4.0}
+    issue |= {"generated_at": at(0), "prediction_created_at": at(0)}
+    issues = [
+        issue | {"station_id": name, "horizon_hours": hours, "target_at": at(hours)}
+        for name in STATIONS
+        for hours in range(1, 25)
+    ]
+    issued = builders.table(spark, schemas.FORECASTS, issues)
+    issued.write.parquet(f"{tmp_path}/issued_forecasts.parquet")
+    storage.export_forecasts(spark, str(tmp_path), store.root)
+    assert_small_files(f"{store.root}/reports/forecasts.parquet", len(issues))
+
+
 def test_a_failed_block_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
     with pytest.raises(KeyError), sizing.sized_for(spark, READINGS):
