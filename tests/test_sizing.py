@@ -65,6 +65,14 @@ def test_a_failed_block_leaves_the_session_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_year_is_stored_and_reloaded_in_small_tasks(spark, store, tmp_path):
+    one_day(spark).write.parquet(f"{tmp_path}/no2_readings.parquet")
+    builders.wide_records(spark, *LINES).write.parquet(f"{tmp_path}/wide_records.parquet")
+    storage.replace_year(spark, str(tmp_path), store.root, 2024)
+    for year in ("2023", "2024"):
+        assert_small_files(store.readings_by_year.folders()[year], READINGS)
+
+
 def test_loads_are_staged_in_small_tasks(spark):
     staged = layers.stage_loads(one_day(spark))
     sizes = [size for (size,) in tuples(staged.groupBy(F.spark_partition_id()).count(), "count")]
