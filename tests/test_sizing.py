@@ -78,3 +78,12 @@ def test_loads_are_staged_in_small_tasks(spark):
     sizes = [size for (size,) in tuples(staged.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == READINGS
     assert max(sizes) < MOST_ROWS
+
+
+def test_loads_are_filed_by_year_in_small_tasks(spark, store, tmp_path):
+    writer = one_day(spark).write.option("maxRecordsPerFile", ROWS_PER_TASK)
+    writer.parquet(f"{tmp_path}/no2_readings.parquet")
+    builders.stations(spark, *STATIONS).write.parquet(f"{tmp_path}/stations.parquet")
+    held = storage.partitioned_scan(spark, str(tmp_path), store.root)
+    assert tuples(held, "station_id", "row_count") == [(name, 24) for name in STATIONS]
+    assert_small_files(store.readings_by_year.path, READINGS)
