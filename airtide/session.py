@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting: its own value, then those of the ``tuned`` blocks that are still open.
+_TUNED: dict[tuple[SparkSession, str], list[str | None]] = {}
+_TUNING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,13 +39,25 @@ def build_session(
 
 @contextmanager
 def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change, for a block of actions, a setting that affects how they run but not their results."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change, for a block of actions, a setting that affects how they run but not their results.
+
+    Blocks of several threads may overlap, and only the last to end restores the setting. A write
+    that was planned with it would fail if it went away before the write starts.
+    """
+    with _TUNING:
+        values = _TUNED.get((spark, name)) or [spark.conf.get(name, None)]
+        spark.conf.set(name, value)
+        _TUNED[spark, name] = [*values, value]
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        elif before != value:
-            spark.conf.set(name, before)
+        with _TUNING:
+            before, *wanted = _TUNED.pop((spark, name))
+            wanted.remove(value)
+            if wanted:
+                _TUNED[spark, name] = [before, *wanted]
+                spark.conf.set(name, wanted[-1])
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
