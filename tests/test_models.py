@@ -73,6 +73,25 @@ def test_an_unseen_category_gets_the_mean_of_its_own_column(spark):
     assert tuples(encoded, "id_code", "kind_code") == [(3, 2)]
 
 
+def test_only_a_column_with_many_categories_is_broadcast(spark, capsys):
+    columns = "id string, kind string, y double"
+    training = literal_table(spark, [(f"s{n}", "xy"[n % 2], n) for n in range(100)], columns)
+    later = literal_table(spark, [("s7", "y", 0), ("s98", "x", 1), (None, None, 2)], columns)
+    encoded = TargetMeans.learn(training, ["id", "kind"], "y").encode(later)
+    found = tuples(encoded, "y", "id_code", "kind_code")
+    assert found == [(0, 7, 50), (1, 98, 49), (2, 49.5, 49.5)]
+    encoded.explain()
+    assert capsys.readouterr().out.count("BroadcastExchange") == 1
+
+
+def test_a_column_without_training_categories_has_null_codes(spark):
+    columns = "id string, kind string"
+    codes = OneHot.learn(literal_table(spark, [("a", None)], columns), ["id", "kind"])
+    encoded = codes.encode(literal_table(spark, [("a", "x")], columns))
+    assert tuples(encoded, "id_code", "kind_code") == [(0, None)]
+    assert dict(encoded.dtypes)["kind_code"] == "int"
+
+
 def test_a_fit_over_several_tasks_does_not_depend_on_the_parallelism(spark, configure, monkeypatch):
     rows, predictions = planted(spark), []
     for cores in (1, 64):
